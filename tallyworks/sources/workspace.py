@@ -1,0 +1,47 @@
+"""Working folders on storage that every executor can reach and that outlives any of them."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not runs_in_one_process(spark):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that the whole cluster shares")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the caller's folder, or a new working folder for a trial run."""
+    return output_dir or new_folder(spark, "output")
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder and read them back.
+
+    This cuts the lineage, survives the loss of executors and, unlike `checkpoint()`, tells the
+    optimizer the real size of the rows and lets later readers skip columns.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
