@@ -1,46 +1,32 @@
 """Regression models for the risk of death and the length of a hospital stay.
 
-Every input is turned into a category, with missing and absurd values as one of their own, and hashed
-into the feature vector. So any report can be scored, and no vocabulary has to be collected. Reports
-with the same categories are merged into one weighted example before the fit, so its iterations run
-over a table that is far smaller than the reports.
+Every input is turned into a category, with missing and absurd values as one of their own, so any
+report can be scored.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import fold
+from tallyworks.operators.regression import fit_additive_model
 from tallyworks.plans.patients.cohorts import admitted, died, says_yes, stay_days
 from tallyworks.plans.patients.outcomes import age_band
-from tallyworks.sources.workspace import materialize
 
-_SHARED_INPUTS = ["age", "gender", "preexisting_condition", "covid_strain", "severity", "doses_received", "bmi"]
-DEATH_INPUTS = [*_SHARED_INPUTS, "smoking_status"]
-STAY_INPUTS = [*_SHARED_INPUTS, "icu_admission"]
+_PROFILE = ["age", "gender", "preexisting_condition", "covid_strain", "severity", "doses_received", "bmi"]
+DEATH_INPUTS = [*_PROFILE, "smoking_status"]
+STAY_INPUTS = [*_PROFILE, "icu_admission"]
 
 # Every fifth patient is kept out of training, with all their reports, so that a model can be scored.
 _HOLD_OUT_EVERY = 5
-_HASHED_FEATURES = 1 << 13
-_FIT = {"weightCol": "weight", "maxIter": 30, "tol": 1e-4}
 
 
 def death_risks(patients: DataFrame) -> DataFrame:
     """`patient_id`, `held_out`, `died` and the predicted `risk` of death for every report."""
     outcome = F.when(died(), True).when(says_yes("recovered"), False)
     reports = _categorized(patients, DEATH_INPUTS, outcome.alias("died"))
-    examples = (
-        reports.where("NOT held_out AND died IS NOT NULL")
-        .groupBy(*DEATH_INPUTS, F.col("died").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-    )
-    model = _fit(examples, DEATH_INPUTS, LogisticRegression(regParam=0.002, **_FIT))
-    risk = vector_to_array("probability")[1]
-    return model.transform(reports).select("patient_id", "held_out", "died", risk.alias("risk"))
+    training = reports.where("NOT held_out AND died IS NOT NULL")
+    model = fit_additive_model(training, DEATH_INPUTS, F.col("died").cast("double"), "binomial", 0.01)
+    risk = 1 / (1 + F.exp(-model.score()))
+    return reports.select("patient_id", "held_out", "died", risk.alias("risk"))
 
 
 def stay_lengths(patients: DataFrame) -> DataFrame:
@@ -51,14 +37,10 @@ def stay_lengths(patients: DataFrame) -> DataFrame:
     """
     columns = ["hospital_admission_date", stay_days().alias("stay_days")]
     admissions = _categorized(patients.where(admitted()), STAY_INPUTS, *columns)
-    examples = (
-        admissions.where("NOT held_out AND stay_days IS NOT NULL")
-        .groupBy(*STAY_INPUTS)
-        .agg(F.avg(F.log1p("stay_days")).alias("label"), F.count("*").alias("weight"))
-    )
-    model = _fit(examples, STAY_INPUTS, LinearRegression(regParam=0.01, **_FIT))
-    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return model.transform(admissions).select(
+    training = admissions.where("NOT held_out AND stay_days IS NOT NULL")
+    model = fit_additive_model(training, STAY_INPUTS, F.log1p("stay_days"), "gaussian", 0.01)
+    days = F.greatest(F.expm1(model.score()), F.lit(0.0))
+    return admissions.select(
         "patient_id", "hospital_admission_date", "held_out", "stay_days", days.alias("predicted_days")
     )
 
@@ -68,24 +50,12 @@ def _categorized(patients: DataFrame, inputs: list[str], *columns: Column | str)
     doses, bmi = F.col("doses_received"), F.col("bmi")
     bands = {
         "age": age_band(),
-        "doses_received": F.when(doses.between(0, 10), doses),
-        "bmi": F.when(bmi.between(10, 70), F.floor(bmi / 5)),
+        "doses_received": F.when(doses.between(0, 10), doses).cast("string"),
+        "bmi": F.when(bmi.between(10, 70), F.floor(bmi / 5)).cast("string"),
     }
     categories = [
-        F.coalesce(bands.get(name, F.ltrim(fold(name))).cast("string"), F.lit("")).alias(name)
+        F.coalesce(bands[name] if name in bands else F.lower(F.trim(name)), F.lit("")).alias(name)
         for name in inputs
     ]
     held_out = F.coalesce(F.col("patient_id") % _HOLD_OUT_EVERY == 0, F.lit(True))
     return patients.select("patient_id", held_out.alias("held_out"), *columns, *categories)
-
-
-def _fit(
-    examples: DataFrame, inputs: list[str], regression: LogisticRegression | LinearRegression
-) -> PipelineModel:
-    # Two nearly weightless examples, labelled 0 and 1, let the fit succeed on few or no reports.
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        F.col("id").cast("double").alias("label"), F.lit(0.01).alias("weight")
-    )
-    examples = materialize(examples, "examples").unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return Pipeline(stages=[hasher, regression]).fit(examples)
