@@ -1,21 +1,30 @@
-"""Scrubbing and comparing text. "Space" always means U+0020; no-break spaces are content."""
+"""Scrubbing and comparing text columns. "Space" always means U+0020; no-break spaces are content.
+
+These run on every text cell, so they use Spark's byte-wise functions rather than regular expressions,
+which are several times slower.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTROL_CHARACTERS = r"[\t\n\r]"
+_TAB, _LF, _CR = "char(9)", "char(10)", "char(13)"
 
 
-def scrub(text: Column | str) -> Column:
+def scrub(column: str) -> Column:
     """Delete tabs and line breaks, then trim spaces."""
-    return F.trim(F.regexp_replace(text, CONTROL_CHARACTERS, ""))
+    return F.expr(f"trim(replace(replace(replace(`{column}`, {_TAB}), {_LF}), {_CR}))")
+
+
+def has_control_character(column: str) -> Column:
+    """Whether the text holds a tab or a line break; null for null."""
+    return F.expr(" OR ".join(f"contains(`{column}`, {control})" for control in (_TAB, _LF, _CR)))
 
 
-def is_dirty(text: Column | str) -> Column:
+def is_dirty(column: str) -> Column:
     """Whether scrubbing would remove more than trailing spaces; null for null."""
-    return scrub(text) != F.rtrim(text)
+    return has_control_character(column) | F.expr(f"startswith(rtrim(`{column}`), ' ')")
 
 
-def fold(text: Column | str) -> Column:
+def fold(column: str) -> Column:
     """The form in which text is compared: case and trailing spaces don't count."""
-    return F.lower(F.rtrim(text))
+    return F.lower(F.rtrim(column))

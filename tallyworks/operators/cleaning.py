@@ -69,12 +69,12 @@ class CleaningRules:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any condition is true; never null."""
-    return F.coalesce(reduce(or_, conditions, F.lit(False)), F.lit(False))
+    return F.ifnull(reduce(or_, conditions, F.lit(False)), F.lit(False))
 
 
 def column_flags(rules: CleaningRules) -> dict[str, Column]:
     """For each scrubbed column, whether its value holds a forbidden character."""
-    return {name: F.col(name).rlike(pattern) for name, pattern in rules.forbidden.items()}
+    return {name: F.rlike(name, F.lit(pattern)) for name, pattern in rules.forbidden.items()}
 
 
 def number_readings(rows: DataFrame, rules: CleaningRules) -> dict[str, Column]:
@@ -95,11 +95,12 @@ def scrub_text(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     if rules.scrub_every_row:
         chosen = F.lit(True)
     else:
-        chosen = any_of(column_flags(rules).values()) & any_of(map(is_dirty, rules.forbidden))
+        # The cheap test comes first, so that the patterns run only on the few dirty rows.
+        chosen = any_of(map(is_dirty, rules.forbidden)) & any_of(column_flags(rules).values())
 
     def scrubbed(name: str) -> Column:
-        text = F.coalesce(name, F.lit("")) if rules.scrub_empties_nulls else name
-        return F.when(F.col("_chosen"), scrub(text)).otherwise(F.col(name))
+        text = F.ifnull(scrub(name), F.lit("")) if rules.scrub_empties_nulls else scrub(name)
+        return F.when(F.col("_chosen"), text).otherwise(F.col(name))
 
     marked = rows.withColumn("_chosen", chosen)
     return marked.withColumns({name: scrubbed(name) for name in rules.forbidden}).drop("_chosen")
@@ -112,7 +113,7 @@ def fill_defaults(rows: DataFrame, rules: CleaningRules, run_time: datetime) ->
         | dict.fromkeys(rules.numbers, 0)
         | dict.fromkeys(rules.timestamps, wall_clock(run_time))
     )
-    return rows.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()})
+    return rows.withColumns({name: F.ifnull(name, F.lit(value)) for name, value in defaults.items()})
 
 
 @dataclass(frozen=True, eq=False)

@@ -27,12 +27,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def use_idle_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     """Repartition a scan that is too small for Spark to split but costly to process.
 
-    A scan that already has a piece for every core is returned as it is, so large inputs are not
-    shuffled.
+    The shuffle is worth it only if it at least doubles the tasks, so large inputs are left alone.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    if tasks < 2 or size >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks, spread_by)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, spread_by) if tasks >= 2 * splits else rows

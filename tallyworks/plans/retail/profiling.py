@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import CONTROL_CHARACTERS, is_dirty
+from tallyworks.functions.text import has_control_character, is_dirty
 from tallyworks.operators.cleaning import Cleaning, any_of, column_flags, number_readings
 
 # Amounts that differ by no more than this differ only by floating-point noise.
@@ -23,7 +23,7 @@ def text_profile(table: Cleaning) -> DataFrame:
             F.struct(
                 F.isnull(name).alias("null"),
                 flag.alias("flagged"),
-                F.col(name).rlike(CONTROL_CHARACTERS).alias("control"),
+                has_control_character(name).alias("control"),
                 is_dirty(name).alias("dirty"),
             ).alias(name)
             for name, flag in flags.items()

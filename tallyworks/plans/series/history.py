@@ -1,17 +1,15 @@
 """How the series table came to hold what it holds: revisions, past states and withdrawn values."""
 
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import wall_clock
-from tallyworks.operators.dedup import OnePerKey
 from tallyworks.operators.joins import skew_safe_join
-from tallyworks.plans.series import responses
-from tallyworks.plans.series.load import KEY, ORIGIN, VALUES
-
-_LATEST_FETCH = OnePerKey(key=["series_id"], by=["fetched_at", "fetch_id"], highest=True)
+from tallyworks.plans.series.load import KEY, LATEST_VALUE, ORIGIN, VALUES, opening_values
+from tallyworks.sources.workspace import materialize
 
 
 def _in_fetch_order() -> WindowSpec:
@@ -66,21 +64,24 @@ def as_of(values: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def withdrawn(current: DataFrame, decoded: DataFrame) -> DataFrame:
+def withdrawn(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """The current values that their series' latest good fetch has `blanked` or `omitted`."""
-
-    def is_blanked(element: Column) -> Column:
-        return element["obs_date"].isNotNull() & element["obs_value"].isNull()
-
-    loaded = decoded.where(responses.rows_loaded() > 0)
-    loaded = loaded.select(*responses.FETCH, F.filter("elements", is_blanked)["obs_date"].alias("blanked"))
-    latest = _LATEST_FETCH.apply(loaded).drop("fetched_at")
-    # The latest fetch wins every date that it has a value for, so the rest came from elsewhere.
-    kept = current.select(*VALUES, F.col("fetch_id").alias("origin"))
-    reason = F.when(F.array_contains("blanked", F.col("obs_date")), "blanked").otherwise("omitted")
+    mentions = decoded.where(F.isnotnull("obs_date")).select(
+        *VALUES, *ORIGIN, F.when(F.isnull("obs_value"), F.col("fetch_id")).alias("blanked_by")
+    )
+    # One pass over the responses leaves the current values, and a row for each blank beside them.
+    mentions = mentions.unionByName(opening_values(stored), allowMissingColumns=True)
+    mentions = materialize(replace(LATEST_VALUE, key=[*KEY, "blanked_by"]).apply(mentions), "mentions")
+    blanks = mentions.where(F.isnotnull("blanked_by")).select(*KEY, "fetch_id", "blanked_by")
+
+    # The latest good fetch wins every date that it has a value for, so the rest came from elsewhere.
+    latest = F.max(F.struct("fetched_at", "fetch_id")).over(Window.partitionBy("series_id"))["fetch_id"]
+    reason = F.when(F.isnull("blanked_by"), "omitted").otherwise("blanked")
     return (
-        kept.join(latest, "series_id")
-        .where(~F.col("origin").eqNullSafe(F.col("fetch_id")))
+        mentions.where(F.isnull("blanked_by"))
+        .select(*VALUES, F.col("fetch_id").alias("origin"), latest.alias("fetch_id"))
+        .where("fetch_id IS DISTINCT FROM origin")
+        .join(blanks, [*KEY, "fetch_id"], "left")
         .select(*VALUES, "fetch_id", reason.alias("reason"))
     )
 

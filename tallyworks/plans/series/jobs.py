@@ -101,7 +101,10 @@ def export_series_to_database(
 
     Without `database` this is a trial run against a database inside the job's own process.
     """
-    table = export.series_table(spark, database or embedded_database(spark), database_table)
+    if database is None:
+        with embedded_database(spark) as trial:
+            return materialize(export_series_to_database(spark, data_dir, trial, database_table), "delivered")
+    table = export.series_table(spark, database, database_table)
     export.deliver(_stored(spark, data_dir), table)
     export.deliver(_current(spark, data_dir), table)
     return export.delivered(table)
@@ -123,14 +126,12 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the observations that the load drops, each with its raw text and the reason."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/rejected_observations")
-    return table.replace(responses.rejects(_decoded_once_each(spark, data_dir))).read()
+    return table.replace(responses.rejects(_decoded(spark, data_dir))).read()
 
 
 def series_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog series that were never fetched, never loaded or have no rows."""
-    decoded = materialize(_decoded(spark, data_dir), "responses")
-    values = load.current_values(_stored(spark, data_dir), decoded)
-    return load.coverage(_catalog(spark, data_dir), responses.statuses(decoded), values)
+    return load.coverage(_catalog(spark, data_dir), _stored(spark, data_dir), _payloads(spark, data_dir))
 
 
 # History
@@ -155,8 +156,7 @@ def series_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_
 
 def series_withdrawn_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that the table still keeps although the source no longer publishes them."""
-    decoded = materialize(_decoded(spark, data_dir), "responses")
-    return history.withdrawn(load.current_values(_stored(spark, data_dir), decoded), decoded)
+    return history.withdrawn(_stored(spark, data_dir), _decoded(spark, data_dir))
 
 
 # Analysis

@@ -6,7 +6,6 @@ loads can be repeated and reordered freely, and nothing is ever deleted.
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,24 +59,22 @@ class SeriesTables:
 
     def load(self, payloads: DataFrame) -> None:
         """Upsert the valid rows of all the responses in one step, then log how each fetch fared."""
-        decoded = responses.decode(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.series.upsert(responses.observations(decoded), LATEST_VALUE)
-            self.fetch_log.upsert(responses.statuses(decoded), responses.ONE_DELIVERY)
-        finally:
-            decoded.unpersist()
+        # Decoding twice costs less than caching the decoded rows, which are many.
+        decoded = responses.decode(payloads)
+        self.series.upsert(responses.observations(decoded), LATEST_VALUE)
+        self.fetch_log.upsert(responses.statuses(decoded), responses.ONE_DELIVERY)
 
     def values(self) -> DataFrame:
         return self.series.read().select(*VALUES)
 
 
-def coverage(catalog: DataFrame, statuses: DataFrame, values: DataFrame) -> DataFrame:
+def coverage(catalog: DataFrame, stored: DataFrame, payloads: DataFrame) -> DataFrame:
     """For each catalog series, its fetches and rows, and whether it was ever fetched and loaded."""
-    fetches = statuses.groupBy("series_id").agg(
-        F.count("*").alias("fetches"), F.count_if(F.col("status") == "loaded").alias("loaded_fetches")
-    )
+    fetches = payloads.groupBy("series_id").agg(F.count_distinct("fetch_id").alias("fetches"))
+    values = all_values(stored, responses.decode(payloads))
     extents = values.groupBy("series_id").agg(
-        F.count("*").alias("row_count"),
+        F.count_distinct("fetch_id").alias("loaded_fetches"),
+        F.count_distinct("obs_date").alias("row_count"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
     )

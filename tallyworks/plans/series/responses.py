@@ -20,58 +20,77 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Parse each response once, into `FETCH`, its `failure` if it is unusable, else its `elements`.
+    """Flatten responses into one row per element of their `observations`, valid or not.
 
-    An element has its `pos`, `raw_date` and `raw_value`, and `obs_date` and `obs_value`, which are
-    null where the raw text is not valid.
+    Beside `FETCH`, a row has the element's `pos`, its `raw_date` and `raw_value`, and `obs_date` and
+    `obs_value`, which are null where the text is not valid. A response without elements keeps one
+    row with a null `pos`, and with its `failure` if it is unusable.
     """
-    answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    document, end = F.get("parsed", 0), F.get("parsed", 1)
-    is_one_object = (F.size("parsed") == 2) & document.isNotNull() & end["end_of_body"]
-    # `from_json` is the faster reader, but one stray element makes it give up on the whole array.
-    lenient = F.try_variant_get(F.try_parse_json("framed"), "$", _FRAMED_BODY)
-    usable = is_one_object & document["observations"].isNotNull()
+    raw_date, raw_value = F.col("element.date"), F.col("element.value")
+    typed = F.struct(parse_date(raw_date).alias("obs_date"), parse_amount(raw_value).alias("obs_value"))
+    # Filters can't be pushed below a generator. That keeps them from parsing everything a second time.
+    return (
+        _parse_bodies(use_idle_cores(payloads, "fetch_id"))
+        .select(*FETCH, "failure", F.posexplode_outer("observations").alias("pos", "element"))
+        .select(
+            *FETCH,
+            "failure",
+            "pos",
+            raw_date.alias("raw_date"),
+            raw_value.alias("raw_value"),
+            F.inline(F.array(typed)),
+        )
+    )
+
+
+def _parse_bodies(payloads: DataFrame) -> DataFrame:
+    """`FETCH` with either the `observations` array or the `failure` that explains its absence."""
+    answered = F.expr("http_status < 400")
+    is_one_object = F.expr("size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).end_of_body")
+    observations = F.when(is_one_object, F.expr("get(parsed, 0).observations"))
+    usable = observations.isNotNull()
     failure = (
         F.when(usable, None)
         .when(is_one_object, "no_observations")
         .when(answered, "malformed")
         .otherwise("http_error")
     )
-    elements = F.when(usable, F.transform(document["observations"], _typed_element))
+    # `from_json` is the faster reader, but one stray element makes it give up on the whole array.
+    second_try = F.try_variant_get(F.try_parse_json("framed"), "$", _FRAMED_BODY)
     return (
-        use_idle_cores(payloads, "fetch_id")
-        .withColumn("framed", F.when(answered, F.concat(F.lit("["), "body", F.lit(_END_MARKER))))
+        payloads.withColumn("framed", F.when(answered, F.concat(F.lit("["), "body", F.lit(_END_MARKER))))
         .withColumn("parsed", F.from_json("framed", _FRAMED_BODY, _STANDARD_JSON))
-        .withColumn("parsed", F.when(usable, F.col("parsed")).otherwise(lenient))
-        .select(*FETCH, failure.alias("failure"), elements.alias("elements"))
-    )
-
-
-def _typed_element(element: Column, pos: Column) -> Column:
-    return F.struct(
-        pos.alias("pos"),
-        element["date"].alias("raw_date"),
-        element["value"].alias("raw_value"),
-        parse_date(element["date"]).alias("obs_date"),
-        parse_amount(element["value"]).alias("obs_value"),
+        .withColumn("parsed", F.when(usable, F.col("parsed")).otherwise(second_try))
+        .select(*FETCH, failure.alias("failure"), observations.alias("observations"))
     )
 
 
-def _is_valid(element: Column) -> Column:
-    return element["obs_date"].isNotNull() & element["obs_value"].isNotNull()
+def _is_valid() -> Column:
+    return F.expr("obs_date IS NOT NULL AND obs_value IS NOT NULL")
 
 
-def rows_loaded() -> Column:
-    """The number of valid elements in a decoded response."""
-    return F.coalesce(F.array_size(F.filter("elements", _is_valid)), F.lit(0)).cast("bigint")
+def observations(decoded: DataFrame) -> DataFrame:
+    """One typed row per valid element."""
+    return decoded.where(_is_valid()).select(
+        "fetch_id", "pos", "series_id", "fetched_at", "obs_date", "obs_value"
+    )
 
 
-def _elements(responses: DataFrame) -> DataFrame:
-    # A plain explode would add a filter on the array, which parses every body a second time.
-    return responses.select(*FETCH, F.explode_outer("elements").alias("element"))
+def rejects(decoded: DataFrame) -> DataFrame:
+    """One row per element that is not valid, with its raw text and the `reason`; copies come once."""
+    reason = (
+        F.when(F.isnull("obs_date"), "bad_date")
+        .when(F.expr("raw_value IS NULL OR raw_value IN ('', '.')"), "missing_value")
+        .otherwise("bad_value")
+    )
+    return (
+        decoded.where(F.isnotnull("pos") & ~_is_valid())
+        .select("fetch_id", "pos", "series_id", "raw_date", "raw_value", reason.alias("reason"))
+        .distinct()
+    )
 
 
-def statuses(responses: DataFrame) -> DataFrame:
+def statuses(decoded: DataFrame) -> DataFrame:
     """One row per fetch: its `status`, and how many elements it brought and how many are valid."""
     status = (
         F.when(F.isnotnull("failure"), F.col("failure"))
@@ -79,32 +98,13 @@ def statuses(responses: DataFrame) -> DataFrame:
         .when(F.col("rows_loaded") == 0, "no_valid_rows")
         .otherwise("loaded")
     )
-    counted = responses.withColumns(
-        {
-            "rows_received": F.coalesce(F.array_size("elements"), F.lit(0)).cast("bigint"),
-            "rows_loaded": rows_loaded(),
-        }
-    )
-    return ONE_DELIVERY.apply(counted.select(*FETCH, status.alias("status"), "rows_received", "rows_loaded"))
-
-
-def observations(responses: DataFrame) -> DataFrame:
-    """One typed row per valid element."""
-    valid = _elements(responses).where(_is_valid(F.col("element")))
-    return valid.select(
-        "fetch_id", "element.pos", "series_id", "fetched_at", "element.obs_date", "element.obs_value"
-    )
-
-
-def rejects(responses: DataFrame) -> DataFrame:
-    """One row per element that is not valid, with its raw text and the `reason`."""
-    element = F.col("element")
-    reason = (
-        F.when(element["obs_date"].isNull(), "bad_date")
-        .when(F.coalesce(element["raw_value"], F.lit("")).isin("", "."), "missing_value")
-        .otherwise("bad_value")
-    )
-    invalid = _elements(responses).where(element.isNotNull() & ~_is_valid(element))
-    return invalid.select(
-        "fetch_id", "element.pos", "series_id", "element.raw_date", "element.raw_value", reason.alias("reason")
+    return (
+        decoded.groupBy(*FETCH, "failure")
+        .agg(
+            F.count_if(F.expr("coalesce(pos, 0) = 0")).alias("copies"),
+            F.count("pos").alias("elements"),
+            F.count_if(_is_valid()).alias("valid"),
+        )
+        .selectExpr("*", "elements DIV copies AS rows_received", "valid DIV copies AS rows_loaded")
+        .select(*FETCH, status.alias("status"), "rows_received", "rows_loaded")
     )
