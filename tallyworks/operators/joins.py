@@ -10,6 +10,8 @@ from tallyworks.operators.sizes import fits_broadcast, input_bytes, shuffle_part
 
 # Hot keys are estimated from a share of the rows worth about this much input.
 _ESTIMATE_FROM_BYTES = 256 << 20
+# The pieces of a hot key land on tasks at random, so they must be small to even out.
+_PIECES_PER_TASK = 16
 
 
 def skew_safe_join(
@@ -63,16 +65,19 @@ def _hot_key_splits(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     At most two keys per shuffle partition can be that frequent, which bounds what is collected.
     """
-    pieces = 2 * shuffle_partitions(rows)
-    share = min(1.0, _ESTIMATE_FROM_BYTES / max(1, input_bytes(rows)))
+    tasks = shuffle_partitions(rows)
+    sampled_share = min(1.0, _ESTIMATE_FROM_BYTES / max(1, input_bytes(rows)))
     counts = dict(
         rows.select(key_hash.alias("key_hash"))
-        .sample(share, seed=0)
+        .sample(sampled_share, seed=0)
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"), "key_hash")
-        .limit(pieces + 1)
-        .collect()
+        .head(2 * tasks + 1)
     )
-    piece_size = counts.pop(None, 0) / pieces
-    return {key: math.ceil(count / piece_size) for key, count in counts.items() if count > piece_size}
+    fair_share = counts.pop(None, 0) / tasks
+    return {
+        key: math.ceil(_PIECES_PER_TASK * count / fair_share)
+        for key, count in counts.items()
+        if count > fair_share / 2
+    }

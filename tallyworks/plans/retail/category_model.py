@@ -49,9 +49,9 @@ def propose_categories(products: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    """The distinct words. Upper-casing first gives letters like ß and ς one form in either case."""
-    folded = F.lower(F.upper(F.lower(text)))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    """The distinct words. Lowering and then raising the case gives letters like ß one form."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(F.transform(words, F.upper))
 
 
 def _word_votes(training: DataFrame) -> DataFrame:

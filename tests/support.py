@@ -39,10 +39,12 @@ def frame(spark: SparkSession, name: str, rows: list[tuple | dict]) -> DataFrame
 
 
 def write_tables(folder: Path, **tables: list[tuple | dict]) -> str:
-    """Make an input folder with the given rows; the other raw tables are empty."""
+    """Make an input folder with the given rows; other raw tables stay, or start empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        path = folder / f"{name}.parquet"
+        if name in tables or not path.exists():
+            pq.write_table(arrow_table(name, tables.get(name, [])), path)
     return str(folder)
 
 
