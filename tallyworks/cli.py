@@ -90,4 +90,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = JOBS[name](spark, **options)
     if report_dir:
         result = Table(spark, f"{report_dir}/{name}").replace(result).read()
-    result.show()
+    result.show(truncate=120)

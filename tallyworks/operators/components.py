@@ -1,11 +1,12 @@
 """Connected components by repeated contraction.
 
 In each pass every node merges into a leader: the node of lowest random rank that it reaches through
-the edges of some batch. Edges inside a merged node vanish, so the graph shrinks by a constant factor
+one task's edges. Edges inside a merged node vanish, so the graph shrinks by a constant factor
 per pass whatever the length of its chains (Łącki, Mirrokni and Włodarczyk, "Connected Components at
 Scale via Local Contractions", 2018). No task ever needs all the edges of a node.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +18,17 @@ from tallyworks.operators.joins import skew_safe_join
 from tallyworks.sources.workspace import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """For edges `(a, b)` between bigint nodes, give each `node` the `leader` of its component.
 
     The leader is some node of the component. Nodes without an edge to another node are absent.
+    `edges_per_task` bounds the memory of a task; the larger it is, the fewer passes are needed.
     """
     merges = []
     edges = _proper_edges(edges)
-    while not edges.isEmpty():
-        merge = materialize(_choose_leaders(edges, seed=len(merges)), "leaders")
+    while edge_count := edges.count():
+        shares = edges.repartition(math.ceil(edge_count / edges_per_task), "a", "b")
+        merge = materialize(_choose_leaders(shares, seed=len(merges)), "leaders")
         merges.append(merge)
         edges = _proper_edges(_follow(_follow(edges, "a", merge, "b"), "b", merge, "a"))
 
@@ -53,22 +56,25 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     ranked = edges.select("a", "b", rank("a").alias("a_rank"), rank("b").alias("b_rank"))
-    proposals = ranked.mapInArrow(_leaders_within_batches, "node bigint, leader bigint")
+    proposals = ranked.mapInArrow(_leaders_within_task, "node bigint, leader bigint")
     return proposals.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
 
 
-def _leaders_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A combiner: union-find over each batch of edges on its own, so memory stays bounded."""
-    for batch in batches:
-        ends = np.concatenate([batch["a"], batch["b"]])
-        ranks = np.concatenate([batch["a_rank"], batch["b_rank"]])
-        nodes, first_seen, slots = np.unique(ends, return_index=True, return_inverse=True)
-        by_rank = np.argsort(ranks[first_seen])
-        nodes, (a, b) = nodes[by_rank], np.split(np.argsort(by_rank)[slots], 2)
-
-        leader = np.arange(len(nodes))
-        while (leader[a] != leader[b]).any():
-            np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-        yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+def _leaders_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A combiner: union-find over one task's share of the edges."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    ends = np.concatenate([edges["a"], edges["b"]])
+    ranks = np.concatenate([edges["a_rank"], edges["b_rank"]])
+    nodes, first_seen, slots = np.unique(ends, return_index=True, return_inverse=True)
+    by_rank = np.argsort(ranks[first_seen])
+    nodes, (a, b) = nodes[by_rank], np.split(np.argsort(by_rank)[slots], 2)
+
+    leader = np.arange(len(nodes))
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    yield pa.record_batch({"node": nodes, "leader": nodes[leader]})

@@ -26,38 +26,28 @@ def correlated_pairs(
     pair returned is true. A pair at the threshold is missed with probability `miss_rate`, and a
     closer one less often.
     """
-    vectors = materialize(_unit_vectors(profiles), "profiles")
-    planes, bands = _band_layout(vectors.count(), threshold, miss_rate)
-    keys = vectors.select("id", F.posexplode(_band_keys(length, planes, bands)).alias("band", "key"))
-    keys = materialize(keys, "band-keys")
+    profiles = materialize(profiles.select("id", "profile"), "profiles")
+    planes, bands = _band_layout(profiles.count(), threshold, miss_rate)
+    signed = profiles.select("id", _signature(length, planes, bands).alias("signature"))
+    signed = materialize(signed.select("id", "signature.*"), "signatures")
+
+    def buckets(id_column: str) -> DataFrame:
+        return signed.select(F.col("id").alias(id_column), F.explode("keys").alias("key"))
 
-    left, right = keys.withColumnRenamed("id", "id_a"), keys.withColumnRenamed("id", "id_b")
     candidates = (
-        skew_safe_join(left, right, ["band", "key"], spread_by="id_a")
+        skew_safe_join(buckets("id_a"), buckets("id_b"), "key", spread_by="id_a")
         .where("id_a < id_b")
         .select("id_a", "id_b")
         .distinct()
     )
-    correlation = _total(F.zip_with("vector_a", "vector_b", lambda a, b: a * b))
+    products = F.zip_with("vector_a", "vector_b", lambda a, b: a * b)
+    correlation = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    vectors = signed.select("id", "vector")
     return (
         candidates.join(vectors.toDF("id_a", "vector_a"), "id_a")
         .join(vectors.toDF("id_b", "vector_b"), "id_b")
+        .where(F.nanvl(correlation, F.lit(0.0)) >= threshold)
         .select("id_a", "id_b", F.least(correlation, F.lit(1.0)).alias("correlation"))
-        .where(F.col("correlation") >= threshold)
-    )
-
-
-def _total(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _unit_vectors(profiles: DataFrame) -> DataFrame:
-    """Centre and scale each profile, so that the dot product of two is their correlation."""
-    return (
-        profiles.withColumn("mean", _total("profile") / F.size("profile"))
-        .withColumn("centred", F.transform("profile", lambda value: value - F.col("mean")))
-        .withColumn("norm", F.aggregate("centred", F.lit(0.0), F.hypot))
-        .select("id", F.transform("centred", lambda value: value / F.col("norm")).alias("vector"))
     )
 
 
@@ -68,15 +58,17 @@ def _band_layout(profile_count: int, threshold: float, miss_rate: float) -> tupl
     return planes, math.ceil(math.log(miss_rate) / math.log1p(-(same_side**planes)))
 
 
-def _band_keys(length: int, planes: int, bands: int) -> Column:
-    """For each band, the sides of its planes on which `vector` lies, packed into one number."""
+def _signature(length: int, planes: int, bands: int) -> Column:
+    """The profile's centred unit `vector`, and its `keys`: per band, its sides of the planes as bits."""
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(vectors: pa.Array) -> pa.Array:
-        matrix = vectors.flatten().to_numpy().reshape(-1, length)
+    @F.arrow_udf("vector array<double>, keys array<bigint>")
+    def signature(profiles: pa.Array) -> pa.Array:
+        matrix = profiles.flatten().to_numpy().reshape(-1, length)
+        centred = matrix - matrix.mean(axis=1, keepdims=True)
+        vectors = centred / np.hypot.reduce(centred, axis=1, keepdims=True)
         normals = np.random.default_rng(0).standard_normal((bands, length, planes))
-        bit_values = 1 << np.arange(planes)
-        keys = np.stack([(matrix @ band > 0) @ bit_values for band in normals], axis=1)
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands), keys.ravel())
+        sides = np.stack([(vectors @ band > 0) @ (1 << np.arange(planes)) for band in normals], axis=1)
+        keys = sides * bands + np.arange(bands)
+        return pa.StructArray.from_arrays([list(vectors), list(keys)], ["vector", "keys"])
 
-    return band_keys("vector")
+    return signature("profile")

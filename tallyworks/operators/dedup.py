@@ -1,6 +1,5 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +16,8 @@ class OnePerKey:
     null is lower than any value. Both are text so that a table can store its rule.
     """
 
-    key: Sequence[str]
-    by: Sequence[str]
+    key: list[str]
+    by: list[str]
     highest: bool = False
 
     def key_struct(self) -> Column:

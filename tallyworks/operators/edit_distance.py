@@ -20,15 +20,16 @@ from tallyworks.sources.workspace import materialize
 _BUCKET = ["bucket", "length"]
 
 
-def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 100) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 250) -> DataFrame:
     """`text_a`, `text_b` and `distance` for each two different values of `text` within `max_edits`.
 
     `bucket_size` is the size above which a bucket is cut again. It affects the speed only.
     """
-    entries = _first_entries(texts, max_edits)
+    texts = materialize(texts.select("text").distinct(), "texts")
+    entries = _first_entries(use_idle_cores(texts, "text"), max_edits)
     found = []
     while True:
-        entries = _cut(use_idle_cores(materialize(entries, "texts"), "text"), max_edits)
+        entries = _cut(entries, max_edits)
         # A remainder of k characters or fewer can't be cut: its anchors are all similar already.
         crowded = (
             entries.where(F.col("length") > max_edits)
@@ -41,7 +42,7 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 100) -> D
         found.append(_compare(routed.where(F.isnull("size")), max_edits))
         if crowded.where("has_anchor").isEmpty():
             return reduce(DataFrame.union, found).distinct()
-        entries = routed.where("has_anchor").select(*entries.columns)
+        entries = materialize(routed.where("has_anchor").select(*entries.columns), "crowded-texts")
 
 
 def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -52,13 +53,8 @@ def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
     """
     own_length = F.length("text")
     lengths = F.sequence(F.greatest(own_length - max_edits, F.lit(0)), own_length)
-    return (
-        texts.select("text")
-        .distinct()
-        .withColumn("length", F.explode(lengths))
-        .withColumns(
-            {"bucket": F.lit(0), "rest": F.col("text"), "is_anchor": F.col("length") == own_length}
-        )
+    return texts.withColumn("length", F.explode(lengths)).withColumns(
+        {"bucket": F.lit(0), "rest": F.col("text"), "is_anchor": F.col("length") == own_length}
     )
 
 

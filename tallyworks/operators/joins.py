@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.numbering import tag_copies
 from tallyworks.operators.sizes import fits_broadcast, input_bytes, shuffle_partitions
 
-# Hot keys are estimated from a share of the rows worth about this much input.
-_ESTIMATE_FROM_BYTES = 256 << 20
+# Hot keys are estimated from a sample worth this much input per task: thousands of rows each.
+_SAMPLED_BYTES_PER_TASK = 64 << 10
 # The pieces of a hot key land on tasks at random, so they must be small to even out.
 _PIECES_PER_TASK = 16
 
@@ -20,7 +21,7 @@ def skew_safe_join(
     on: str | list[str],
     how: str = "inner",
     *,
-    spread_by: str | Column,
+    spread_by: str | None = None,
     keys_like: DataFrame | None = None,
     no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
@@ -32,7 +33,8 @@ def skew_safe_join(
     for those keys are repeated. The result is the same either way.
 
     Args:
-        spread_by: something that varies among the rows of one key, such as their id.
+        spread_by: a column that varies among the rows of one key, such as their id. Without one,
+            the rows have to be sorted to tell them apart.
         keys_like: a DataFrame with about the same keys as `rows` that is cheaper to read, such as
             the raw table that `rows` is cleaned from.
         no_larger_than: a DataFrame known to be at least as large as `other`, to check instead of
@@ -55,6 +57,8 @@ def skew_safe_join(
         marked = side.join(hot, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_splits")
 
+    if spread_by is None:
+        rows, spread_by = tag_copies(rows, "_salt"), "_salt"
     left = salted(rows, F.pmod(F.xxhash64(spread_by), split_count))
     right = salted(other, F.explode(F.sequence(F.lit(0), split_count - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
@@ -66,10 +70,10 @@ def _hot_key_splits(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     At most two keys per shuffle partition can be that frequent, which bounds what is collected.
     """
     tasks = shuffle_partitions(rows)
-    sampled_share = min(1.0, _ESTIMATE_FROM_BYTES / max(1, input_bytes(rows)))
+    sampled_share = min(1.0, tasks * _SAMPLED_BYTES_PER_TASK / max(1, input_bytes(rows)))
     counts = dict(
-        rows.select(key_hash.alias("key_hash"))
-        .sample(sampled_share, seed=0)
+        rows.sample(sampled_share, seed=0)
+        .select(key_hash.alias("key_hash"))
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"), "key_hash")

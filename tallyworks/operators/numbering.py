@@ -1,4 +1,4 @@
-"""Gapless identity numbers without a window over the whole table."""
+"""Sorting and numbering rows that have no key, without a window over the whole table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,19 @@ from pyspark.sql import functions as F
 from tallyworks.sources.workspace import materialize
 
 
+def tag_copies(rows: DataFrame, tag_column: str) -> DataFrame:
+    """Add a column that tells identical rows apart, so that many copies can go to different tasks.
+
+    Sorting each partition first makes a retried task hand out the same tags.
+    """
+    return rows.sortWithinPartitions(*rows.columns).withColumn(tag_column, F.monotonically_increasing_id())
+
+
+def sort_evenly(rows: DataFrame, order: list[str]) -> DataFrame:
+    """`rows.orderBy(*order)`, with rows that tie spread over tasks like any others."""
+    return tag_copies(rows, "_copy").orderBy(*order, "_copy").drop("_copy")
+
+
 def number_rows(rows: DataFrame, order: list[str], id_column: str, start: int = 1) -> DataFrame:
     """Put `id_column` first, counting from `start` in ascending `order`, nulls first.
 
@@ -13,9 +26,7 @@ def number_rows(rows: DataFrame, order: list[str], id_column: str, start: int =
     then shifted past those before it, so only one count per partition is collected. `order` should
     tell apart any two rows that differ.
     """
-    # Sorting by the input partition as well lets many identical rows spread over several tasks.
-    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
-    placed = in_order.select(
+    placed = sort_evenly(rows, order).select(
         *rows.columns,
         F.spark_partition_id().alias("_partition"),
         F.monotonically_increasing_id().alias("_place"),

@@ -54,7 +54,8 @@ def fit_additive_model(
 
     one_hot = F.array(*(F.col(name) == level for name, level in levels)).cast("array<double>")
     regression = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="weight", tol=1e-3)
-    fitted = regression.fit(examples.withColumn("features", array_to_vector(one_hot)))
+    encoded = examples.select("label", "weight", array_to_vector(one_hot).alias("features"))
+    fitted = regression.fit(materialize(encoded, "features"))
     weights = {name: {} for name, _ in levels}
     for (name, level), weight in zip(levels, fitted.coefficients):
         weights[name][level] = float(weight)

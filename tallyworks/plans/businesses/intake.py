@@ -27,7 +27,7 @@ def combine(
     """Every delivered row with the names of its category and country, null where a code is unknown."""
     rows = both_deliveries(businesses, new_businesses)
     for names, code in ((categories, "category_code"), (countries, "country_code")):
-        rows = skew_safe_join(rows, names, code, "left", spread_by=F.spark_partition_id(), keys_like=businesses)
+        rows = skew_safe_join(rows, names, code, "left", keys_like=businesses)
     return rows.select(
         "source", "business", "year_founded", "category_code", "category", "country_code", "country", "continent"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_safe_join
+from tallyworks.operators.numbering import sort_evenly
 
 COLUMNS = ["business", "year_founded", "category_code", "country_code"]
 
@@ -31,21 +32,14 @@ def record_holders(businesses: DataFrame, countries: DataFrame, within: str) ->
         .where("year_founded = record")
         .drop("record")
     )
-    return skew_safe_join(
-        businesses,
-        records,
-        ["country_code", "year_founded"],
-        spread_by=F.spark_partition_id(),
-        no_larger_than=countries,
-    )
+    return skew_safe_join(businesses, records, ["country_code", "year_founded"], no_larger_than=countries)
 
 
 def oldest_per_continent(businesses: DataFrame, countries: DataFrame) -> DataFrame:
     """Every business row from the earliest year of its continent, by continent, country and name."""
+    order = ["continent", "country", "business"]
     holders = record_holders(businesses, countries, "continent")
-    # Sorting by the input partition last lets many identical rows spread over several tasks.
-    in_order = holders.orderBy("continent", "country", "business", F.spark_partition_id())
-    return in_order.select("continent", "country", "business", "year_founded")
+    return sort_evenly(holders.select(*order, "year_founded"), order)
 
 
 def oldest_per_country(businesses: DataFrame, new_businesses: DataFrame, countries: DataFrame) -> DataFrame:

@@ -19,3 +19,8 @@ def show_series(spark: SparkSession, published_in: str, table_name: str) -> Data
 def compact_table(spark: SparkSession, path: str) -> DataFrame:
     """Rewrite a table that has had upserts or appends as one plain Parquet folder."""
     return Table(spark, path).compact().read()
+
+
+def unused_folders(spark: SparkSession, path: str) -> DataFrame:
+    """List a table's data folders that can be deleted once no job reads or writes them any more."""
+    return spark.createDataFrame([(folder,) for folder in Table(spark, path).unused_folders()], "folder string")

@@ -50,6 +50,11 @@ def covid_outcomes_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.outcomes_by_group(_reports(spark, data_dir))
 
 
+def covid_symptom_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare admissions and deaths across the symptoms that patients report."""
+    return outcomes.outcomes_by_symptom(_reports(spark, data_dir))
+
+
 def approx_hospital_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and long hospital stays per region and severity."""
     return outcomes.stay_quantiles(_reports(spark, data_dir))

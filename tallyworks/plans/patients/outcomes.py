@@ -60,17 +60,25 @@ def region_kpis(patients: DataFrame) -> DataFrame:
 def outcomes_by_group(patients: DataFrame) -> DataFrame:
     """Cases, admissions and deaths for each value of each patient attribute, from one scan."""
     values = {name: fold(name) for name in _ATTRIBUTES} | {"age_band": age_band()}
-    return (
-        patients.withColumns(values | {"admitted": admitted(), "died": died()})
-        .unpivot(["admitted", "died"], list(values), "attribute", "group_value")
-        .groupBy("attribute", "group_value")
-        .agg(
-            F.count("*").alias("cases"),
-            F.count_if("admitted").alias("admissions"),
-            F.count_if("died").alias("deaths"),
-        )
-        .withColumn("death_rate", F.col("deaths") / F.col("cases"))
+    reports = patients.withColumns(values | {"admitted": admitted(), "died": died()})
+    memberships = reports.unpivot(["admitted", "died"], list(values), "attribute", "group_value")
+    return _outcomes(memberships, "attribute", "group_value")
+
+
+def outcomes_by_symptom(patients: DataFrame) -> DataFrame:
+    """Cases, admissions and deaths for each entry of the comma-separated symptom lists."""
+    symptom = F.explode(F.array_distinct(F.split(F.lower(F.trim("symptoms")), " *, *")))
+    mentions = patients.select(symptom.alias("symptom"), admitted().alias("admitted"), died().alias("died"))
+    return _outcomes(mentions.where("symptom != ''"), "symptom")
+
+
+def _outcomes(reports: DataFrame, *group: str) -> DataFrame:
+    counts = reports.groupBy(*group).agg(
+        F.count("*").alias("cases"),
+        F.count_if("admitted").alias("admissions"),
+        F.count_if("died").alias("deaths"),
     )
+    return counts.withColumn("death_rate", F.col("deaths") / F.col("cases"))
 
 
 def stay_quantiles(patients: DataFrame) -> DataFrame:

@@ -102,3 +102,12 @@ COVID_OUTCOMES_BY_GROUP = _REPORTS + " UNION ALL ".join(
     FROM reports GROUP BY group_value"""
     for attribute, value in _GROUPINGS.items()
 )
+
+COVID_SYMPTOM_OUTCOMES = f"""{_REPORTS},
+mentions AS (
+    SELECT *, unnest(list_distinct([lower(trim(entry, ' ')) FOR entry IN split(symptoms, ',')])) AS symptom
+    FROM reports)
+SELECT symptom, count(*) AS cases, count(hospital_admission_date) AS admissions,
+       count(*) FILTER (died) AS deaths, deaths / cases AS death_rate
+FROM mentions WHERE symptom <> '' GROUP BY symptom
+"""

@@ -25,7 +25,7 @@ def daily_trend(patients: DataFrame) -> DataFrame:
     """Events on each day from the first to the last, with a seven-day mean and deaths to date."""
     kinds = ("infections", "reinfections", "admissions", "deaths")
     events, counts = _events(patients, *kinds)
-    by_day = Window.partitionBy(F.lit("calendar")).orderBy("day")
+    by_day = Window.orderBy("day")
     until_next = days_between("day", F.coalesce(F.lead("day").over(by_day) - 1, "day"))
     every_day = (
         events.groupBy("day")
@@ -37,7 +37,7 @@ def daily_trend(patients: DataFrame) -> DataFrame:
             *(F.when(F.col("date_value") == F.col("day"), F.col(k)).otherwise(0).alias(k) for k in kinds),
         )
     )
-    so_far = Window.partitionBy(F.lit("calendar")).orderBy("date_value")
+    so_far = Window.orderBy("date_value")
     return every_day.withColumns(
         {
             "infections_7d": F.sum("infections").over(so_far.rowsBetween(-6, 0)) / 7,

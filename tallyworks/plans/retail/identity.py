@@ -1,13 +1,13 @@
 """Accounts that belong together although their names and emails are not the same."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import scrub
 from tallyworks.operators.components import connected_components
 from tallyworks.operators.edit_distance import similar_texts
 from tallyworks.operators.joins import skew_safe_join
-from tallyworks.plans.retail.rules import NO_EMAIL
+from tallyworks.plans.retail.rules import is_real_email
 from tallyworks.sources.workspace import materialize
 
 _FEWEST_PHONE_DIGITS = 7
@@ -45,7 +45,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
 def near_duplicates(customers: DataFrame, max_edits: int) -> DataFrame:
     """All pairs of cleaned accounts whose name and email are together within `max_edits` edits."""
     first_name, last_name, email = (F.lower(F.trim(name)) for name in ("first_name", "last_name", "email"))
-    accounts = customers.where(_is_real(email)).select(
+    accounts = customers.where(is_real_email(email)).select(
         "customer_id", F.concat_ws("|", first_name, last_name, email).alias("text")
     )
     accounts = materialize(accounts, "match-texts")
@@ -64,15 +64,11 @@ def near_duplicates(customers: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _is_real(email: Column) -> Column:
-    return email.contains("@") & (email != NO_EMAIL)
-
-
 def _contacts(customers: DataFrame) -> DataFrame:
     """One row per usable email and phone. Only emails hold '@', so the two kinds never collide."""
     email, digits = F.col("email"), F.col("digits")
     is_real_phone = (F.length(digits) >= _FEWEST_PHONE_DIGITS) & digits.rlike("[1-9]")
-    usable = F.array(F.when(_is_real(email), email), F.when(is_real_phone, digits))
+    usable = F.array(F.when(is_real_email(email), email), F.when(is_real_phone, digits))
     return (
         customers.select(
             F.col("customer_id").cast("bigint"),

@@ -212,6 +212,13 @@ def purge_items_of_deleted_orders(
     return table.read()
 
 
+def recovered_customer_contacts(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """List the phones and addresses that a kept account lacks and its deleted duplicates had."""
+    return repairs.recovered_contacts(*_cleanings(spark, data_dir, CUSTOMERS, run_time=run_time))
+
+
 def relink_orders(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Point the orders of deleted duplicate customers at the account that was kept."""
     return repairs.relink_orders(*_cleanings(spark, data_dir, ORDERS, CUSTOMERS, run_time=run_time))

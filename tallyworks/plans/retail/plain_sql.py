@@ -283,6 +283,21 @@ SELECT * FROM clean_order_items i
 WHERE NOT EXISTS (SELECT 1 FROM grouped_orders o WHERE o.order_id = i.order_id AND o.order_id <> o.kept_id)
 """
 
+RECOVERED_CUSTOMER_CONTACTS = f"""WITH {_CUSTOMERS},
+accounts AS (
+    SELECT g.*, coalesce({_scrub("r.phone")}, '') <> '' AS has_phone,
+           coalesce({_scrub("r.address")}, '') <> '' AS has_address
+    FROM grouped_customers g JOIN retail_customers r USING (customer_id)
+    WHERE contains(g.email, '@') AND lower(rtrim(g.email, ' ')) <> 'noemail@example.com'),
+phones AS (SELECT DISTINCT ON (kept_id) * FROM accounts WHERE has_phone ORDER BY created_at DESC, 1 DESC),
+places AS (SELECT DISTINCT ON (kept_id) * FROM accounts WHERE has_address ORDER BY created_at DESC, 1 DESC)
+SELECT k.customer_id, t.phone, p.address, p.city, p.state, p.zip
+FROM accounts k
+LEFT JOIN phones t ON t.kept_id = k.customer_id AND NOT k.has_phone
+LEFT JOIN places p ON p.kept_id = k.customer_id AND NOT k.has_address
+WHERE t.has_phone OR p.has_address
+"""
+
 _RELINKED = """
 relinked AS (
     SELECT order_id, o.customer_id AS old_customer_id, coalesce(c.kept_id, o.customer_id) AS customer_id,

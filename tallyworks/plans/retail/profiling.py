@@ -1,6 +1,6 @@
 """What is wrong with a raw retail table, measured before cleaning hides it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import has_control_character, is_dirty
@@ -18,30 +18,26 @@ def text_profile(table: Cleaning) -> DataFrame:
     `missed_rows` counts the dirty values in rows that nothing flags, which cleaning leaves alone.
     """
     flags = column_flags(table.rules)
-    findings = table.raw.select(
-        *(
-            F.struct(
-                F.isnull(name).alias("null"),
-                flag.alias("flagged"),
-                has_control_character(name).alias("control"),
-                is_dirty(name).alias("dirty"),
-            ).alias(name)
-            for name, flag in flags.items()
-        )
-    )
-    unflagged = ~any_of(F.col(f"{name}.flagged") for name in flags)
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            *(
-                F.count_if(f"{name}.{finding}").alias(f"{finding}_rows")
-                for finding in ("null", "flagged", "control", "dirty")
-            ),
-            F.count_if(F.col(f"{name}.dirty") & unflagged).alias("missed_rows"),
-        )
+    findings = {}
+    for name, flag in flags.items():
+        tests = {"flagged": flag, "control": has_control_character(name), "dirty": is_dirty(name)}
+        findings |= {f"{name}_{finding}": test for finding, test in tests.items()}
+    profiles = ", ".join(
+        f"""struct(
+            '{name}' AS column_name,
+            count_if({name} IS NULL) AS null_rows,
+            count_if({name}_flagged) AS flagged_rows,
+            count_if({name}_control) AS control_rows,
+            count_if({name}_dirty) AS dirty_rows,
+            count_if({name}_dirty AND NOT row_flagged) AS missed_rows)"""
         for name in flags
-    ]
-    return findings.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    )
+    return (
+        table.raw.withColumns(findings)
+        .withColumn("row_flagged", any_of(F.col(f"{name}_flagged") for name in flags))
+        .agg(F.expr(f"array({profiles}) AS profiles"))
+        .select(F.inline("profiles"))
+    )
 
 
 def flagged_preview(table: Cleaning, rows: int) -> DataFrame:
@@ -54,8 +50,10 @@ def flagged_preview(table: Cleaning, rows: int) -> DataFrame:
         .orderBy("row_id")
         .limit(rows)
     )
-    place = F.row_number().over(Window.partitionBy(F.lit(table.rules.table)).orderBy("row_id"))
-    return first_rows.select("row_id", place.alias("place"), "flagged_columns")
+    in_order = first_rows.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
+    return in_order.select(F.posexplode("rows").alias("pos", "row")).select(
+        "row.row_id", (F.col("pos") + 1).alias("place"), "row.flagged_columns"
+    )
 
 
 def bad_numbers(table: Cleaning) -> DataFrame:

@@ -1,10 +1,12 @@
 """Repairs that go beyond one pass over one table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.text import fold, scrub
 from tallyworks.operators.cleaning import Cleaning, number_readings
 from tallyworks.operators.joins import skew_safe_join
+from tallyworks.plans.retail.rules import is_real_email
 
 
 def clean_until_stable(table: Cleaning) -> DataFrame:
@@ -22,6 +24,32 @@ def clean_until_stable(table: Cleaning) -> DataFrame:
     return rows
 
 
+def recovered_contacts(customers: Cleaning) -> DataFrame:
+    """For each kept account that has no phone or no address, the newest from its deleted duplicates.
+
+    An address comes whole, with its city, state and zip. Accounts without an email are left out,
+    since their duplicates may be other people.
+    """
+    order = F.struct(*customers.rules.duplicates.by)
+
+    def recovered(column: str, *companions: str) -> Column:
+        is_known = F.isnotnull(f"before.{column}") & (scrub(column) != "")
+        newest = F.max(F.when(is_known, F.struct(order, column, *companions)))
+        return F.when(~F.min_by(is_known, order), newest)
+
+    return (
+        customers.tracked.where(is_real_email(fold("email")))
+        .groupBy(customers.rules.duplicates.key_struct())
+        .agg(
+            F.min_by("customer_id", order).alias("customer_id"),
+            recovered("phone").alias("line"),
+            recovered("address", "city", "state", "zip").alias("place"),
+        )
+        .where("line IS NOT NULL OR place IS NOT NULL")
+        .select("customer_id", "line.phone", "place.address", "place.city", "place.state", "place.zip")
+    )
+
+
 def backfill_items(items: Cleaning, products: Cleaning) -> DataFrame:
     """The raw order lines, with a null sku or an unreadable price taken from the raw product."""
     readable_price = number_readings(products.raw, products.rules)["price"].isNotNull()

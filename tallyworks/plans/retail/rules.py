@@ -118,6 +118,11 @@ ORDERS_EXACT_TOTALS = replace(
 )
 
 
+def is_real_email(lower_cased: Column) -> Column:
+    """Whether an email can identify someone, unlike junk and the default."""
+    return lower_cased.contains("@") & (lower_cased != NO_EMAIL)
+
+
 def reporting_currency() -> Column:
     """Cleaning keeps the spelling of `currency`; reports group by this form of it."""
     return F.upper(F.trim("currency")).alias("currency")

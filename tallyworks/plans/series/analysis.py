@@ -51,6 +51,38 @@ def latest_values(catalog: DataFrame, values: DataFrame) -> DataFrame:
     return catalog.select("series_id", "subject").join(summaries, "series_id", "left")
 
 
+def gaps(values: DataFrame) -> DataFrame:
+    """The dates between which a series skips values, with its usual step and the periods missing.
+
+    The usual step is the median number of days between values. A daily series without any weekend
+    value counts only weekdays, so that its weekends are no gaps.
+    """
+    series = Window.partitionBy("series_id")
+
+    def weekdays_through(day: str) -> Column:
+        # Day 0 was a Thursday.
+        return F.floor((F.unix_date(day) + 3) / 7) * 5 + F.least(F.weekday(day), F.lit(4))
+
+    periods = F.when(
+        (F.col("usual_days") == 1) & F.col("weekdays_only"),
+        weekdays_through("next_date") - weekdays_through("obs_date"),
+    ).otherwise(F.round(F.col("days") / F.col("usual_days")))
+    return (
+        values.withColumn("next_date", F.lead("obs_date").over(_by_date()))
+        .withColumn("days", F.datediff("next_date", "obs_date"))
+        .withColumn("usual_days", F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").over(series))
+        .withColumn("weekdays_only", F.max(F.weekday("obs_date")).over(series) < 5)
+        .select(
+            "series_id",
+            F.col("obs_date").alias("last_date"),
+            "next_date",
+            F.col("usual_days").cast("int"),
+            (periods - 1).cast("int").alias("missing_periods"),
+        )
+        .where("missing_periods > 0")
+    )
+
+
 def growth_rates(values: DataFrame) -> DataFrame:
     """Each value's growth over the one before, and over the one exactly a calendar year before."""
     day = date_key("obs_date")

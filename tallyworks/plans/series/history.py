@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import wall_clock
+from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.joins import skew_safe_join
 from tallyworks.plans.series.load import KEY, LATEST_VALUE, ORIGIN, VALUES, opening_values
 from tallyworks.sources.workspace import materialize
@@ -64,6 +65,27 @@ def as_of(values: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
+def revision_sizes(values: DataFrame) -> DataFrame:
+    """Per series in `all_values`, how its current values differ from the first finite ones it had.
+
+    `mean_revision`, over the revised dates, shows whether first figures tend to be too low or too high.
+    """
+    first_source = F.struct("fetched_at", "fetch_id", -F.col("pos"))
+    revision = F.max_by("obs_value", F.struct(*ORIGIN)) - F.min_by("obs_value", first_source)
+    return (
+        values.where(is_finite("obs_value"))
+        .groupBy(*KEY)
+        .agg(F.nullifzero(revision).alias("revision"))
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("date_count"),
+            F.count("revision").alias("revised_dates"),
+            F.avg("revision").alias("mean_revision"),
+            F.max(F.abs("revision")).alias("largest_revision"),
+        )
+    )
+
+
 def withdrawn(stored: DataFrame, decoded: DataFrame) -> DataFrame:
     """The current values that their series' latest good fetch has `blanked` or `omitted`."""
     mentions = decoded.where(F.isnotnull("obs_date")).select(

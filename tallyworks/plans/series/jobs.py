@@ -2,6 +2,9 @@
 
 `series_payloads` holds the landed responses, `series_stored` the values from before any of them, and
 `series_catalog` the series that are wanted. Jobs with an `output_dir` publish tables there.
+
+Jobs that need the current values read them from the folder `loaded_in`, in which `load_series` or
+`refresh_series_stream` keeps them. Without it, they work them out from all the responses.
 """
 
 from datetime import date, datetime
@@ -21,6 +24,7 @@ from tallyworks.sources.service import OBSERVATIONS_URL, Service, http_service
 from tallyworks.sources.table import Table
 from tallyworks.sources.workspace import materialize, output_folder
 
+# The moment that `series_as_of` looks back to unless the caller names one.
 DEFAULT_MOMENT = datetime(2024, 5, 28, 12)
 
 
@@ -45,12 +49,14 @@ def _decoded_once_each(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.decode(responses.ONE_DELIVERY.apply(_payloads(spark, data_dir)))
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current(spark: SparkSession, data_dir: str, loaded_in: str | None) -> DataFrame:
+    if loaded_in:
+        return load.SeriesTables(spark, loaded_in).values()
     return load.current_values(_stored(spark, data_dir), _decoded(spark, data_dir))
 
 
-def _finite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.finite_values(_current(spark, data_dir))
+def _finite(spark: SparkSession, data_dir: str, loaded_in: str | None) -> DataFrame:
+    return analysis.finite_values(_current(spark, data_dir, loaded_in))
 
 
 # Fetching, loading and delivering
@@ -88,26 +94,34 @@ def load_series(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return tables.values()
 
 
-def publish_series_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_series_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_in: str | None = None
+) -> DataFrame:
     """Publish each catalog series under its own table name, value column and type."""
     published = PublishedSeries(spark, output_folder(spark, output_dir))
-    return published.publish(_catalog(spark, data_dir), _current(spark, data_dir)).read_all()
+    return published.publish(_catalog(spark, data_dir), _current(spark, data_dir, loaded_in)).read_all()
 
 
 def export_series_to_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None, database_table: str = "series_values"
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    database_table: str = "series_values",
+    loaded_in: str | None = None,
 ) -> DataFrame:
-    """Deliver the stored and then the loaded values to a database table, and read it back.
+    """Upsert the current values into a database table, which starts as `series_stored`; read it back.
 
     Without `database` this is a trial run against a database inside the job's own process.
     """
     if database is None:
         with embedded_database(spark) as trial:
-            return materialize(export_series_to_database(spark, data_dir, trial, database_table), "delivered")
+            delivered = export_series_to_database(spark, data_dir, trial, database_table, loaded_in)
+            return materialize(delivered, "delivered")
     table = export.series_table(spark, database, database_table)
-    export.deliver(_stored(spark, data_dir), table)
-    export.deliver(_current(spark, data_dir), table)
-    return export.delivered(table)
+    if table.create_if_absent():
+        export.deliver(_stored(spark, data_dir), table)
+    export.deliver(_current(spark, data_dir, loaded_in), table)
+    return table.read()
 
 
 # What the responses hold
@@ -159,55 +173,72 @@ def series_withdrawn_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.withdrawn(_stored(spark, data_dir), _decoded(spark, data_dir))
 
 
+def series_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often and how far each series moves from the values that it first published."""
+    return history.revision_sizes(load.all_values(_stored(spark, data_dir), _decoded(spark, data_dir)))
+
+
 # Analysis
 
 
-def series_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_latest_values(spark: SparkSession, data_dir: str, loaded_in: str | None = None) -> DataFrame:
     """Show each catalog series' latest value, its change from the one before, and its range."""
-    return analysis.latest_values(_catalog(spark, data_dir), _finite(spark, data_dir))
+    return analysis.latest_values(_catalog(spark, data_dir), _finite(spark, data_dir, loaded_in))
+
 
+def series_gaps(spark: SparkSession, data_dir: str, loaded_in: str | None = None) -> DataFrame:
+    """Find the stretches in which a series lacks values that its usual frequency calls for."""
+    return analysis.gaps(_finite(spark, data_dir, loaded_in))
 
-def series_growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def series_growth_rates(spark: SparkSession, data_dir: str, loaded_in: str | None = None) -> DataFrame:
     """Compute period-on-period and year-on-year growth for every observation."""
-    return analysis.growth_rates(_finite(spark, data_dir))
+    return analysis.growth_rates(_finite(spark, data_dir, loaded_in))
 
 
-def series_quarterly_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_quarterly_values(spark: SparkSession, data_dir: str, loaded_in: str | None = None) -> DataFrame:
     """Bring series of every frequency to one quarterly grain."""
-    return analysis.quarterly_values(_finite(spark, data_dir))
+    return analysis.quarterly_values(_finite(spark, data_dir, loaded_in))
 
 
 def series_on_calendar(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    loaded_in: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Align all series on the daily calendar by carrying the latest observation forward."""
-    return analysis.on_calendar(_finite(spark, data_dir), first_day, last_day)
+    return analysis.on_calendar(_finite(spark, data_dir, loaded_in), first_day, last_day)
 
 
 def series_order_correlation(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, loaded_in: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Measure how each series moves with the shop's monthly number of cleaned orders."""
     orders = Cleaning(read_table(spark, data_dir, ORDERS.table), ORDERS, run_time)
-    return analysis.order_correlations(_finite(spark, data_dir), orders.cleaned)
+    return analysis.order_correlations(_finite(spark, data_dir, loaded_in), orders.cleaned)
 
 
 def similar_series_pairs(
     spark: SparkSession,
     data_dir: str,
+    loaded_in: str | None = None,
     first_day: date = FIRST_DAY,
     last_day: date = LAST_DAY,
     threshold: float = 0.9,
 ) -> DataFrame:
     """Find the pairs of series whose monthly changes move together."""
-    return analysis.similar_pairs(_finite(spark, data_dir), first_day, last_day, threshold)
+    return analysis.similar_pairs(_finite(spark, data_dir, loaded_in), first_day, last_day, threshold)
 
 
-def series_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_trend_fit(spark: SparkSession, data_dir: str, loaded_in: str | None = None) -> DataFrame:
     """Fit a straight trend line to every series and extend it a year ahead."""
-    return analysis.trend_lines(_finite(spark, data_dir))
+    return analysis.trend_lines(_finite(spark, data_dir, loaded_in))
 
 
-def series_forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 6) -> DataFrame:
+def series_forecast_backtest(
+    spark: SparkSession, data_dir: str, loaded_in: str | None = None, horizon: int = 6
+) -> DataFrame:
     """Learn a forecast for each series and test it on the series' last observations."""
-    return forecast.backtest(_finite(spark, data_dir), horizon)
+    return forecast.backtest(_finite(spark, data_dir, loaded_in), horizon)

@@ -148,6 +148,31 @@ SELECT series_id, subject, dates[1] AS latest_date, numbers[1] AS latest_value,
 FROM series_catalog LEFT JOIN lists USING (series_id)
 """
 
+SERIES_REVISION_SIZES = f"""{_LOADED}, {_STEPS},
+moves AS (
+    SELECT series_id, arg_max(obs_value, step) - arg_min(obs_value, step) AS move
+    FROM steps WHERE isfinite(obs_value) GROUP BY series_id, obs_date)
+SELECT series_id, count(*) AS date_count, count(*) FILTER (move <> 0) AS revised_dates,
+       avg(move) FILTER (move <> 0) AS mean_revision, max(abs(move)) FILTER (move <> 0) AS largest_revision
+FROM moves GROUP BY series_id
+"""
+
+SERIES_GAPS = f"""{_LOADED},
+stretches AS (
+    SELECT series_id, obs_date AS last_date,
+           lead(obs_date) OVER (PARTITION BY series_id ORDER BY obs_date) AS next_date
+    FROM finite),
+habits AS (
+    SELECT series_id, quantile_disc(next_date - last_date, 0.5)::INTEGER AS usual_days,
+           max(isodow(last_date)) <= 5 AS weekdays_only
+    FROM stretches GROUP BY series_id)
+SELECT series_id, last_date, next_date, usual_days,
+       (CASE WHEN usual_days = 1 AND weekdays_only
+             THEN len([day FOR day IN range(last_date, next_date, INTERVAL 1 DAY) IF isodow(day) <= 5])
+             ELSE round((next_date - last_date) / usual_days) END - 1)::INTEGER AS missing_periods
+FROM stretches JOIN habits USING (series_id) WHERE missing_periods > 0
+"""
+
 SERIES_GROWTH_RATES = f"""{_LOADED}
 SELECT f.*, (f.obs_value - p.obs_value) / nullif(abs(p.obs_value), 0) AS period_growth,
        (f.obs_value - y.obs_value) / nullif(abs(y.obs_value), 0) AS yearly_growth

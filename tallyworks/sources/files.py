@@ -14,11 +14,17 @@ def _open_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in name order."""
+    file_system, glob = _open_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern."""
+    """The last of `matches`, without fetching the others from the JVM."""
     file_system, glob = _open_path(spark, pattern)
-    matches = file_system.globStatus(glob)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    statuses = file_system.globStatus(glob)
+    return statuses[-1].getPath().toString() if statuses else None
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -107,11 +107,20 @@ class Table:
         """Rewrite the table as one plain Parquet folder, which reads without a shuffle."""
         return self.replace(self.read(), self.notes())
 
+    def unused_folders(self) -> list[str]:
+        """The data folders outside the current version: superseded, abandoned or being written."""
+        version = self.version()
+        used = version.folders if version else {}
+        found = files.matches(self.spark, f"{self.path}/data/*")
+        return [path for path in found if path.rpartition("/")[2] not in used]
+
     def _add(
         self, previous: Version | None, rows: DataFrame, rule: OnePerKey | None, notes: dict | None
     ) -> "Table":
         kept = {}
         if previous:
+            if previous.merge_rule and OnePerKey(**previous.merge_rule) != rule:
+                raise ValueError(f"{self.path} has had upserts by another rule; compact it first")
             kept = _folders_to_keep(previous.folders)
             folded_in = [name for name in previous.folders if name not in kept]
             stored = self._scan(previous, folded_in)

@@ -84,7 +84,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(session):
     edges = session.createDataFrame(edges + edges[:50], "a bigint, b bigint")
 
     found = {}
-    for node, leader in connected_components(edges).collect():
+    for node, leader in connected_components(edges, edges_per_task=100).collect():
         found.setdefault(leader, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
 

@@ -157,10 +157,25 @@ def test_the_database_returns_ids_dates_and_values_exactly(strict_spark):
     rows = [("a", "1900-01-01", 0.1 + 0.2), ("A", "1900-01-01", 1e300), ("Ü'😀", "2020-03-08", None)]
     values = frame(strict_spark, "series_stored", rows)
     with embedded_database(strict_spark) as database:
-        for _ in range(2):
-            table = export.series_table(strict_spark, database, "series_values")
-            export.deliver(values, table)
-            assert rows_of(export.delivered(table)) == rows_of(values)
+        table = export.series_table(strict_spark, database, "series_values")
+        table.create_if_absent()
+        assert [export.deliver(values, table) for _ in range(2)] == [(3, 0), (0, 0)]
+        assert rows_of(table.read()) == rows_of(values)
+
+
+def test_reports_can_read_the_loaded_table_instead_of_the_responses(spark, odd_dir, empty_dir, tmp_path):
+    jobs.load_series(spark, odd_dir, str(tmp_path))
+    from_table = jobs.series_growth_rates(spark, empty_dir, loaded_in=str(tmp_path))
+    assert_same_result(from_table, jobs.series_growth_rates(spark, odd_dir))
+
+
+def test_gaps_follow_the_frequency_and_spare_the_weekends_of_a_weekday_series(spark):
+    rows = [("Monthly", date(2020, month, 1), 1.0) for month in (1, 2, 3, 4, 7, 8)]
+    rows += [("Weekdays", date(2024, 1, day), 1.0) for day in (3, 4, 5, 8, 9, 10, 11, 16)]
+    assert rows_of(analysis.gaps(frame(spark, "series_stored", rows))) == [
+        ("Monthly", date(2020, 4, 1), date(2020, 7, 1), 31, 2),
+        ("Weekdays", date(2024, 1, 11), date(2024, 1, 16), 1, 2),
+    ]
 
 
 def test_yearly_growth_needs_the_exact_day_and_leap_days_look_at_february_28(spark):

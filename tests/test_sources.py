@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyworks.operators.constraints import ConstraintError
 from tallyworks.operators.dedup import OnePerKey
 from tallyworks.sources import service, workspace
 from tallyworks.sources.csv_files import read_csv, write_csv
@@ -73,9 +74,12 @@ def test_upserts_keep_the_preferred_row_in_any_order(spark, table):
         table.upsert(revision(spark, ids, number), NEWEST)
     expected = [(0, 3), (1, 2), (2, 2), (3, 1), (4, 1)]
     assert rows_of(table.read()) == expected
+    with pytest.raises(ValueError, match="compact it first"):
+        table.append(revision(spark, range(1), 9))
 
     (folder,) = table.compact().version().folders
     assert rows_of(spark.read.parquet(f"{table.path}/data/{folder}")) == expected
+    assert len(table.unused_folders()) == 4 and folder not in str(table.unused_folders())
 
 
 def test_small_upserts_leave_a_large_table_alone_and_few_folders(spark, table):
@@ -147,26 +151,35 @@ def test_a_wrong_header_or_record_fails_the_csv_read(spark, tmp_path, content):
 
 
 @pytest.fixture
-def database_table(spark):
+def prices(spark):
     with embedded_database(spark) as database:
-        yield DatabaseTable(spark, database, "prices", {"id": "INTEGER", "price": "INTEGER"}, ["id"])
+        columns = {"sku": "VARCHAR(9)", "shop": "INTEGER", "price": "INTEGER"}
+        table = DatabaseTable(spark, database, "prices", columns, ["sku", "shop"], split_by="shop")
+        assert table.create_if_absent() and not table.create_if_absent()
+        yield table
 
 
-def test_database_upserts_update_insert_and_bear_rows_staged_twice(spark, database_table):
-    for rows in ([(1, 10), (2, 20), (3, 30)], [(2, None), (3, 31), (3, 31), (4, 40), (4, 40)]):
-        database_table.create_if_absent()
-        database_table.upsert(spark.createDataFrame(rows, "id int, price int"))
-    assert rows_of(database_table.read(split_by="id")) == [(1, 10), (2, None), (3, 31), (4, 40)]
+def upsert(table, *rows):
+    return table.upsert(table.spark.createDataFrame(rows, "sku string, shop int, price int"))
 
 
-def test_a_database_upsert_that_fails_halfway_changes_nothing(spark, database_table):
-    database_table.create_if_absent()
-    database_table.execute("ALTER TABLE prices ADD CHECK (price > 0)")
-    database_table.upsert(spark.createDataFrame([(1, 10)], "id int, price int"))
-    for rows in ([(1, 11), (2, -1)], [(1, 11), (None, 1)]):
+def test_database_upserts_send_only_changes_and_bear_rows_staged_twice(prices, monkeypatch):
+    stage = DatabaseTable._stage
+    monkeypatch.setattr(DatabaseTable, "_stage", lambda self, rows, name: stage(self, rows.union(rows), name))
+    assert upsert(prices, ("a", 1, 10), ("a", 2, 20), ("a", 3, None), ("a", 4, None)) == (4, 0)
+    assert upsert(prices, ("a", 2, None), ("a", 3, 30), ("a", 4, None), ("b", 1, 40)) == (1, 2)
+    assert rows_of(prices.read()) == [("a", 1, 10), ("a", 2, None), ("a", 3, 30), ("a", 4, None), ("b", 1, 40)]
+
+
+def test_a_database_upsert_that_fails_halfway_changes_nothing(prices):
+    prices.execute("ALTER TABLE prices ADD CHECK (price > 0)")
+    upsert(prices, ("a", 1, 10))
+    for refused in [("b", 1, -1), (None, 1, 1), ("far too long", 1, 1)]:
         with pytest.raises(JOB_FAILURE):
-            database_table.upsert(spark.createDataFrame(rows, "id int, price int"))
-    assert rows_of(database_table.read(split_by="id")) == [(1, 10)]
+            upsert(prices, ("a", 1, 11), refused)
+    with pytest.raises(ConstraintError, match="trailing spaces"):
+        upsert(prices, ("a", 1, 11), ("a ", 1, 12))
+    assert rows_of(prices.read()) == [("a", 1, 10)]
 
 
 @pytest.mark.parametrize("status", [200, 429])
