@@ -72,9 +72,11 @@ def coverage(catalog: DataFrame, stored: DataFrame, payloads: DataFrame) -> Data
     """For each catalog series, its fetches and rows, and whether it was ever fetched and loaded."""
     fetches = payloads.groupBy("series_id").agg(F.count_distinct("fetch_id").alias("fetches"))
     values = all_values(stored, responses.decode(payloads))
-    extents = values.groupBy("series_id").agg(
-        F.count_distinct("fetch_id").alias("loaded_fetches"),
-        F.count_distinct("obs_date").alias("row_count"),
+    # One row per fetch that has a valid value, and one per date.
+    seen = values.groupingSets([["series_id", "fetch_id"], KEY], *KEY, "fetch_id").count()
+    extents = seen.groupBy("series_id").agg(
+        F.count("fetch_id").alias("loaded_fetches"),
+        F.count("obs_date").alias("row_count"),
         F.min("obs_date").alias("first_date"),
         F.max("obs_date").alias("last_date"),
     )

@@ -13,10 +13,14 @@ FETCH = ["fetch_id", "series_id", "fetched_at"]
 ONE_DELIVERY = OnePerKey(key=["fetch_id", "series_id"], by=["fetched_at"])
 
 # Spark's JSON readers stop at the end of the first value and ignore the rest. So a body is parsed as
-# the first of two elements: it is one complete value exactly if the end marker comes second.
-_END_MARKER = ',{"end_of_body":true}]'
-_FRAMED_BODY = "array<struct<observations: array<struct<date: string, value: string>>, end_of_body: boolean>>"
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# the first of two parts in a frame: it is one complete value exactly if the end marker comes second.
+_FRAME_START, _FRAME_END = '{"parts":[', ',{"end_of_body":true}]}'
+_PARTS = "array<struct<observations: array<struct<date: string, value: string>>, end_of_body: boolean>>"
+_READER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "refused",
+}
 
 
 def decode(payloads: DataFrame) -> DataFrame:
@@ -45,23 +49,20 @@ def decode(payloads: DataFrame) -> DataFrame:
 
 def _parse_bodies(payloads: DataFrame) -> DataFrame:
     """`FETCH` with either the `observations` array or the `failure` that explains its absence."""
-    answered = F.expr("http_status < 400")
-    is_one_object = F.expr("size(parsed) = 2 AND get(parsed, 0) IS NOT NULL AND get(parsed, 1).end_of_body")
-    observations = F.when(is_one_object, F.expr("get(parsed, 0).observations"))
-    usable = observations.isNotNull()
-    failure = (
-        F.when(usable, None)
-        .when(is_one_object, "no_observations")
-        .when(answered, "malformed")
-        .otherwise("http_error")
-    )
-    # `from_json` is the faster reader, but one stray element makes it give up on the whole array.
-    second_try = F.try_variant_get(F.try_parse_json("framed"), "$", _FRAMED_BODY)
+    answered = F.col("http_status") < 400
+    framed = F.when(answered, F.concat(F.lit(_FRAME_START), "body", F.lit(_FRAME_END)))
+    # `from_json` is the faster reader, but it also refuses sound JSON that has one stray element.
+    first_try = F.from_json("framed", f"parts {_PARTS}, refused string", _READER_OPTIONS)
+    second_try = F.try_variant_get(F.try_parse_json("framed"), "$.parts", _PARTS)
+
+    is_one_object = F.expr("size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1).end_of_body")
+    observations = F.when(is_one_object, F.expr("get(parts, 0).observations"))
+    failure = F.when(is_one_object, "no_observations").when(answered, "malformed").otherwise("http_error")
     return (
-        payloads.withColumn("framed", F.when(answered, F.concat(F.lit("["), "body", F.lit(_END_MARKER))))
-        .withColumn("parsed", F.from_json("framed", _FRAMED_BODY, _STANDARD_JSON))
-        .withColumn("parsed", F.when(usable, F.col("parsed")).otherwise(second_try))
-        .select(*FETCH, failure.alias("failure"), observations.alias("observations"))
+        payloads.withColumn("framed", framed)
+        .withColumn("first_try", first_try)
+        .withColumn("parts", F.nvl2("first_try.refused", second_try, "first_try.parts"))
+        .select(*FETCH, F.when(observations.isNull(), failure).alias("failure"), observations.alias("observations"))
     )
 
 

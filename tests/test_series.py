@@ -38,11 +38,11 @@ def test_each_kind_of_response_gets_its_status(spark):
         (200, '{"observations":[]}', "empty", 0, 0),
         *((400, GOOD, "http_error", 0, 0), (None, GOOD, "http_error", 0, 0)),
     ]
-    without = ["{}", '{"Observations":[]}', f'{{"a":{GOOD}}}']
+    without = ["{}", '{"a":1,"a":2}', '{"Observations":[]}', f'{{"a":{GOOD}}}']
     without += [f'{{"observations":{value}}}' for value in ("null", "{}", '"[]"', '""', "5")]
     broken = [None, "", " ", "<html>", "null", "5", '"x"', "[]", f"[{GOOD}]", "{'observations':[]}"]
     broken += [GOOD[:-1], GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + "]", GOOD + "}", GOOD + ",{}]"]
-    broken += ['{"observations":[{"date":"2020-01-01","value":NaN}]}', '{"observations":[],}']
+    broken += [GOOD.replace('"1"', value) for value in ("NaN", "01", '"1\n', '"1\t"', '"1",')]
     cases += [(200, text, "no_observations", 0, 0) for text in without]
     cases += [(200, text, "malformed", 0, 0) for text in broken]
 
