@@ -5,12 +5,13 @@ Cut a text into k + 1 segments: k edits leave one of them intact and move it by
 
 A segment such as a mail domain is shared by too many texts to compare them all. But what remains of
 two similar texts without their shared segment is again within k edits, so a crowded bucket is cut
-again on those remainders, until every bucket is small. No pair is lost along the way.
+again on those remainders, less any start and end that they all have, until every bucket is small. No
+pair is lost along the way.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_safe_join
@@ -18,15 +19,44 @@ from tallyworks.operators.sizes import use_idle_cores
 from tallyworks.sources.workspace import materialize
 
 _BUCKET = ["bucket", "length"]
+# Cutting stops once all crowded buckets together are no more work than this many full ones.
+_NOT_WORTH_A_PASS = 50
 
 
-def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 250) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 200) -> DataFrame:
     """`text_a`, `text_b` and `distance` for each two different values of `text` within `max_edits`.
 
     `bucket_size` is the size above which a bucket is cut again. It affects the speed only.
     """
-    texts = materialize(texts.select("text").distinct(), "texts")
-    entries = _first_entries(use_idle_cores(texts, "text"), max_edits)
+    texts = materialize(texts.select("text").distinct().withColumn("id", F.monotonically_increasing_id()), "texts")
+    entries = _first_entries(use_idle_cores(texts, "id"), max_edits)
+    return (
+        _candidates(entries, max_edits, bucket_size)
+        .join(texts.selectExpr("id AS id_a", "text AS a"), "id_a")
+        .join(texts.selectExpr("id AS id_b", "text AS b"), "id_b")
+        .select(
+            F.least("a", "b").alias("text_a"),
+            F.greatest("a", "b").alias("text_b"),
+            F.levenshtein("a", "b", max_edits).alias("distance"),
+        )
+        .where("distance >= 0")
+    )
+
+
+def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
+    """Enter each text under its own length, as an anchor, and under each shorter one it may match.
+
+    An entry's `rest` is its text without the segments cut so far, and `length` is the length of the
+    `rest` of the anchors in its bucket.
+    """
+    lengths = F.sequence(F.greatest(F.length("text") - max_edits, F.lit(0)), F.length("text"))
+    return texts.withColumn("length", F.explode(lengths)).selectExpr(
+        "id", "0L AS bucket", "length", "text AS rest", "length = length(text) AS is_anchor"
+    )
+
+
+def _candidates(entries: DataFrame, max_edits: int, bucket_size: int) -> DataFrame:
+    """`id_a` and `id_b` for every similar pair and few others."""
     found = []
     while True:
         entries = _cut(entries, max_edits)
@@ -34,28 +64,18 @@ def similar_texts(texts: DataFrame, max_edits: int, bucket_size: int = 250) -> D
         crowded = (
             entries.where(F.col("length") > max_edits)
             .groupBy(*_BUCKET)
-            .agg(F.count("*").alias("size"), F.bool_or("is_anchor").alias("has_anchor"))
+            .agg(F.count("*").alias("size"), F.count_if("is_anchor").alias("anchors"))
             .where(F.col("size") > bucket_size)
         )
         crowded = materialize(crowded, "crowded-buckets")
-        routed = skew_safe_join(entries, crowded, _BUCKET, "left", spread_by="text")
-        found.append(_compare(routed.where(F.isnull("size")), max_edits))
-        if crowded.where("has_anchor").isEmpty():
-            return reduce(DataFrame.union, found).distinct()
-        entries = materialize(routed.where("has_anchor").select(*entries.columns), "crowded-texts")
-
+        (comparisons,) = crowded.agg(F.expr("coalesce(sum(double(anchors + 1) * size), 0)")).first()
+        if comparisons <= _NOT_WORTH_A_PASS * bucket_size**2:
+            return reduce(DataFrame.union, found, _compare(entries, max_edits)).distinct()
 
-def _first_entries(texts: DataFrame, max_edits: int) -> DataFrame:
-    """Enter each text under its own length, as an anchor, and under each shorter one it may match.
-
-    An entry's `rest` is its text without the segments cut so far, and `length` is the length of the
-    `rest` of the anchors in its bucket.
-    """
-    own_length = F.length("text")
-    lengths = F.sequence(F.greatest(own_length - max_edits, F.lit(0)), own_length)
-    return texts.withColumn("length", F.explode(lengths)).withColumns(
-        {"bucket": F.lit(0), "rest": F.col("text"), "is_anchor": F.col("length") == own_length}
-    )
+        routed = skew_safe_join(entries, crowded, _BUCKET, "left", spread_by="id")
+        found.append(_compare(routed.where(F.isnull("size")), max_edits))
+        crowd = materialize(routed.where("anchors > 0").select(*entries.columns), "crowded-texts")
+        entries = materialize(_without_shared_ends(crowd), "remainders")
 
 
 def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -65,39 +85,49 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     segments before it, and likewise after it.
     """
     parts = max_edits + 1
-    cuts = [
-        F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
-        for segment in range(parts)
-        for shift in range(-segment, segment + 1)
-    ]
-    segment, shift, length = F.col("segment"), F.col("shift"), F.col("length")
-    start = (length * segment / parts).cast("int")
-    width = (length * (segment + 1) / parts).cast("int") - start
-    position = start + shift + 1
+    cuts = ", ".join(f"({segment}, {shift})" for segment in range(parts) for shift in range(-segment, segment + 1))
+    start, end = f"length * segment DIV {parts}", f"length * (segment + 1) DIV {parts}"
     return (
-        entries.select("*", F.inline(F.array(*cuts)))
-        .where(F.abs(F.length("rest") - length - shift) <= max_edits - segment)
-        .where((position >= 1) & (position + width <= F.length("rest") + 1))
-        .select(
-            "text",
-            F.xxhash64("bucket", length, segment, F.substring("rest", position, width)).alias("bucket"),
-            (length - width).alias("length"),
-            F.overlay("rest", F.lit(""), position, width).alias("rest"),
-            (F.col("is_anchor") & (shift == 0)).alias("is_anchor"),
+        entries.selectExpr("*", f"inline(array({cuts})) AS (segment, shift)")
+        .selectExpr("*", f"int({start} + shift + 1) AS place", f"int({end} - {start}) AS width")
+        .where(f"abs(length(rest) - length - shift) <= {max_edits} - segment")
+        .where("place >= 1 AND place + width <= length(rest) + 1")
+        .selectExpr(
+            "id",
+            "xxhash64(bucket, length, segment, substring(rest, place, width)) AS bucket",
+            "length - width AS length",
+            "overlay(rest, '', place, width) AS rest",
+            "is_anchor AND shift = 0 AS is_anchor",
         )
     )
 
 
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Shorten each `rest` by the start and end that its whole bucket has, which changes no distance."""
+    shared = (
+        entries.groupBy(*_BUCKET)
+        .agg(_shared_start(F.col("rest")).alias("head"), _shared_start(F.reverse("rest")).alias("tail"))
+        .withColumn("tail", F.expr("least(tail, length - head)"))
+    )
+    shortened = {
+        "rest": F.expr("substring(rest, head + 1, length(rest) - head - tail)"),
+        "length": F.expr("length - head - tail"),
+    }
+    return skew_safe_join(entries, shared, _BUCKET, spread_by="id").withColumns(shortened).drop("head", "tail")
+
+
+def _shared_start(text: Column) -> Column:
+    """How many leading characters a group's texts all share: as many as its lowest and highest do."""
+    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), F.equal_null)
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
-    """Measure each anchor against the other texts of its small bucket."""
-    anchors = entries.where("is_anchor").select(*_BUCKET, F.col("text").alias("anchor"))
+    """Pair each anchor with the entries of its bucket whose remainders are close to its own."""
+    anchors = entries.where("is_anchor").selectExpr(*_BUCKET, "id AS anchor", "rest AS anchor_rest")
+    is_new_pair = F.expr("anchor < id OR (anchor > id AND NOT is_anchor)")
     return (
         anchors.join(entries, _BUCKET)
-        .where("anchor < text OR (anchor > text AND NOT is_anchor)")
-        .select(
-            F.least("anchor", "text").alias("text_a"),
-            F.greatest("anchor", "text").alias("text_b"),
-            F.levenshtein("anchor", "text", max_edits).alias("distance"),
-        )
-        .where("distance >= 0")
+        .where(is_new_pair & (F.levenshtein("anchor_rest", "rest", max_edits) >= 0))
+        .selectExpr("least(anchor, id) AS id_a", "greatest(anchor, id) AS id_b")
     )

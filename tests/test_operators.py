@@ -98,7 +98,7 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize(("max_edits", "bucket_size"), [(2, 100), (2, 3), (1, 3), (3, 20), (0, 3)])
+@pytest.mark.parametrize(("max_edits", "bucket_size"), [(2, 100), (2, 3), (2, 1), (1, 1), (3, 5), (0, 1)])
 def test_similar_texts_finds_exactly_the_close_pairs(spark, max_edits, bucket_size):
     random = Random(max_edits)
     words = ["".join(random.choices("ab😀é", k=random.randrange(8))) for _ in range(160)]
