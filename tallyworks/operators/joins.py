@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.numbering import tag_copies
-from tallyworks.operators.sizes import fits_broadcast, input_bytes, shuffle_partitions
+from tallyworks.operators.sizes import UNKNOWN_BYTES, fits_broadcast, input_bytes, shuffle_partitions
 
 # Hot keys are estimated from a sample worth this much input per task: thousands of rows each.
 _SAMPLED_BYTES_PER_TASK = 64 << 10
@@ -69,8 +69,9 @@ def _hot_key_splits(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     At most two keys per shuffle partition can be that frequent, which bounds what is collected.
     """
-    tasks = shuffle_partitions(rows)
-    sampled_share = min(1.0, tasks * _SAMPLED_BYTES_PER_TASK / max(1, input_bytes(rows)))
+    tasks, size = shuffle_partitions(rows), input_bytes(rows)
+    wanted = tasks * _SAMPLED_BYTES_PER_TASK
+    sampled_share = wanted / size if wanted < size < UNKNOWN_BYTES else 1.0
     counts = dict(
         rows.sample(sampled_share, seed=0)
         .select(key_hash.alias("key_hash"))

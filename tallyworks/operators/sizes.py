@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+UNKNOWN_BYTES = 2**63 - 1
+
 # Spark never splits a file into pieces smaller than this, by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed input that takes about as long to parse as a task takes to start.
@@ -9,7 +11,7 @@ _WORTH_A_TASK_BYTES = 256 << 10
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of everything the DataFrame reads. A source of unknown size counts as huge."""
+    """The size of everything the DataFrame reads; `UNKNOWN_BYTES` or more if Spark can't tell."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 

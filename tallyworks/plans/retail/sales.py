@@ -21,7 +21,9 @@ def sales_lines(items: Cleaning, orders: DataFrame, products: Cleaning) -> DataF
     )
     listings = products.survivors("sku", "category", "cost").withColumn("category", reporting_category())
     balance = {"spread_by": "order_item_id", "keys_like": items.raw}
-    lines = skew_safe_join(items.cleaned.drop("sku"), headers, "order_id", **balance)
+    # Repeated lines share their order, so removing them after this join reuses its shuffle.
+    lines = skew_safe_join(items.repaired, headers, "order_id", **balance)
+    lines = items.rules.duplicates.apply(lines).drop("sku")
     return skew_safe_join(lines, listings, "product_id", "left", **balance).select(
         "order_item_id",
         "order_id",

@@ -1,5 +1,8 @@
 """The raw input tables. Each lies in `<data_dir>/<name>.parquet`, as one file or a folder of files."""
 
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _BUSINESS = "business string, year_founded int, category_code string, country_code string"
@@ -96,6 +99,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table's files as a stream, with its declared schema."""
+    # A missing column would read as nulls, so check the files that have landed, if there are any.
+    with suppress(AnalysisException):
+        read_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -8,7 +8,7 @@ previous version readable. Nothing is ever deleted here.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 
@@ -53,13 +53,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later changes don't affect the DataFrame."""
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        rows = self._scan(version, list(version.folders))
-        if version.merge_rule and len(version.folders) > 1:
-            return OnePerKey(**version.merge_rule).apply(rows)
-        return rows
+        return self._rows(self._existing_version())
 
     def create_if_absent(self, contents: StructType | DataFrame) -> None:
         """Create the table, empty with a schema or filled with rows, unless it exists."""
@@ -95,17 +89,19 @@ class Table:
         """Add the rows. With `after`, fail if the table has changed since that version."""
         return self._add(after or self.version(), rows, None, notes)
 
-    def upsert(self, rows: DataFrame, rule: OnePerKey, notes: dict | None = None) -> "Table":
+    def upsert(self, rows: DataFrame, rule: OnePerKey) -> "Table":
         """Insert new keys, and replace the row of a known key if `rule` prefers the new one.
 
         The cost follows the size of the change rather than that of the table: the rows are stored
         beside the older ones, and `read` applies the rule. Repeating an upsert changes nothing.
         """
-        return self._add(self.version(), rows, rule, notes)
+        return self._add(self.version(), rows, rule, None)
 
     def compact(self) -> "Table":
         """Rewrite the table as one plain Parquet folder, which reads without a shuffle."""
-        return self.replace(self.read(), self.notes())
+        version = self._existing_version()
+        rows = self._rows(version)
+        return self._commit(version, rows.schema, self._write(rows), notes=version.notes)
 
     def unused_folders(self) -> list[str]:
         """The data folders outside the current version: superseded, abandoned or being written."""
@@ -128,7 +124,19 @@ class Table:
         written = self._write(rule.apply(rows) if rule else rows)
         return self._commit(previous, rows.schema, kept | written, rule, notes)
 
-    def _paths(self, folders) -> list[str]:
+    def _existing_version(self) -> Version:
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return version
+
+    def _rows(self, version: Version) -> DataFrame:
+        rows = self._scan(version, list(version.folders))
+        if version.merge_rule and len(version.folders) > 1:
+            return OnePerKey(**version.merge_rule).apply(rows)
+        return rows
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/data/{name}" for name in folders]
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
@@ -162,8 +170,8 @@ class Table:
 def _folders_to_keep(folders: dict[str, int]) -> dict[str, int]:
     """The leading folders that are each larger than all later ones together.
 
-    The rest are rewritten with the next change. Sizes thus at least halve from folder to folder,
-    so a table has few folders and a row is rewritten only a logarithmic number of times.
+    The rest are rewritten with the next change. What remains thus at least halves with each
+    folder, so a table has few folders and a row is rewritten only a logarithmic number of times.
     """
     kept, later = {}, sum(folders.values())
     for name, size in folders.items():

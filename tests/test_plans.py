@@ -58,3 +58,9 @@ def test_the_oldest_businesses_are_found_without_shuffling_the_others(spark, odd
     plan = final_plan(businesses.oldest_business_per_continent(spark, odd_dir))
     assert shuffle_keys(plan) == ["continent", "country_code"]
     assert "partial_min(year_founded" in plan and "SortMergeJoin" not in plan
+
+
+def test_order_lines_are_deduplicated_within_the_shuffle_that_joins_them_to_orders(strict_spark, sample_dir):
+    plan = final_plan(retail.monthly_category_revenue(strict_spark, sample_dir))
+    assert re.search(r"WindowGroupLimit \[order_id#\w+, product_id", plan)
+    assert not re.search(r"Exchange hashpartitioning\(order_id#\w+, product_id", plan)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans.series import plain_sql as series_sql
+from tallyworks.sources.raw import SchemaError
 from tallyworks.sources.table import Table
 from tallyworks.streaming import jobs, plain_sql, runner
 from tests.odd_rows import odd_tables
@@ -81,3 +82,12 @@ def test_a_late_first_submission_takes_its_order_out_of_the_old_currency(spark,
     assert totals((5, 1, "2020-01-01", "paid", 123456.7, "eur "), other_day) == [("EUR", 1, 123456.7), ("USD", 1, 1)]
     assert totals((2, 1, "2020-01-01", "paid", 123457.2, "GBP")) == [("GBP", 1, 123457.2), ("USD", 1, 1)]
     assert totals() == [("GBP", 1, 123457.2), ("USD", 1, 1)]
+
+
+def test_a_stream_waits_for_its_first_file_and_refuses_one_without_its_columns(spark, tmp_path):
+    landing = tmp_path / "retail_customers.parquet"
+    landing.mkdir()
+    assert jobs.stream_clean_customers(spark, str(tmp_path), str(tmp_path)).count() == 0
+    pq.write_table(arrow_table("retail_customers", [(1, "Al")]).drop_columns("email"), landing / "0.parquet")
+    with pytest.raises(SchemaError, match="email is missing"):
+        jobs.stream_clean_customers(spark, str(tmp_path), str(tmp_path))
