@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_safe_join
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_safe_join
-from tallyworks.sources.workspace import materialize
+from tallyworks.operators.sizes import shuffle_partitions
+from tallyworks.workspace import materialize
 
 
 def correlated_pairs(
@@ -29,28 +30,38 @@ def correlated_pairs(
     profiles = materialize(profiles.select("id", "profile"), "profiles")
     planes, bands = _band_layout(profiles.count(), threshold, miss_rate)
     signed = profiles.select("id", _signature(length, planes, bands).alias("signature"))
-    signed = materialize(signed.select("id", "signature.*"), "signatures")
+    # Profiles that agree in every band, as copies do, form a family that enters the buckets only once.
+    signed = signed.select("id", "signature.*", F.xxhash64("signature.keys").alias("family"))
+    signed = materialize(signed, "signatures")
 
-    def buckets(id_column: str) -> DataFrame:
-        return signed.select(F.col("id").alias(id_column), F.explode("keys").alias("key"))
+    def members(side: str) -> DataFrame:
+        return signed.select(*(F.col(name).alias(f"{name}_{side}") for name in ("family", "id", "vector")))
 
-    candidates = (
-        skew_safe_join(buckets("id_a"), buckets("id_b"), "key", spread_by="id_a")
-        .where("id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    seekers = members("a").join(_meeting_families(signed), "family_a")
+    # The next join multiplies the rows of a large family, so they must be spread even if it broadcasts.
+    seekers = seekers.repartition(shuffle_partitions(seekers), "id_a")
+    candidates = skew_safe_join(seekers, members("b"), "family_b", spread_by="id_a", keys_like=members("b"))
     products = F.zip_with("vector_a", "vector_b", lambda a, b: a * b)
-    correlation = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    vectors = signed.select("id", "vector")
+    dot_product = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
     return (
-        candidates.join(vectors.toDF("id_a", "vector_a"), "id_a")
-        .join(vectors.toDF("id_b", "vector_b"), "id_b")
-        .where(F.nanvl(correlation, F.lit(0.0)) >= threshold)
-        .select("id_a", "id_b", F.least(correlation, F.lit(1.0)).alias("correlation"))
+        candidates.where("family_a != family_b OR id_a < id_b")
+        .select(
+            F.least("id_a", "id_b").alias("id_a"),
+            F.greatest("id_a", "id_b").alias("id_b"),
+            F.least(F.nanvl(dot_product, F.lit(0.0)), F.lit(1.0)).alias("correlation"),
+        )
+        .where(F.col("correlation") >= threshold)
     )
 
 
+def _meeting_families(signed: DataFrame) -> DataFrame:
+    """The pairs of families that share a bucket, each family with itself included."""
+    buckets = signed.select("family", "keys").distinct().select("family", F.explode("keys").alias("key"))
+    left, right = buckets.toDF("family_a", "key"), buckets.toDF("family_b", "key")
+    meetings = skew_safe_join(left, right, "key", spread_by="family_a")
+    return meetings.where("family_a <= family_b").drop("key").distinct()
+
+
 def _band_layout(profile_count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
     """Enough planes per band that unrelated profiles rarely meet, and enough bands for the recall."""
     planes = max(8, profile_count.bit_length())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_safe_join
 from tallyworks.operators.sizes import use_idle_cores
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 _BUCKET = ["bucket", "length"]
 # Cutting stops once all crowded buckets together are no more work than this many full ones.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 
 def tag_copies(rows: DataFrame, tag_column: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 # Only the most frequent levels get a weight of their own; rarer ones count as unseen.
 _MOST_LEVELS = 256

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.plans.businesses import coverage, intake, oldest
 from tallyworks.sources.raw import read_table, read_tables
 from tallyworks.sources.table import Table
-from tallyworks.sources.workspace import output_folder
+from tallyworks.workspace import output_folder
 
 
 def oldest_business_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:

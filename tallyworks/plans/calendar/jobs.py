@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.calendar import dimension
 from tallyworks.sources.raw import read_tables
 from tallyworks.sources.table import Table
-from tallyworks.sources.workspace import output_folder
+from tallyworks.workspace import output_folder
 
 
 def date_dimension(

@@ -25,6 +25,7 @@ def daily_trend(patients: DataFrame) -> DataFrame:
     """Events on each day from the first to the last, with a seven-day mean and deaths to date."""
     kinds = ("infections", "reinfections", "admissions", "deaths")
     events, counts = _events(patients, *kinds)
+    # These windows need no partitions: the calendar bounds their rows, whatever the number of reports.
     by_day = Window.orderBy("day")
     until_next = days_between("day", F.coalesce(F.lead("day").over(by_day) - 1, "day"))
     every_day = (

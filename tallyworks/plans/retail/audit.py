@@ -34,8 +34,9 @@ def text_changes(table: Cleaning) -> DataFrame:
         .otherwise("defaulted")
     )
     return (
-        rules.duplicates.apply(table.tracked.withColumn("changes", F.array_compact(F.array(*cells))))
+        rules.duplicates.apply(table.tracked.withColumn("changes", F.array(*cells)))
         .select(F.col(rules.id_column).alias("row_id"), F.inline("changes"))
+        .where(F.isnotnull("column_name"))
         .withColumn("cause", cause)
     )
 

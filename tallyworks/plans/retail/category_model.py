@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import skew_safe_join
 from tallyworks.plans.retail.rules import NO_CATEGORY, reporting_category
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 # Every fifth product is kept out of training, so that the proposals can be scored.
 _HOLD_OUT_EVERY = 5

@@ -8,7 +8,7 @@ from tallyworks.operators.components import connected_components
 from tallyworks.operators.edit_distance import similar_texts
 from tallyworks.operators.joins import skew_safe_join
 from tallyworks.plans.retail.rules import is_real_email
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 _FEWEST_PHONE_DIGITS = 7
 

@@ -26,7 +26,7 @@ from tallyworks.plans.retail.rules import (
 )
 from tallyworks.sources.raw import read_table
 from tallyworks.sources.table import Table
-from tallyworks.sources.workspace import output_folder
+from tallyworks.workspace import output_folder
 
 _log = logging.getLogger(__name__)
 

@@ -1,4 +1,8 @@
-"""How the series table came to hold what it holds: revisions, past states and withdrawn values."""
+"""How the series table came to hold what it holds: revisions, past states and withdrawn values.
+
+Versions are lined up per series and date, so a series that is fetched very often is still spread over
+as many tasks as it has dates.
+"""
 
 from dataclasses import replace
 from datetime import datetime
@@ -10,7 +14,7 @@ from tallyworks.functions.dates import wall_clock
 from tallyworks.functions.numbers import is_finite
 from tallyworks.operators.joins import skew_safe_join
 from tallyworks.plans.series.load import KEY, LATEST_VALUE, ORIGIN, VALUES, opening_values
-from tallyworks.sources.workspace import materialize
+from tallyworks.workspace import materialize
 
 
 def _in_fetch_order() -> WindowSpec:

@@ -22,7 +22,7 @@ from tallyworks.sources.database import Database, embedded_database
 from tallyworks.sources.raw import SCHEMAS, read_table, table_path
 from tallyworks.sources.service import OBSERVATIONS_URL, Service, http_service
 from tallyworks.sources.table import Table
-from tallyworks.sources.workspace import materialize, output_folder
+from tallyworks.workspace import materialize, output_folder
 
 # The moment that `series_as_of` looks back to unless the caller names one.
 DEFAULT_MOMENT = datetime(2024, 5, 28, 12)
@@ -97,7 +97,11 @@ def load_series(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def publish_series_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_in: str | None = None
 ) -> DataFrame:
-    """Publish each catalog series under its own table name, value column and type."""
+    """Publish each catalog series under its own table name, value column and type.
+
+    `show_series` reads one of them. An integer series with a value beyond 32 bits is left out whole
+    and listed in the table `unpublished_series`.
+    """
     published = PublishedSeries(spark, output_folder(spark, output_dir))
     return published.publish(_catalog(spark, data_dir), _current(spark, data_dir, loaded_in)).read_all()
 

@@ -13,7 +13,7 @@ FETCH = ["fetch_id", "series_id", "fetched_at"]
 ONE_DELIVERY = OnePerKey(key=["fetch_id", "series_id"], by=["fetched_at"])
 
 # Spark's JSON readers stop at the end of the first value and ignore the rest. So a body is parsed as
-# the first of two parts in a frame: it is one complete value exactly if the end marker comes second.
+# the first of two parts in a frame: if it is one complete value, the end marker comes second.
 _FRAME_START, _FRAME_END = '{"parts":[', ',{"end_of_body":true}]}'
 _PARTS = "array<struct<observations: array<struct<date: string, value: string>>, end_of_body: boolean>>"
 _READER_OPTIONS = {

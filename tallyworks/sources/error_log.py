@@ -1,4 +1,4 @@
-"""The append-only log of failed runs that all cleaners share."""
+"""The append-only log of failed runs that all cleaners share. Its times are UTC."""
 
 import traceback
 from collections.abc import Iterator

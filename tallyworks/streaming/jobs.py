@@ -17,9 +17,9 @@ from tallyworks.plans.retail.rules import CUSTOMERS, DEFAULT_RUN_TIME, ORDER_ITE
 from tallyworks.plans.series.load import SeriesTables
 from tallyworks.sources.raw import read_table, read_tables, stream_table
 from tallyworks.sources.table import Table
-from tallyworks.sources.workspace import output_folder
 from tallyworks.streaming import updates
 from tallyworks.streaming.runner import consume
+from tallyworks.workspace import output_folder
 
 
 def refresh_series_stream(

@@ -36,7 +36,7 @@ def _with_ids(random: Random, rows: list[tuple]) -> list[tuple]:
 def _retail(random: Random) -> dict[str, list[tuple]]:
     emails = _spellings("a@x.test") + ["noemail@example.com", "nobody", *(f"u{i}@x.test" for i in range(40))]
     phones = [None] * 9 + ["000-000-0000", "12345", "(555) 010-0001", *(f"555 0100{i:03d}" for i in range(90))]
-    names = _spellings("Ann") + ["Zoé", "ZOÉ", "Zoé", "O'Neil", "A😀n"]
+    names = _spellings("Ann") + ["Zoé", "ZOÉ", "Zoe\u0301", "O'Neil", "A😀n"]
     places = [_spellings(word) for word in ("1 Rd", "Rome", "RM", "00100")]
     order_times = _TIMES * 6 + ["2020-03-08 02:30:00.000999", "2020-03-08 02:30:00.001", *_MONTHS]
     totals = [0.0, -0.0, 5.0, -5.0, 123456.7, 123457.2, 100000.5, 100001.0, 1234.565, 1234.57]

@@ -1,3 +1,5 @@
+"""The column expressions. The malformed values are made up for the tests."""
+
 from datetime import date, datetime
 
 import pytest

@@ -11,7 +11,7 @@ from tallyworks.operators.cleaning import Cleaning
 from tallyworks.operators.constraints import ConstraintError
 from tallyworks.plans.retail import jobs, rules
 from tallyworks.plans.retail.publish import CleaningRun
-from tallyworks.plans.retail.repairs import backfill_items, clean_until_stable
+from tallyworks.plans.retail.repairs import backfill_items, clean_until_stable, recovered_contacts
 from tallyworks.plans.retail.rules import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyworks.sources.raw import SchemaError, read_table
 from tallyworks.sources.table import Table
@@ -45,6 +45,12 @@ def test_customers(spark):
     assert rows_of(customers.deleted) == [(2, 1, 2), (5, 6, 2), (7, 4, 2)]
 
 
+def test_names_match_across_unicode_case_but_not_across_accents(spark):
+    names = ["Zoé", "ZOÉ", "Zoe\u0301", "Zoe", "Οδυσσευς", "ΟΔΥΣΣΕΥΣ", "Straße", "STRASSE", "Zoé\xa0"]
+    customers = cleaning(spark, CUSTOMERS, list(enumerate(names)))
+    assert rows_of(customers.deleted, "deleted_id", "kept_id") == [(1, 0), (5, 4)]
+
+
 def test_orders(spark):
     raw = [
         (1, 10, "2024-01-01", "paid\r\n", 5.0, None, "a", "b", "c", "1"),
@@ -134,6 +140,17 @@ def test_the_phone_default_exposes_more_duplicates_in_a_second_pass(spark):
     assert rows_of(stable, "customer_id", "first_name", "last_changed_pass") == [(1, "Al", 2)]
 
 
+def test_a_kept_account_recovers_only_what_it_lacks_from_its_newest_duplicate(spark):
+    raw = [
+        (1, "Al", "B", "a@x.io", " ", "1 Rd", None, None, None, "2020-01-01"),
+        (2, "Al", "B", "a@x.io", "222", "2 Rd", None, None, None, "2022-01-01"),
+        (3, "Al", "B", "a@x.io", "333", "3 Rd", None, None, None, "2021-01-01"),
+        (4, "Cy", "D", None, None, None),
+        (5, "Cy", "D", None, "555", "5 Rd"),
+    ]
+    assert rows_of(recovered_contacts(cleaning(spark, CUSTOMERS, raw))) == [(1, "222", None, None, None, None)]
+
+
 def test_backfilling_twice_replaces_nothing_more(spark, odd_dir):
     products = Cleaning(read_table(spark, odd_dir, PRODUCTS.table), PRODUCTS, NOW)
     once = jobs.backfill_items_from_products(spark, odd_dir)

@@ -1,4 +1,7 @@
-"""Fetching, loading, publishing and analysing series, on hand-checked responses."""
+"""Fetching, loading, publishing and analysing series, on hand-checked responses.
+
+All responses, the corrupted ones included, are made up for the tests.
+"""
 
 import json
 import math

@@ -1,3 +1,5 @@
+"""Tables, logs, files, databases and HTTP. The broken files and the failures are made up for the tests."""
+
 import io
 import urllib.error
 from concurrent.futures import ThreadPoolExecutor
@@ -10,9 +12,10 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyworks import workspace
 from tallyworks.operators.constraints import ConstraintError
 from tallyworks.operators.dedup import OnePerKey
-from tallyworks.sources import service, workspace
+from tallyworks.sources import service
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.database import DatabaseTable, embedded_database
 from tallyworks.sources.error_log import logging_failures
@@ -133,8 +136,16 @@ def test_working_folders_lie_in_the_shared_folder():
         workspace.new_folder(session("yarn", {}), "edges")
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_and_keeps_it(tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace.tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert workspace.shared_folder(session) == workspace.shared_folder(session) == str(*tmp_path.iterdir())
+
+
 def test_csv_files_carry_every_value_unchanged(spark, tmp_path):
-    values = [None, "", " ", " a ", "NULL", "\\N", "a,b", 'a"b', '"', '""', "\\", '\\"', "#a", "﻿a", "é😀"]
+    values = [None, "", " ", " a ", "NULL", "\\N", "a,b", 'a"b', '"', '""', "\\", '\\"', "#a", "\ufeffa", "é😀"]
     values += ["a\nb", "a\r\nb", "\r", "\n", "\t", "a\0b", "x" * 100_000]
     rows = [(value, number, value) for number, value in enumerate(values)] + [(None, None, None)]
     schema = "a string, n int, b string"
