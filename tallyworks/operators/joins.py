@@ -1,18 +1,12 @@
 """An equi-join that stays balanced when one key holds much of the larger side."""
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.hot_keys import hot_key_splits
 from tallyworks.operators.numbering import tag_copies
-from tallyworks.operators.sizes import UNKNOWN_BYTES, fits_broadcast, input_bytes, shuffle_partitions
-
-# Hot keys are estimated from a sample worth this much input per task: thousands of rows each.
-_SAMPLED_BYTES_PER_TASK = 64 << 10
-# The pieces of a hot key land on tasks at random, so they must be small to even out.
-_PIECES_PER_TASK = 16
+from tallyworks.operators.sizes import fits_broadcast
 
 
 def skew_safe_join(
@@ -45,7 +39,7 @@ def skew_safe_join(
         return rows.join(F.broadcast(other), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    splits = _hot_key_splits(rows if keys_like is None else keys_like, key_hash)
+    splits = hot_key_splits(rows if keys_like is None else keys_like, key_hash)
     if not splits:
         return rows.join(other, keys, how)
 
@@ -62,27 +56,3 @@ def skew_safe_join(
     left = salted(rows, F.pmod(F.xxhash64(spread_by), split_count))
     right = salted(other, F.explode(F.sequence(F.lit(0), split_count - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_key_splits(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """For each key hash above half a task's fair share of the rows, how many ways to split it.
-
-    At most two keys per shuffle partition can be that frequent, which bounds what is collected.
-    """
-    tasks, size = shuffle_partitions(rows), input_bytes(rows)
-    wanted = tasks * _SAMPLED_BYTES_PER_TASK
-    sampled_share = wanted / size if wanted < size < UNKNOWN_BYTES else 1.0
-    counts = dict(
-        rows.sample(sampled_share, seed=0)
-        .select(key_hash.alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .head(2 * tasks + 1)
-    )
-    fair_share = counts.pop(None, 0) / tasks
-    return {
-        key: math.ceil(_PIECES_PER_TASK * count / fair_share)
-        for key, count in counts.items()
-        if count > fair_share / 2
-    }

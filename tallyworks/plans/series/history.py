@@ -1,8 +1,4 @@
-"""How the series table came to hold what it holds: revisions, past states and withdrawn values.
-
-Versions are lined up per series and date, so a series that is fetched very often is still spread over
-as many tasks as it has dates.
-"""
+"""How the series table came to hold what it holds: revisions, past states and withdrawn values."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -12,19 +8,20 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import wall_clock
 from tallyworks.functions.numbers import is_finite
+from tallyworks.operators.hot_keys import hot_key_splits
 from tallyworks.operators.joins import skew_safe_join
-from tallyworks.plans.series.load import KEY, LATEST_VALUE, ORIGIN, VALUES, opening_values
+from tallyworks.operators.sizes import fits_broadcast
+from tallyworks.plans.series import responses
+from tallyworks.plans.series.load import KEY, LATEST_VALUE, ORIGIN, VALUES, all_values, opening_values
 from tallyworks.workspace import materialize
 
 
-def _in_fetch_order() -> WindowSpec:
+def _in_fetch_order(*group: str) -> WindowSpec:
     """The values of one series and date: the stored one, then each fetch with its last element first."""
-    return Window.partitionBy(*KEY).orderBy("fetched_at", "fetch_id", F.desc("pos"))
+    return Window.partitionBy(*group).orderBy("fetched_at", "fetch_id", F.desc("pos"))
 
 
-def _steps(values: DataFrame) -> DataFrame:
-    """One row per date and source of `all_values`, with its `effect`: inserted, updated or unchanged."""
-    order = _in_fetch_order()
+def _with_effect(values: DataFrame, order: WindowSpec) -> DataFrame:
     repeats_fetch = F.coalesce(F.lag("fetch_id").over(order) == F.col("fetch_id"), F.lit(False))
     effect = (
         F.when(F.row_number().over(order) == 1, "inserted")
@@ -34,25 +31,42 @@ def _steps(values: DataFrame) -> DataFrame:
     return values.withColumn("repeated", repeats_fetch).where("NOT repeated").withColumn("effect", effect)
 
 
-def merge_counts(values: DataFrame) -> DataFrame:
-    """For each fetch in `all_values`, how many dates it inserts, updates and leaves as they were."""
-    counts = [F.count_if(F.col("effect") == e).alias(e) for e in ("inserted", "updated", "unchanged")]
-    return _steps(values).where(F.isnotnull("fetch_id")).groupBy("fetch_id", "series_id").agg(*counts)
-
+def upsert_steps(stored: DataFrame, payloads: DataFrame) -> DataFrame:
+    """One row per stored value and per date of each fetch, with its `effect`: inserted, updated or unchanged.
 
-def revisions(values: DataFrame) -> DataFrame:
-    """Each `version` of each date in `all_values`, with the period in which it was current."""
-    order = _in_fetch_order()
-    return (
-        _steps(values)
-        .where("effect != 'unchanged'")
-        .select(
-            *KEY,
-            F.row_number().over(order).alias("version"),
-            "obs_value",
-            F.col("fetched_at").alias("valid_from"),
-            F.lead("fetched_at").over(order).alias("valid_to"),
-        )
+    The values of a series and date are compared in one window. A series with too many fetches for that
+    gets a window per hour, which opens with the value that the hour before it closed on.
+    """
+    values = all_values(stored, responses.decode_once_each(payloads))
+    series_hash = F.xxhash64("series_id")
+    hot_series = [] if fits_broadcast(payloads) else list(hot_key_splits(payloads, series_hash))
+    if not hot_series:
+        return _with_effect(values, _in_fetch_order(*KEY))
+
+    is_hot = series_hash.isin(hot_series)
+    values = values.withColumn("hour", F.when(is_hot, F.expr("unix_date(date(fetched_at)) * 24 + hour(fetched_at)")))
+    next_hour = F.lead("hour").over(Window.partitionBy(*KEY).orderBy("hour"))
+    closing = replace(LATEST_VALUE, key=[*KEY, "hour"]).apply(values.where(is_hot))
+    opening = closing.select(*VALUES, next_hour.alias("hour")).where(F.isnotnull("hour"))
+    steps = _with_effect(values.unionByName(opening, allowMissingColumns=True), _in_fetch_order(*KEY, "hour"))
+    return steps.where("fetch_id IS NOT NULL OR hour IS NULL").drop("hour")
+
+
+def merge_counts(steps: DataFrame) -> DataFrame:
+    """For each fetch in `upsert_steps`, how many dates it inserts, updates and leaves as they were."""
+    counts = [F.count_if(F.col("effect") == e).alias(e) for e in ("inserted", "updated", "unchanged")]
+    return steps.where(F.isnotnull("fetch_id")).groupBy("fetch_id", "series_id").agg(*counts)
+
+
+def revisions(steps: DataFrame) -> DataFrame:
+    """Each `version` of each date in `upsert_steps`, with the period in which it was current."""
+    order = _in_fetch_order(*KEY)
+    return steps.where("effect != 'unchanged'").select(
+        *KEY,
+        F.row_number().over(order).alias("version"),
+        "obs_value",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(order).alias("valid_to"),
     )
 
 

@@ -44,11 +44,6 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.decode(_payloads(spark, data_dir))
 
 
-def _decoded_once_each(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For results that would show a response twice if it landed twice."""
-    return responses.decode(responses.ONE_DELIVERY.apply(_payloads(spark, data_dir)))
-
-
 def _current(spark: SparkSession, data_dir: str, loaded_in: str | None) -> DataFrame:
     if loaded_in:
         return load.SeriesTables(spark, loaded_in).values()
@@ -138,7 +133,7 @@ def series_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the responses into typed observations, with every fetch's version of every date."""
-    return responses.observations(_decoded_once_each(spark, data_dir))
+    return responses.observations(responses.decode_once_each(_payloads(spark, data_dir)))
 
 
 def rejected_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,14 +152,12 @@ def series_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each fetch the dates that it inserts, changes and leaves as they were."""
-    values = load.all_values(_stored(spark, data_dir), _decoded_once_each(spark, data_dir))
-    return history.merge_counts(values)
+    return history.merge_counts(history.upsert_steps(_stored(spark, data_dir), _payloads(spark, data_dir)))
 
 
 def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every value that a series date has had, with the period in which it was current."""
-    values = load.all_values(_stored(spark, data_dir), _decoded_once_each(spark, data_dir))
-    return history.revisions(values)
+    return history.revisions(history.upsert_steps(_stored(spark, data_dir), _payloads(spark, data_dir)))
 
 
 def series_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:

@@ -47,6 +47,11 @@ def decode(payloads: DataFrame) -> DataFrame:
     )
 
 
+def decode_once_each(payloads: DataFrame) -> DataFrame:
+    """`decode`, for results that would show a response twice if it landed twice."""
+    return decode(ONE_DELIVERY.apply(payloads))
+
+
 def _parse_bodies(payloads: DataFrame) -> DataFrame:
     """`FETCH` with either the `observations` array or the `failure` that explains its absence."""
     answered = F.col("http_status") < 400

@@ -64,3 +64,9 @@ def test_order_lines_are_deduplicated_within_the_shuffle_that_joins_them_to_orde
     plan = final_plan(retail.monthly_category_revenue(strict_spark, sample_dir))
     assert re.search(r"WindowGroupLimit \[order_id#\w+, product_id", plan)
     assert not re.search(r"Exchange hashpartitioning\(order_id#\w+, product_id", plan)
+
+
+def test_only_a_series_with_many_of_the_fetches_is_compared_hour_by_hour(strict_spark, odd_dir, sample_dir):
+    hourly = r"Exchange hashpartitioning\(series_id#\w+, obs_date#\w+, hour"
+    assert re.search(hourly, final_plan(series.series_merge_counts(strict_spark, odd_dir)))
+    assert not re.search(hourly, final_plan(series.series_merge_counts(strict_spark, sample_dir)))
