@@ -17,6 +17,8 @@ from tallyworks.functions.dates import wall_clock
 from tallyworks.functions.numbers import finite_or_null, parse_amount, parse_quantity
 from tallyworks.functions.text import is_dirty, scrub
 from tallyworks.operators.dedup import OnePerKey
+from tallyworks.operators.joins import skew_safe_join
+from tallyworks.operators.sizes import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -159,6 +161,17 @@ class Cleaning:
         """`deleted_id`, `kept_id` and `group_size` for each row that is removed as a duplicate."""
         return self.rules.duplicates.displaced(self.repaired, self.rules.id_column)
 
+    def cleaned_join(self, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """`cleaned` joined with `other`, which has one row per value of `on`, a part of the duplicate key.
+
+        Duplicates agree on that column. So if the join needs a shuffle, they are removed after it,
+        where they already lie together, instead of in a shuffle of their own.
+        """
+        if fits_broadcast(other):
+            return self.cleaned.join(F.broadcast(other), on, how)
+        joined = skew_safe_join(self.repaired, other, on, how, spread_by=self.rules.id_column)
+        return self.rules.duplicates.apply(joined)
+
     def survivors(self, *columns: str) -> DataFrame:
         """Every raw id with the `kept_id` and the given columns of the row that stands for it."""
         return self.rules.duplicates.keepers(self.repaired, self.rules.id_column, *columns)

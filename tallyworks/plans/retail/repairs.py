@@ -82,11 +82,8 @@ def mark_items_of_deleted_orders(items: Cleaning, orders: Cleaning) -> DataFrame
     """The cleaned order lines, plus `order_deleted` for those whose order was removed as a duplicate."""
     deleted = orders.raw.join(orders.cleaned, "order_id", "left_anti")
     deleted = deleted.select("order_id", F.lit(True).alias("order_deleted"))
-    # Repeated lines share their order, so removing them after this join reuses its shuffle.
-    marked = skew_safe_join(items.repaired, deleted, "order_id", "left", spread_by="order_item_id")
-    return items.rules.duplicates.apply(marked).select(
-        *items.repaired.columns, F.isnotnull("order_deleted").alias("order_deleted")
-    )
+    marked = items.cleaned_join(deleted, "order_id", "left")
+    return marked.select(*items.raw.columns, F.isnotnull("order_deleted").alias("order_deleted"))
 
 
 def relink_orders(orders: Cleaning, customers: Cleaning) -> DataFrame:

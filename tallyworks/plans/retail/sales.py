@@ -20,11 +20,9 @@ def sales_lines(items: Cleaning, orders: DataFrame, products: Cleaning) -> DataF
         "order_id", "customer_id", F.col("order_date").cast("date").alias("order_day"), reporting_currency()
     )
     listings = products.survivors("sku", "category", "cost").withColumn("category", reporting_category())
-    balance = {"spread_by": "order_item_id", "keys_like": items.raw}
-    # Repeated lines share their order, so removing them after this join reuses its shuffle.
-    lines = skew_safe_join(items.repaired, headers, "order_id", **balance)
-    lines = items.rules.duplicates.apply(lines).drop("sku")
-    return skew_safe_join(lines, listings, "product_id", "left", **balance).select(
+    lines = items.cleaned_join(headers, "order_id").drop("sku")
+    lines = skew_safe_join(lines, listings, "product_id", "left", spread_by="order_item_id", keys_like=items.raw)
+    return lines.select(
         "order_item_id",
         "order_id",
         "order_day",
