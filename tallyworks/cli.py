@@ -67,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--output-dir", help="the folder to publish in; without it, a trial run")
+        command.add_argument("--output-dir", help="the folder in which to publish the result")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in _NOT_OPTIONS | {"output_dir"}:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
