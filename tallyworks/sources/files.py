@@ -14,6 +14,12 @@ def _open_path(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, hadoop_path = _open_path(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, glob = _open_path(spark, pattern)

@@ -35,13 +35,13 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write the rows to the shared folder and read them back.
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write the rows to the shared folder, with any Parquet `options`, and read them back.
 
     This cuts the lineage, survives the loss of executors and, unlike `checkpoint()`, tells the
     optimizer the real size of the rows and lets later readers skip columns.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
