@@ -1,4 +1,4 @@
-"""Date and time expressions that depend on neither the session's time zone nor its locale."""
+"""Date and time expressions that depend on neither the machine's time zone nor its locale."""
 
 from datetime import datetime
 
@@ -18,6 +18,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def instant(moment: datetime) -> Column:
+    """A `timestamp` literal. A moment without a zone is taken in the session's."""
+    return F.lit(moment.isoformat()).cast("timestamp_ltz")
+
+
 def date_key(day: Column | str) -> Column:
     """The day as the integer `yyyyMMdd`, the key of the date dimension."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)

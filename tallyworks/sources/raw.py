@@ -49,6 +49,8 @@ SCHEMAS = {
 
 # Retail numbers are delivered as text by some systems and already typed by others.
 _NUMBER_COLUMNS = {"order_total", "quantity", "unit_price", "line_total", "price", "cost"}
+# Retail times come with or without a zone.
+_TIME_COLUMNS = {"created_at", "order_date"}
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _NUMBER_TYPES = _INTEGER_TYPES | {"float", "double", "decimal", "string"}
 
@@ -79,6 +81,8 @@ def check_columns(rows: DataFrame, name: str) -> DataFrame:
 def _accepted_types(column: str, declared: str) -> set[str]:
     if column in _NUMBER_COLUMNS:
         return _NUMBER_TYPES
+    if column in _TIME_COLUMNS:
+        return {"timestamp", "timestamp_ntz"}
     return _INTEGER_TYPES if declared in _INTEGER_TYPES else {declared}
 
 
@@ -98,11 +102,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, with its declared schema."""
+    """Read a table's files as a stream, however old they are, with its declared schema. Zoned times stay zoned."""
+    types = declared_types(name)
     # A missing column would read as nulls, so check the files that have landed, if there are any.
     with suppress(AnalysisException):
-        read_table(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+        landed = read_table(spark, data_dir, name).select(*types).dtypes
+        types |= {column: data_type for column, data_type in landed if column in _TIME_COLUMNS}
+    schema = ", ".join(f"{column} {data_type}" for column, data_type in types.items())
+    # By default Spark silently skips a file dated over a week before the newest, as backfills and copies are.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.
