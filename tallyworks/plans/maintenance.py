@@ -17,7 +17,7 @@ def show_series(spark: SparkSession, published_in: str, table_name: str) -> Data
 
 
 def compact_table(spark: SparkSession, path: str) -> DataFrame:
-    """Rewrite a table that has had upserts or appends as one plain Parquet folder."""
+    """Rewrite a table of many appends or partitions as one plain Parquet folder."""
     return Table(spark, path).compact().read()
 
 

@@ -33,24 +33,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return statuses[-1].getPath().toString() if statuses else None
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    file_system, hadoop_path = _open_path(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when the file or folder is rewritten or added to."""
     file_system, hadoop_path = _open_path(spark, path)
     modified = file_system.getFileStatus(hadoop_path).getModificationTime()
-    return f"{path}:{size_in_bytes(spark, path)}:{modified}"
+    return f"{path}:{file_system.getContentSummary(hadoop_path).getLength()}:{modified}"
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str, at_most: int = 2**31 - 1) -> bytes:
     file_system, hadoop_path = _open_path(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(at_most))
     finally:
         stream.close()
 

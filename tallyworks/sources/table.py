@@ -3,36 +3,40 @@
 Parquet can't be updated in place, and overwriting a folder destroys the old rows before the new ones
 exist. So every change writes a new folder under `data/`, and only then a small file under
 `versions/` that lists the folders which now make up the table. A run that stops halfway leaves the
-previous version readable. Nothing is ever deleted here.
+previous version readable. Reading is a plain scan of those folders, and nothing is ever deleted here.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.dedup import OnePerKey
 from tallyworks.sources import files
 
+_PARTITION = "table_partition"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders, oldest first, with their sizes in bytes."""
+    """One state of a table: its folders under `data/`."""
 
     number: int
     schema: dict
-    folders: dict[str, int]
-    merge_rule: dict | None
+    folders: list[str]
     notes: dict
 
 
 class Table:
-    """A versioned table at a path. Of two writers that race, the later fails with `FileExistsError`.
+    """A versioned table at a path.
+
+    On HDFS, and among the threads of one process, the later of two writers that race fails with
+    `FileExistsError`. Other stores let a rename overwrite, so there a table must have one writer at a time.
 
     `notes` are stored with a version, so that a job can record what it has applied in the same
     step that applies it.
@@ -45,15 +49,18 @@ class Table:
     def version(self) -> Version | None:
         """The current version, or None if the table doesn't exist."""
         latest = files.last_match(self.spark, f"{self.path}/versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, latest))) if latest else None
+        return Version(**json.loads(files.read_bytes(self.spark, latest))) if latest else None
 
     def notes(self) -> dict:
         version = self.version()
         return version.notes if version else {}
 
-    def read(self) -> DataFrame:
-        """The rows of the current version. Later changes don't affect the DataFrame."""
-        return self._rows(self._existing_version())
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the current version, or of some `partitions`. Later changes don't affect the DataFrame."""
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self._scan(version, version.folders if partitions is None else _folders_of(version, partitions))
 
     def create_if_absent(self, contents: StructType | DataFrame) -> None:
         """Create the table, empty with a schema or filled with rows, unless it exists."""
@@ -61,7 +68,7 @@ class Table:
             return
         with suppress(FileExistsError):
             if isinstance(contents, StructType):
-                self._commit(None, contents, {})
+                self._commit(None, contents, [])
             else:
                 self._commit(None, contents.schema, self._write(contents))
 
@@ -81,60 +88,65 @@ class Table:
         if audit:
             staged = self.spark.read.schema(rows.schema).parquet(*self._paths(written))
             notes = {**(notes or {}), **audit(staged)}
-        return self._commit(previous, rows.schema, written, notes=notes)
+        return self._commit(previous, rows.schema, written, notes)
 
-    def append(
-        self, rows: DataFrame, notes: dict | None = None, after: Version | None = None
-    ) -> "Table":
+    def append(self, rows: DataFrame, notes: dict | None = None, after: Version | None = None) -> "Table":
         """Add the rows. With `after`, fail if the table has changed since that version."""
-        return self._add(after or self.version(), rows, None, notes)
+        previous = after or self.version()
+        rows = self._with_stored(rows, previous, [])
+        return self._commit(previous, rows.schema, (previous.folders if previous else []) + self._write(rows), notes)
 
     def upsert(self, rows: DataFrame, rule: OnePerKey) -> "Table":
         """Insert new keys, and replace the row of a known key if `rule` prefers the new one.
 
-        The cost follows the size of the change rather than that of the table: the rows are stored
-        beside the older ones, and `read` applies the rule. Repeating an upsert changes nothing.
+        This rewrites the table, which suits changes that touch most of it. Repeating it changes nothing.
         """
-        return self._add(self.version(), rows, rule, None)
+        previous = self.version()
+        rows = self._with_stored(rows, previous, previous.folders if previous else [])
+        return self._commit(previous, rows.schema, self._write(rule.apply(rows)))
+
+    def upsert_partitions(self, rows: DataFrame, rule: OnePerKey, partition: Column) -> list[int]:
+        """An `upsert` that reads and rewrites only the partitions that the rows fall in, and returns those.
+
+        `partition` is an integer that follows from the rule's key, is never null and has a bounded number
+        of values. All changes of a table must use the same.
+        """
+        touched = [number for (number,) in rows.select(partition).distinct().collect()]
+        previous = self.version()
+        replaced = _folders_of(previous, touched) if previous else []
+        rows = self._with_stored(rows, previous, replaced)
+        name = uuid.uuid4().hex
+        merged = rule.apply(rows).withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        merged.write.partitionBy(_PARTITION).parquet(*self._paths([name]))
+        found = files.matches(self.spark, *self._paths([f"{name}/{_PARTITION}=*"]))
+        written = [f"{name}/{path.rpartition('/')[2]}" for path in found]
+        kept = sorted(set(previous.folders) - set(replaced)) if previous else []
+        self._commit(previous, rows.schema, kept + written)
+        return touched
 
     def compact(self) -> "Table":
-        """Rewrite the table as one plain Parquet folder, which reads without a shuffle."""
-        version = self._existing_version()
-        rows = self._rows(version)
-        return self._commit(version, rows.schema, self._write(rows), notes=version.notes)
+        """Rewrite the table as one plain Parquet folder."""
+        return self.replace(self.read().hint("rebalance"), self.notes())
 
     def unused_folders(self) -> list[str]:
         """The data folders outside the current version: superseded, abandoned or being written."""
         version = self.version()
-        used = version.folders if version else {}
-        found = files.matches(self.spark, f"{self.path}/data/*")
-        return [path for path in found if path.rpartition("/")[2] not in used]
+        used = set(version.folders if version else [])
+        writes = {folder.partition("/")[0] for folder in used}
+        found = [path for pattern in self._paths(["*", f"*/{_PARTITION}=*"]) for path in files.matches(self.spark, pattern)]
 
-    def _add(
-        self, previous: Version | None, rows: DataFrame, rule: OnePerKey | None, notes: dict | None
-    ) -> "Table":
-        kept = {}
-        if previous:
-            if previous.merge_rule and OnePerKey(**previous.merge_rule) != rule:
-                raise ValueError(f"{self.path} has had upserts by another rule; compact it first")
-            kept = _folders_to_keep(previous.folders)
-            folded_in = [name for name in previous.folders if name not in kept]
-            stored = self._scan(previous, folded_in)
-            rows = rows.unionByName(stored).to(stored.schema)
-        written = self._write(rule.apply(rows) if rule else rows)
-        return self._commit(previous, rows.schema, kept | written, rule, notes)
-
-    def _existing_version(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return version
+        def is_unused(folder: str) -> bool:
+            write, _, partition = folder.partition("/")
+            return write in writes and folder not in used if partition else write not in writes
+
+        return [path for path in found if is_unused(path.rpartition("/data/")[2])]
 
-    def _rows(self, version: Version) -> DataFrame:
-        rows = self._scan(version, list(version.folders))
-        if version.merge_rule and len(version.folders) > 1:
-            return OnePerKey(**version.merge_rule).apply(rows)
-        return rows
+    def _with_stored(self, rows: DataFrame, version: Version | None, folders: list[str]) -> DataFrame:
+        """The rows in the table's schema, and with them those of some of its folders."""
+        if version is None:
+            return rows
+        stored = self._scan(version, folders)
+        return rows.unionByName(stored).to(stored.schema)
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.path}/data/{name}" for name in folders]
@@ -146,37 +158,21 @@ class Table:
             return self.spark.range(0).select(*nulls)
         return self.spark.read.schema(schema).parquet(*self._paths(folders))
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        name = uuid.uuid4().hex
-        (path,) = self._paths([name])
-        rows.write.parquet(path)
-        return {name: files.size_in_bytes(self.spark, path)}
+    def _write(self, rows: DataFrame) -> list[str]:
+        written = [uuid.uuid4().hex]
+        rows.write.parquet(*self._paths(written))
+        return written
 
     def _commit(
-        self,
-        previous: Version | None,
-        schema: StructType,
-        folders: dict[str, int],
-        rule: OnePerKey | None = None,
-        notes: dict | None = None,
+        self, previous: Version | None, schema: StructType, folders: list[str], notes: dict | None = None
     ) -> "Table":
         number = previous.number + 1 if previous else 1
-        version = Version(number, schema.jsonValue(), folders, rule and asdict(rule), notes or {})
-        text = json.dumps(asdict(version), indent=1)
+        text = json.dumps(asdict(Version(number, schema.jsonValue(), folders, notes or {})), indent=1)
         files.create_text(self.spark, f"{self.path}/versions/{number:010d}.json", text)
         return self
 
 
-def _folders_to_keep(folders: dict[str, int]) -> dict[str, int]:
-    """The leading folders that are each larger than all later ones together.
-
-    The rest are rewritten with the next change. What remains thus at least halves with each
-    folder, so a table has few folders and a row is rewritten only a logarithmic number of times.
-    """
-    kept, later = {}, sum(folders.values())
-    for name, size in folders.items():
-        later -= size
-        if size <= later:
-            break
-        kept[name] = size
-    return kept
+def _folders_of(version: Version, partitions: Collection[int]) -> list[str]:
+    """The folders that can hold rows of the partitions: their own, and any that was written whole."""
+    wanted = {"", *(f"{_PARTITION}={number}" for number in partitions)}
+    return [folder for folder in version.folders if folder.partition("/")[2] in wanted]
