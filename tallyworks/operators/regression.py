@@ -1,62 +1,68 @@
-"""Generalized linear models over categorical inputs, fitted with MLlib and scored as a column expression."""
+"""Linear models over categorical inputs with any number of levels, fitted with MLlib and scored by joins.
 
-from collections.abc import Mapping
+Levels are hashed into a fixed number of slots. So none is left out, and a model's size is still bounded.
+"""
+
+import math
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.workspace import materialize
 
-# Only the most frequent levels get a weight of their own; rarer ones count as unseen.
-_MOST_LEVELS = 256
+_SLOTS = 1 << 16
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept plus, for each input column, a weight per level. Unseen levels weigh nothing."""
+    """An intercept plus, for each input column, the weight in the slot of its level."""
 
+    inputs: list[str]
     intercept: float
-    weights: Mapping[str, Mapping[str, float]]
+    weights: np.ndarray
 
-    def score(self) -> Column:
-        """The linear predictor; for a binomial model, the log of the odds. Never null."""
-        total = F.lit(self.intercept)
-        for name, weights in self.weights.items():
-            by_level = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-            total += F.coalesce(F.try_element_at(by_level, F.col(name)), F.lit(0.0))
-        return total
+    def scored(self, rows: DataFrame) -> DataFrame:
+        """The rows with the linear predictor as `score`; for a binomial model, the log of the odds. Never null."""
+        slots = np.flatnonzero(self.weights)
+        weights = rows.sparkSession.createDataFrame(pa.table({"_slot": slots, "_weight": self.weights[slots]}))
+        rows = rows.withColumn("score", F.lit(self.intercept))
+        for name in self.inputs:
+            # `HashingTF` and `hash` are the same function of a bigint.
+            rows = rows.join(F.broadcast(weights), F.col("_slot") == F.pmod(F.hash(_term(name)), _SLOTS), "left")
+            rows = rows.withColumn("score", F.col("score") + F.zeroifnull("_weight")).drop("_slot", "_weight")
+        return rows
 
 
 def fit_additive_model(
     rows: DataFrame, inputs: list[str], label: Column, family: Literal["binomial", "gaussian"], penalty: float
 ) -> AdditiveModel:
-    """Fit `label` on the text columns `inputs`, which must not be null, with a ridge `penalty`.
+    """Fit `label` on the text columns `inputs`, which must not be null.
 
-    Rows with the same levels are first merged into one weighted example. That gives the same fit,
-    and its iterations then read a table that is far smaller than the rows.
+    The ridge `penalty` counts against the sum of the rows' losses, so a level needs as many rows to earn
+    its weight in a large table as in a small one. Rows with the same levels are first merged into weighted
+    examples. That gives the same fit, and its iterations then read a table that is far smaller than the rows.
     """
-    examples = rows.groupBy(*inputs).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    examples = materialize(examples, "examples")
-    levels = (
-        examples.unpivot("weight", inputs, "input", "level")
-        .groupBy("input", "level")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "input", "level")
-        .select("input", "level")
-        .head(_MOST_LEVELS)
-    )
-    if not levels:
-        return AdditiveModel(0.0, {})
-
-    one_hot = F.array(*(F.col(name) == level for name, level in levels)).cast("array<double>")
-    regression = GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="weight", tol=1e-3)
-    encoded = examples.select("label", "weight", array_to_vector(one_hot).alias("features"))
-    fitted = regression.fit(materialize(encoded, "features"))
-    weights = {name: {} for name, _ in levels}
-    for (name, level), weight in zip(levels, fitted.coefficients):
-        weights[name][level] = float(weight)
-    return AdditiveModel(fitted.intercept, weights)
+    alike = [*inputs, label.alias("outcome")] if family == "binomial" else inputs
+    examples = rows.groupBy(*alike).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+    examples = materialize(examples.select("label", "weight", F.array(*map(_term, inputs)).alias("terms")), "examples")
+    row_count, total, squares = examples.selectExpr(*(f"sum(weight * pow(label, {n}))" for n in range(3))).first()
+    if not row_count:
+        return AdditiveModel(inputs, 0.0, np.zeros(_SLOTS))
+
+    # `LinearRegression` divides its penalty by the spread of the labels.
+    spread = math.sqrt(max(squares / row_count - (total / row_count) ** 2, 0))
+    kind, scale = (LogisticRegression, 1) if family == "binomial" else (LinearRegression, spread)
+    regression = kind(regParam=scale * penalty / row_count, standardization=False, weightCol="weight", tol=1e-4)
+    fitted = regression.fit(HashingTF(numFeatures=_SLOTS, inputCol="terms", outputCol="features").transform(examples))
+    return AdditiveModel(inputs, fitted.intercept, fitted.coefficients.toArray())
+
+
+def _term(name: str) -> Column:
+    return F.xxhash64(F.lit(name), name)

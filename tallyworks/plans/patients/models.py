@@ -17,6 +17,7 @@ STAY_INPUTS = [*_PROFILE, "icu_admission"]
 
 # Every fifth patient is kept out of training, with all their reports, so that a model can be scored.
 _HOLD_OUT_EVERY = 5
+_PENALTY = 5.0
 
 
 def death_risks(patients: DataFrame) -> DataFrame:
@@ -24,9 +25,9 @@ def death_risks(patients: DataFrame) -> DataFrame:
     outcome = F.when(died(), True).when(says_yes("recovered"), False)
     reports = _categorized(patients, DEATH_INPUTS, outcome.alias("died"))
     training = reports.where("NOT held_out AND died IS NOT NULL")
-    model = fit_additive_model(training, DEATH_INPUTS, F.col("died").cast("double"), "binomial", 0.01)
-    risk = 1 / (1 + F.exp(-model.score()))
-    return reports.select("patient_id", "held_out", "died", risk.alias("risk"))
+    model = fit_additive_model(training, DEATH_INPUTS, F.col("died").cast("double"), "binomial", _PENALTY)
+    risk = 1 / (1 + F.exp(-F.col("score")))
+    return model.scored(reports).select("patient_id", "held_out", "died", risk.alias("risk"))
 
 
 def stay_lengths(patients: DataFrame) -> DataFrame:
@@ -38,9 +39,9 @@ def stay_lengths(patients: DataFrame) -> DataFrame:
     columns = ["hospital_admission_date", stay_days().alias("stay_days")]
     admissions = _categorized(patients.where(admitted()), STAY_INPUTS, *columns)
     training = admissions.where("NOT held_out AND stay_days IS NOT NULL")
-    model = fit_additive_model(training, STAY_INPUTS, F.log1p("stay_days"), "gaussian", 0.01)
-    days = F.greatest(F.expm1(model.score()), F.lit(0.0))
-    return admissions.select(
+    model = fit_additive_model(training, STAY_INPUTS, F.log1p("stay_days"), "gaussian", _PENALTY)
+    days = F.greatest(F.expm1("score"), F.lit(0.0))
+    return model.scored(admissions).select(
         "patient_id", "hospital_admission_date", "held_out", "stay_days", days.alias("predicted_days")
     )
 

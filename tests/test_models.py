@@ -59,6 +59,26 @@ def test_patient_models_bear_having_little_or_nothing_to_learn_from(spark, ids):
     assert models.stay_lengths(reports).where("predicted_days BETWEEN 0 AND 1").count() == len(ids)
 
 
+def test_rare_severities_are_told_apart_beside_thousands_of_conditions(spark):
+    template = frame(spark, "covid_patients", []).schema
+    reports = spark.range(1, 300_181).selectExpr(
+        "id AS patient_id",
+        "string(id % 2003) AS preexisting_condition",
+        "CASE WHEN id <= 90 THEN 'grave' WHEN id <= 180 THEN 'slight' ELSE 'usual' END AS severity",
+        "if(id <= 90 OR id > 180 AND pmod(hash(id), 4) = 0, 'No', 'Yes') AS recovered",
+        "DATE '2022-01-01' AS hospital_admission_date",
+        "DATE '2022-01-01' + CASE WHEN id <= 90 THEN 30 WHEN id <= 180 THEN 1 ELSE 6 END AS hospital_discharge_date",
+    ).to(template)
+
+    def grave_and_slight(scored, column):
+        return scored.selectExpr(*(f"avg({column}) FILTER (WHERE (patient_id - 1) DIV 90 = {n})" for n in (0, 1))).first()
+
+    grave, slight = grave_and_slight(models.death_risks(reports), "risk")
+    assert grave > 0.7 and slight < 0.12
+    grave, slight = grave_and_slight(models.stay_lengths(reports), "predicted_days")
+    assert grave > 20 and slight < 2
+
+
 def test_most_held_out_products_get_their_category(spark, large_sample_dir):
     scored = retail.product_category_model(spark, large_sample_dir).where("held_out").dropna()
     assert scored.agg(F.expr("avg(int(known_category = predicted_category))")).first()[0] >= 0.78
