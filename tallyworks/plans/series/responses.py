@@ -1,5 +1,7 @@
 """Decoding landed responses: which fetches are usable, and which of their observations are valid."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,38 +14,36 @@ FETCH = ["fetch_id", "series_id", "fetched_at"]
 # A response can land more than once; its copies are identical.
 ONE_DELIVERY = OnePerKey(key=["fetch_id", "series_id"], by=["fetched_at"])
 
-# Spark's JSON readers stop at the end of the first value and ignore the rest. So a body is parsed as
-# the first of two parts in a frame: if it is one complete value, the end marker comes second.
-_FRAME_START, _FRAME_END = '{"parts":[', ',{"end_of_body":true}]}'
-_PARTS = "array<struct<observations: array<struct<date: string, value: string>>, end_of_body: boolean>>"
+_ELEMENT = "struct<date: string, value: string>"
 _READER_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "refused",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
 }
+# All that stands before the next number outside a string, and that number.
+_UP_TO_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}\]])"
+)
 
 
-def decode(payloads: DataFrame) -> DataFrame:
+def decode(payloads: DataFrame, keep_spelling: bool = False) -> DataFrame:
     """Flatten responses into one row per element of their `observations`, valid or not.
 
-    Beside `FETCH`, a row has the element's `pos`, its `raw_date` and `raw_value`, and `obs_date` and
-    `obs_value`, which are null where the text is not valid. A response without elements keeps one
-    row with a null `pos`, and with its `failure` if it is unusable.
+    Beside `FETCH`, a row has the element's `pos`, and `obs_date` and `obs_value`, which are null where
+    the text is not valid. A response without elements keeps one row with a null `pos`, and with its
+    `failure` if it is unusable. `keep_spelling` adds `raw_date` and `raw_value` as they were written, and is slower.
     """
     raw_date, raw_value = F.col("element.date"), F.col("element.value")
     typed = F.struct(parse_date(raw_date).alias("obs_date"), parse_amount(raw_value).alias("obs_value"))
+    spelled = [raw_date.alias("raw_date"), raw_value.alias("raw_value")] if keep_spelling else []
     # Filters can't be pushed below a generator. That keeps them from parsing everything a second time.
     return (
-        _parse_bodies(use_idle_cores(payloads, "fetch_id"))
+        _parse_bodies(use_idle_cores(payloads, "fetch_id"), keep_spelling)
         .select(*FETCH, "failure", F.posexplode_outer("observations").alias("pos", "element"))
-        .select(
-            *FETCH,
-            "failure",
-            "pos",
-            raw_date.alias("raw_date"),
-            raw_value.alias("raw_value"),
-            F.inline(F.array(typed)),
-        )
+        .select(*FETCH, "failure", "pos", *spelled, F.inline(F.array(typed)))
     )
 
 
@@ -52,22 +52,51 @@ def decode_once_each(payloads: DataFrame) -> DataFrame:
     return decode(ONE_DELIVERY.apply(payloads))
 
 
-def _parse_bodies(payloads: DataFrame) -> DataFrame:
-    """`FETCH` with either the `observations` array or the `failure` that explains its absence."""
+def _parse_bodies(payloads: DataFrame, keep_spelling: bool) -> DataFrame:
+    """`FETCH` with either the `observations` array or the `failure` that explains its absence.
+
+    Every body is judged by `from_json` with the same options. One pass does for a body of the expected
+    shape; any other is read again step by step, since the reader gives up on an array with one stray element.
+    """
+    # The reader stops at the end of the first value. So a body is read as the first of two parts in a frame:
+    # if it is one complete value, the end marker comes second. No body can guess the names in the frame.
+    mark = f"x{uuid.uuid4().hex}"
     answered = F.col("http_status") < 400
-    framed = F.when(answered, F.concat(F.lit(_FRAME_START), "body", F.lit(_FRAME_END)))
-    # `from_json` is the faster reader, but it also refuses sound JSON that has one stray element.
-    first_try = F.from_json("framed", f"parts {_PARTS}, refused string", _READER_OPTIONS)
-    second_try = F.try_variant_get(F.try_parse_json("framed"), "$.parts", _PARTS)
-
-    is_one_object = F.expr("size(parts) = 2 AND get(parts, 0) IS NOT NULL AND get(parts, 1).end_of_body")
-    observations = F.when(is_one_object, F.expr("get(parts, 0).observations"))
-    failure = F.when(is_one_object, "no_observations").when(answered, "malformed").otherwise("http_error")
+    framed = F.when(answered, F.concat(F.lit(f'{{"{mark}":['), "body", F.lit(f',{{"{mark}":true}}]}}')))
+
+    def read(text: Column | str, element_type: str | None) -> Column:
+        wanted = f"observations: array<{element_type}>, " if element_type else ""
+        return F.from_json(text, f"{mark} array<struct<{wanted}{mark}: boolean>>, refused string", _READER_OPTIONS)
+
+    def observations_in(frame: Column) -> Column:
+        return F.get(frame[mark], 0)["observations"]
+
+    def is_one_object(frame: Column) -> Column:
+        parts = frame[mark]
+        return frame["refused"].isNull() & (F.size(parts) == 2) & F.get(parts, 0).isNotNull() & F.get(parts, 1)[mark]
+
+    def fields(element: Column, unescaped: Column) -> Column:
+        return F.when(unescaped.contains('"'), F.from_json(element, _ELEMENT, _READER_OPTIONS))
+
+    def unmarked(element: Column) -> Column:
+        marked = f'^{mark}|"{mark}([^"]*)"'
+        return F.struct(*(F.regexp_replace(element[name], marked, "$1").alias(name) for name in ("date", "value")))
+
+    # The reader would respell numbers, so they travel as marked strings. It also gives an element that is a
+    # string without its quotes; with escapes blanked, only a real object or array still holds any.
+    elements = observations_in(read(F.regexp_replace("framed", _UP_TO_NUMBER, f'$1"{mark}$2"'), "string"))
+    unescaped = observations_in(read(F.regexp_replace("framed", r'(\\[^"u])|\\"|\\u0022', "$1"), "string"))
+    stepwise = F.transform(F.zip_with(elements, unescaped, fields), unmarked)
+
+    in_one_pass = F.lit(False) if keep_spelling else F.ifnull(is_one_object(F.col("typed")), F.lit(False))
+    is_sound = in_one_pass | is_one_object(F.col("outline"))
+    failure = F.when(is_sound, "no_observations").when(answered, "malformed").otherwise("http_error")
     return (
         payloads.withColumn("framed", framed)
-        .withColumn("first_try", first_try)
-        .withColumn("parts", F.nvl2("first_try.refused", second_try, "first_try.parts"))
-        .select(*FETCH, F.when(observations.isNull(), failure).alias("failure"), observations.alias("observations"))
+        .withColumn("typed", read("framed", _ELEMENT))
+        .withColumn("outline", F.when(~in_one_pass, read("framed", None)))
+        .withColumn("observations", F.when(in_one_pass, observations_in(F.col("typed"))).when(is_sound, stepwise))
+        .select(*FETCH, F.when(F.isnull("observations"), failure).alias("failure"), "observations")
     )
 
 
@@ -82,7 +111,7 @@ def observations(decoded: DataFrame) -> DataFrame:
     )
 
 
-def rejects(decoded: DataFrame) -> DataFrame:
+def rejects(payloads: DataFrame) -> DataFrame:
     """One row per element that is not valid, with its raw text and the `reason`; copies come once."""
     reason = (
         F.when(F.isnull("obs_date"), "bad_date")
@@ -90,7 +119,8 @@ def rejects(decoded: DataFrame) -> DataFrame:
         .otherwise("bad_value")
     )
     return (
-        decoded.where(F.isnotnull("pos") & ~_is_valid())
+        decode(payloads, keep_spelling=True)
+        .where(F.isnotnull("pos") & ~_is_valid())
         .select("fetch_id", "pos", "series_id", "raw_date", "raw_value", reason.alias("reason"))
         .distinct()
     )
