@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators.dedup import OnePerKey
 from tallyworks.plans.series import responses
 from tallyworks.sources.table import Table
+from tallyworks.workspace import materialize
 
 KEY = ["series_id", "obs_date"]
 VALUES = [*KEY, "obs_value"]
@@ -58,9 +59,14 @@ class SeriesTables:
         self.series.create_if_absent(opening_values(stored))
 
     def load(self, payloads: DataFrame) -> None:
-        """Upsert the valid rows of all the responses in one step, then log how each fetch fared."""
-        # Decoding twice costs less than caching the decoded rows, which are many.
-        decoded = responses.decode(payloads)
+        """Upsert the valid rows of the responses that are not logged yet in one step, then log how each fared."""
+        if self.fetch_log.version():
+            landed = payloads.select("fetch_id").distinct()
+            new = materialize(landed.join(self.fetch_log.read(), "fetch_id", "left_anti"), "new-fetches")
+            if new.isEmpty():
+                return
+            payloads = payloads.join(new, "fetch_id", "left_semi")
+        decoded = materialize(responses.decode(payloads), "decoded")
         self.series.upsert(responses.observations(decoded), LATEST_VALUE)
         self.fetch_log.upsert(responses.statuses(decoded), responses.ONE_DELIVERY)
 
