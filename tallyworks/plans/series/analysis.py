@@ -18,6 +18,7 @@ from tallyworks.plans.series.load import VALUES
 _FLAT = 1e-9
 _FEWEST_MONTHS = 12
 _DAYS_PER_YEAR = 365.25
+_DAYS_PER_MONTH = _DAYS_PER_YEAR / 12
 
 
 def finite_values(series: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def gaps(values: DataFrame) -> DataFrame:
     """The dates between which a series skips values, with its usual step and the periods missing.
 
     The usual step is the median number of days between values. A daily series without any weekend
-    value counts only weekdays, so that its weekends are no gaps.
+    value counts only weekdays, so that its weekends are no gaps. A step of whole months, as in monthly,
+    quarterly and yearly series, is counted in calendar months.
     """
     series = Window.partitionBy("series_id")
 
@@ -63,10 +65,16 @@ def gaps(values: DataFrame) -> DataFrame:
         # Day 0 was a Thursday.
         return F.floor((F.unix_date(day) + 3) / 7) * 5 + F.least(F.weekday(day), F.lit(4))
 
-    periods = F.when(
-        (F.col("usual_days") == 1) & F.col("weekdays_only"),
-        weekdays_through("next_date") - weekdays_through("obs_date"),
-    ).otherwise(F.round(F.col("days") / F.col("usual_days")))
+    usual_days = F.col("usual_days")
+    usual_months = F.round(usual_days / _DAYS_PER_MONTH)
+    is_monthly = (usual_months > 0) & (F.abs(usual_days - usual_months * _DAYS_PER_MONTH) <= 3)
+    weekdays = weekdays_through("next_date") - weekdays_through("obs_date")
+    months = F.round(F.months_between(F.trunc("next_date", "month"), F.trunc("obs_date", "month")))
+    periods = (
+        F.when((usual_days == 1) & F.col("weekdays_only"), weekdays)
+        .when(is_monthly, F.round(months / usual_months))
+        .otherwise(F.round(F.col("days") / usual_days))
+    )
     return (
         values.withColumn("next_date", F.lead("obs_date").over(_by_date()))
         .withColumn("days", F.datediff("next_date", "obs_date"))

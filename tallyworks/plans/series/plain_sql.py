@@ -169,6 +169,8 @@ habits AS (
 SELECT series_id, last_date, next_date, usual_days,
        (CASE WHEN usual_days = 1 AND weekdays_only
              THEN len([day FOR day IN range(last_date, next_date, INTERVAL 1 DAY) IF isodow(day) <= 5])
+             WHEN usual_days > 27 AND abs(usual_days - round(usual_days / 30.4375) * 30.4375) <= 3
+             THEN round(date_diff('month', last_date, next_date) / round(usual_days / 30.4375))
              ELSE round((next_date - last_date) / usual_days) END - 1)::INTEGER AS missing_periods
 FROM stretches JOIN habits USING (series_id) WHERE missing_periods > 0
 """
