@@ -16,9 +16,13 @@ DELIVERED_TABLES = ("businesses", "new_businesses", "countries", "categories")
 _ID_ORDER = ["year_founded", "business", "country_code", "category_code"]
 
 
-def read_delivery(spark: SparkSession, folder: str, line_ending: str = "\n") -> list[DataFrame]:
+def read_delivery(
+    spark: SparkSession, folder: str, line_ending: str | None = None, splittable: bool = False
+) -> list[DataFrame]:
     """The four delivered tables, each from the file or folder `<folder>/<name>.csv`."""
-    return [read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], line_ending) for name in DELIVERED_TABLES]
+    return [
+        read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name], line_ending, splittable) for name in DELIVERED_TABLES
+    ]
 
 
 def combine(
@@ -34,16 +38,22 @@ def combine(
 
 
 def append_with_ids(table: Table, businesses: DataFrame, source: str) -> Table:
-    """Append a delivery under the next free `business_id`s, unless one named `source` is already in.
+    """Append the files of a delivery that are not in yet, under the next free `business_id`s.
 
-    The delivery's name is committed with its rows, so a repeated load adds nothing twice.
+    A file is known by its source, its name and a checksum of its rows, and is recorded in the same commit as
+    they are. So a repeated load adds nothing twice, while a new or changed file is a new delivery. Rows that
+    come from no file count as one.
     """
     table.create_if_absent(StructType.fromDDL(f"business_id bigint, source string, {SCHEMAS['businesses']}"))
     version = table.version()
-    sources = version.notes.get("sources", [])
-    if source in sources:
+    loaded = set(version.notes.get("files", []))
+    rows = businesses.select(F.substring_index(F.input_file_name(), "/", -1).alias("file"), *COLUMNS)
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(*COLUMNS))).cast("decimal(20, 0)"))
+    delivered = {f"{source}/{name}:{total}": name for name, total in rows.groupBy("file").agg(checksum).collect()}
+    new = [name for identity, name in delivered.items() if identity not in loaded]
+    if not new:
         return table
     (highest_id,) = table.read().agg(F.max("business_id")).first() if version.folders else (None,)
-    rows = businesses.select(F.lit(source).alias("source"), *COLUMNS)
+    rows = rows.where(F.col("file").isin(new)).select(F.lit(source).alias("source"), *COLUMNS)
     numbered = number_rows(rows, _ID_ORDER, "business_id", start=(highest_id or 0) + 1)
-    return table.append(numbered, {"sources": [*sources, source]}, after=version)
+    return table.append(numbered, {"files": sorted(loaded | delivered.keys())}, after=version)

@@ -49,15 +49,22 @@ def business_coverage_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_business_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_ending: str = "\n"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    line_ending: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
-    """Combine the four delivered CSV files in `data_dir` into the table `combined_businesses`."""
-    combined = intake.combine(*intake.read_delivery(spark, data_dir, line_ending))
+    """Combine the four delivered CSV files in `data_dir` into the table `combined_businesses`.
+
+    If no value holds a line break, `splittable` lets many tasks share a large file.
+    """
+    combined = intake.combine(*intake.read_delivery(spark, data_dir, line_ending, splittable))
     return Table(spark, f"{output_folder(spark, output_dir)}/combined_businesses").replace(combined).read()
 
 
 def assign_business_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load both deliveries into the table `numbered_businesses`, with gapless identity numbers."""
+    """Add the new files of both deliveries to the table `numbered_businesses`, with gapless identity numbers."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/numbered_businesses")
     for delivery in ("businesses", "new_businesses"):
         intake.append_with_ids(table, read_table(spark, data_dir, delivery), source=delivery)

@@ -4,10 +4,14 @@ The dialect is UTF-8 with a header. Quotes are doubled, backslashes mean nothing
 quoted line breaks are content. An empty field is null, and `""` is empty text.
 """
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources import files
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -16,6 +20,7 @@ _DIALECT = {
 }
 # A file with quoted line breaks can't be split, so it is read by one task and must stay small.
 _ROWS_PER_FILE = 2_000_000
+_HEADER_BYTES = 1 << 16
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -23,12 +28,18 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_ending: str = "\n") -> DataFrame:
-    """Read a file or folder. A wrong header or an unreadable record fails the job that reads it."""
+def read_csv(
+    spark: SparkSession, path: str, schema: str, line_ending: str | None = None, splittable: bool = False
+) -> DataFrame:
+    """Read a file or folder. A wrong header or an unreadable record fails the job that reads it.
+
+    Unless `line_ending` is given, lines end as the header of the first file does. A caller who knows that no
+    value holds a line break can say that the files are `splittable`, so that many tasks share a large one.
+    """
+    lines = {} if splittable else {"multiLine": True, "lineSep": line_ending or _header_ending(spark, path)}
     reader = spark.read.schema(schema).options(
         **_DIALECT,
-        multiLine=True,
-        lineSep=line_ending,
+        **lines,
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
@@ -36,3 +47,10 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_ending: str = "\n
         nullValue=uuid.uuid4().hex,
     )
     return reader.csv(path)
+
+
+def _header_ending(spark: SparkSession, path: str) -> str:
+    for uri in sorted(spark.read.text(path).inputFiles()):
+        if header := re.match(rb"[^\0\r\n]*(\r?\n)", files.read_bytes(spark, unquote(uri), _HEADER_BYTES)):
+            return header[1].decode()
+    return "\n"

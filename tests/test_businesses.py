@@ -68,6 +68,15 @@ def test_ids_continue_and_a_delivery_is_loaded_once(spark, data_dir, tmp_path):
     assert rows_of(table.read(), "business_id", "business") == list(enumerate(names, 1))
 
 
+def test_a_changed_delivery_gets_the_next_ids_and_its_replay_none(spark, tmp_path):
+    def load(*names):
+        raw = write_tables(tmp_path / "raw", businesses=[("Inn", 900)], new_businesses=[(name, 2000) for name in names])
+        return rows_of(jobs.assign_business_ids(spark, raw, str(tmp_path)), "business_id", "business")
+
+    assert load("Cafe") == [(1, "Inn"), (2, "Cafe")]
+    assert load("Deli", "Bar") == load("Bar", "Deli") == [(1, "Inn"), (2, "Cafe"), (3, "Bar"), (4, "Deli")]
+
+
 def test_the_import_combines_files_and_a_bad_file_publishes_nothing(spark, tmp_path):
     header = "business,year_founded,category_code,country_code\r\n"
     delivery = {
@@ -83,7 +92,7 @@ def test_the_import_combines_files_and_a_bad_file_publishes_nothing(spark, tmp_p
         ("businesses", 'Inn, "The"', 900, "K1", "Food", "A", "NULL", "North"),
         ("new_businesses", None, 1990, "K9", None, "A", "NULL", "North"),
     ]
-    assert rows_of(jobs.import_business_files(spark, str(tmp_path), str(tmp_path), "\r\n")) == expected
+    assert rows_of(jobs.import_business_files(spark, str(tmp_path), str(tmp_path))) == expected
 
     Path(tmp_path, "new_businesses.csv").write_bytes(f"{header}Cafe,long ago,K1,A\r\n".encode())
     with pytest.raises(Exception, match="new_businesses.csv"):
