@@ -13,11 +13,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import wall_clock
+from tallyworks.functions.dates import instant, wall_clock
 from tallyworks.functions.numbers import finite_or_null, parse_amount, parse_quantity
 from tallyworks.functions.text import is_dirty, scrub
 from tallyworks.operators.dedup import OnePerKey
-from tallyworks.operators.joins import skew_safe_join
+from tallyworks.operators.joins import Probe, skew_safe_join
 from tallyworks.operators.sizes import fits_broadcast
 
 
@@ -109,12 +109,10 @@ def scrub_text(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def fill_defaults(rows: DataFrame, rules: CleaningRules, run_time: datetime) -> DataFrame:
-    """Replace the nulls in a table whose numbers are already typed."""
-    defaults = (
-        dict(rules.defaults)
-        | dict.fromkeys(rules.numbers, 0)
-        | dict.fromkeys(rules.timestamps, wall_clock(run_time))
-    )
+    """Replace the nulls in a table whose numbers are already typed. Timestamps keep their type."""
+    is_zoned = {name.lower(): data_type == "timestamp" for name, data_type in rows.dtypes}
+    times = {name: instant(run_time) if is_zoned[name] else wall_clock(run_time) for name in rules.timestamps}
+    defaults = dict(rules.defaults) | dict.fromkeys(rules.numbers, 0) | times
     return rows.withColumns({name: F.ifnull(name, F.lit(value)) for name, value in defaults.items()})
 
 
@@ -161,7 +159,7 @@ class Cleaning:
         """`deleted_id`, `kept_id` and `group_size` for each row that is removed as a duplicate."""
         return self.rules.duplicates.displaced(self.repaired, self.rules.id_column)
 
-    def cleaned_join(self, other: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    def cleaned_join(self, other: DataFrame, on: str, how: str = "inner", probe: Probe | None = None) -> DataFrame:
         """`cleaned` joined with `other`, which has one row per value of `on`, a part of the duplicate key.
 
         Duplicates agree on that column. So if the join needs a shuffle, they are removed after it,
@@ -169,7 +167,7 @@ class Cleaning:
         """
         if fits_broadcast(other):
             return self.cleaned.join(F.broadcast(other), on, how)
-        joined = skew_safe_join(self.repaired, other, on, how, spread_by=self.rules.id_column)
+        joined = skew_safe_join(self.repaired, other, on, how, spread_by=self.rules.id_column, probe=probe)
         return self.rules.duplicates.apply(joined)
 
     def survivors(self, *columns: str) -> DataFrame:

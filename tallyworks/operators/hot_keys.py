@@ -18,20 +18,25 @@ def hot_key_splits(rows: DataFrame, key_hash: Column) -> dict[int, int]:
 
     At most two keys per shuffle partition can be that frequent, which bounds what is collected.
     """
+    return hot_splits_of_keys(rows, [key_hash])[0]
+
+
+def hot_splits_of_keys(rows: DataFrame, key_hashes: list[Column]) -> list[dict[int, int]]:
+    """`hot_key_splits` for each of several keys, from one scan."""
     tasks, size = shuffle_partitions(rows), input_bytes(rows)
     wanted = tasks * _SAMPLED_BYTES_PER_TASK
     sampled_share = wanted / size if wanted < size < UNKNOWN_BYTES else 1.0
-    counts = dict(
+    counts = (
         rows.sample(sampled_share, seed=0)
-        .select(key_hash.alias("key_hash"))
-        .rollup("key_hash")
+        .select(F.posexplode(F.array(*key_hashes)).alias("key", "value"))
+        .groupingSets([["key", "value"], ["key"]], "key", "value")
         .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .head(2 * tasks + 1)
+        .orderBy(F.desc("count"), "key", "value")
+        .head(len(key_hashes) * (2 * tasks + 1))
     )
-    fair_share = counts.pop(None, 0) / tasks
-    return {
-        key: math.ceil(_PIECES_PER_TASK * count / fair_share)
-        for key, count in counts.items()
-        if count > fair_share / 2
-    }
+    splits = [{} for _ in key_hashes]
+    for key, value, count in counts:
+        fair_share = counts[0]["count"] / tasks
+        if value is not None and count > fair_share / 2:
+            splits[key][value] = math.ceil(_PIECES_PER_TASK * count / fair_share)
+    return splits

@@ -1,13 +1,24 @@
 """An equi-join that stays balanced when one key holds much of the larger side."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.hot_keys import hot_key_splits
+from tallyworks.operators.hot_keys import hot_key_splits, hot_splits_of_keys
 from tallyworks.operators.numbering import tag_copies
 from tallyworks.operators.sizes import fits_broadcast
 
+Probe = Callable[[], dict[int, int]]
+
+
+def shared_probe(rows: DataFrame, *keys: str) -> list[Probe]:
+    """For a table that is joined on several keys in turn, a probe for each. All share one scan, made if needed."""
+    found = cache(lambda: hot_splits_of_keys(rows, [F.xxhash64(key) for key in keys]))
+    return [partial(lambda place: found()[place], place) for place in range(len(keys))]
+
 
 def skew_safe_join(
     rows: DataFrame,
@@ -17,6 +28,7 @@ def skew_safe_join(
     *,
     spread_by: str | None = None,
     keys_like: DataFrame | None = None,
+    probe: Probe | None = None,
     no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(other, on, how)` for an inner, left, semi or anti join whose left side is skewed.
@@ -31,6 +43,7 @@ def skew_safe_join(
             the rows have to be sorted to tell them apart.
         keys_like: a DataFrame with about the same keys as `rows` that is cheaper to read, such as
             the raw table that `rows` is cleaned from.
+        probe: a `shared_probe` for the key, to use instead of sampling the rows.
         no_larger_than: a DataFrame known to be at least as large as `other`, to check instead of
             its input; for an aggregate of a large table that has one row per row of a small one.
     """
@@ -39,7 +52,7 @@ def skew_safe_join(
         return rows.join(F.broadcast(other), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    splits = hot_key_splits(rows if keys_like is None else keys_like, key_hash)
+    splits = probe() if probe else hot_key_splits(rows if keys_like is None else keys_like, key_hash)
     if not splits:
         return rows.join(other, keys, how)
 

@@ -3,32 +3,29 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import date_key, month_start
+from tallyworks.functions.dates import date_key
 from tallyworks.operators.cleaning import Cleaning
-from tallyworks.operators.joins import skew_safe_join
+from tallyworks.operators.joins import shared_probe, skew_safe_join
 from tallyworks.plans.calendar.dimension import days_spanned, describe_days
-from tallyworks.plans.retail.repairs import relink_orders
 from tallyworks.plans.retail.rules import reporting_category, reporting_currency
 
 
 def sales_lines(items: Cleaning, orders: DataFrame, products: Cleaning) -> DataFrame:
     """The cleaned lines of the given cleaned orders, each with the product kept in place of its own.
 
-    A line whose product is null or unknown stays, without sku, category or cost.
+    A line whose product is null or unknown stays, without category or cost.
     """
-    headers = orders.select(
-        "order_id", "customer_id", F.col("order_date").cast("date").alias("order_day"), reporting_currency()
-    )
-    listings = products.survivors("sku", "category", "cost").withColumn("category", reporting_category())
-    lines = items.cleaned_join(headers, "order_id").drop("sku")
-    lines = skew_safe_join(lines, listings, "product_id", "left", spread_by="order_item_id", keys_like=items.raw)
+    headers = orders.select("order_id", "customer_id", date_key("order_date").alias("date_key"), reporting_currency())
+    listings = products.survivors("category", "cost").withColumn("category", reporting_category())
+    hot_orders, hot_products = shared_probe(items.raw, "order_id", "product_id")
+    lines = items.cleaned_join(headers, "order_id", probe=hot_orders)
+    lines = skew_safe_join(lines, listings, "product_id", "left", spread_by="order_item_id", probe=hot_products)
     return lines.select(
         "order_item_id",
         "order_id",
-        "order_day",
+        "date_key",
         "customer_id",
         F.coalesce("kept_id", "product_id").alias("product_id"),
-        "sku",
         "category",
         "currency",
         "quantity",
@@ -38,14 +35,18 @@ def sales_lines(items: Cleaning, orders: DataFrame, products: Cleaning) -> DataF
 
 
 def line_facts(customers: Cleaning, orders: Cleaning, items: Cleaning, products: Cleaning) -> DataFrame:
-    """The fact table: `sales_lines` keyed to the calendar and to the surviving customers."""
-    lines = sales_lines(items, relink_orders(orders, customers), products).drop("sku")
-    return lines.withColumn("order_day", date_key("order_day")).withColumnRenamed("order_day", "date_key")
+    """The fact table: `sales_lines` with the surviving customers. Only deleted accounts need looking up."""
+    successors = customers.deleted.select(F.col("deleted_id").alias("customer_id"), "kept_id")
+    linked = skew_safe_join(
+        orders.cleaned, successors, "customer_id", "left", spread_by="order_id", keys_like=orders.raw
+    )
+    return sales_lines(items, linked.withColumn("customer_id", F.coalesce("kept_id", "customer_id")), products)
 
 
 def monthly_category_revenue(lines: DataFrame) -> DataFrame:
     """Orders, units, revenue and cost of `sales_lines` by month, currency and category."""
-    return lines.groupBy(month_start("order_day").alias("month_start"), "currency", "category").agg(
+    month_start = F.expr("make_date(date_key DIV 10000, date_key DIV 100 % 100, 1)").alias("month_start")
+    return lines.groupBy(month_start, "currency", "category").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.sum("quantity").alias("units"),
         F.sum("line_total").alias("revenue"),
@@ -53,15 +54,17 @@ def monthly_category_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-def top_products(lines: DataFrame, places: int) -> DataFrame:
+def top_products(lines: DataFrame, products: Cleaning, places: int) -> DataFrame:
     """The products of `sales_lines` that sell the most units in their category. Ties share a place."""
     place = F.rank().over(Window.partitionBy("category").orderBy(F.desc("units")))
     return (
         lines.where(F.isnotnull("category"))
-        .groupBy("product_id", "category", "sku")
+        .groupBy("product_id", "category")
         .agg(F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("order_count"))
-        .select("category", place.alias("place"), "product_id", "sku", "units", "order_count")
+        .withColumn("place", place)
         .where(F.col("place") <= places)
+        .join(products.repaired.select("product_id", "sku"), "product_id")
+        .select("category", "place", "product_id", "sku", "units", "order_count")
     )
 
 
