@@ -9,6 +9,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -25,12 +26,19 @@ from tallyworks.sources.database import Database
 from tallyworks.sources.table import Table
 from tallyworks.streaming import jobs as streams
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (series, retail, businesses, patients, calendar, quality, streams, maintenance)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = dict[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(series, retail, businesses, patients, calendar, quality, streams, maintenance)
 
 # Secrets come from the environment, so that they appear in no process list or shell history.
 API_KEY_VARIABLE = "FRED_API_KEY"
@@ -53,18 +61,18 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"choices": get_args(parameter.annotation), "default": parameter.default}
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     reader = _READERS.get(kind, kind)
-    if parameter.name == "run_time":
-        return {"type": reader, "default": datetime.now().replace(microsecond=0), "help": "default: now"}
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction, "default": parameter.default}
     if parameter.default is parameter.empty:
         return {"type": reader, "required": True}
     shown = None if parameter.default is None else "default: %(default)s"
     return {"type": reader, "default": parameter.default, "help": shown}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run a job and show the top of its result.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--output-dir", help="the folder in which to publish the result")
@@ -74,20 +82,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig()
     logging.getLogger("tallyworks").setLevel(logging.INFO)
 
     name = options.pop("job")
-    parameters = inspect.signature(JOBS[name]).parameters
+    parameters = inspect.signature(jobs[name]).parameters
     if "api_key" in parameters:
         options["api_key"] = os.environ.get(API_KEY_VARIABLE)
     # A job that publishes nothing by itself is a report, which is published under the job's name.
     report_dir = None if "output_dir" in parameters else options.pop("output_dir")
 
     spark = session_builder().getOrCreate()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if report_dir:
         result = Table(spark, f"{report_dir}/{name}").replace(result).read()
     result.show(truncate=120)

@@ -1,5 +1,6 @@
 """What cleaning changes, and what it leaves inconsistent between the tables."""
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 
@@ -7,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import Cleaning
+from tallyworks.operators.joins import skew_safe_join
 from tallyworks.plans.retail.profiling import HALF_A_CENT
+from tallyworks.sources.raw import declared_types
+from tallyworks.workspace import materialize
 
 
 def text_changes(table: Cleaning) -> DataFrame:
@@ -92,3 +96,32 @@ def total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
         )
         .where(F.abs(F.col("order_total") - F.col("lines_total")) > HALF_A_CENT)
     )
+
+
+def default_collisions(table: Cleaning) -> DataFrame:
+    """The rows that cleaning deletes, but would keep if a defaulted key value equalled no other.
+
+    These are the deleted rows with a defaulted key value and, where the kept row has one, the best of its group
+    without any. `defaulted_columns` names the key columns defaulted in the deleted or the kept row.
+    """
+    rules = table.rules
+    in_key = set(re.findall(r"\w+", " ".join(rules.duplicates.key)))
+    names = [name for name in declared_types(rules.table) if name in in_key and name in rules.columns]
+    defaulted = F.array_compact(F.array(*(F.when(F.isnull(f"before.{name}"), name) for name in names)))
+    rows = table.tracked.select(
+        rules.duplicates.key_struct().alias("key"),
+        F.col(rules.id_column).alias("id"),
+        F.struct(*rules.duplicates.by).alias("rank"),
+        defaulted.alias("defaulted"),
+    )
+    has_default = F.size("defaulted") > 0
+    groups = rows.groupBy("key").agg(
+        F.min(F.struct("rank", "id", "defaulted")).alias("kept"),
+        F.min_by("id", F.when(~has_default, F.col("rank"))).alias("best_given"),
+        (F.bool_or(has_default) & (F.count("*") > 1)).alias("collides"),
+    )
+    groups = materialize(groups.where("collides"), "colliding-groups")
+    with_default = skew_safe_join(rows.where(has_default), groups, "key", spread_by="id").select("id", "kept", "defaulted")
+    losers = with_default.union(groups.select("best_given", "kept", F.array())).where("id != kept.id")
+    in_either = F.array_intersect(F.lit(names), F.concat("defaulted", "kept.defaulted"))
+    return losers.select("id", "kept.id", F.array_join(in_either, ",")).toDF("deleted_id", "kept_id", "defaulted_columns")

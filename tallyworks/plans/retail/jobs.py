@@ -1,6 +1,6 @@
 """Entry points for the retail tables. Each reads raw tables from `data_dir` and returns its result.
 
-Jobs with an `output_dir` publish tables there. `run_time` fills missing timestamps.
+Jobs with an `output_dir` publish tables there. `run_time` fills missing timestamps; by default it is now.
 """
 
 import logging
@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import Cleaning, CleaningRules
 from tallyworks.plans.retail import audit, category_model, estimates, identity, profiling, repairs, sales
+from tallyworks.plans.retail.named_tables import clean_in_place
 from tallyworks.plans.retail.publish import CleaningRun
 from tallyworks.plans.retail.rules import (
     ALL_TABLES,
     CUSTOMERS,
     CUSTOMERS_FULL_SCRUB,
-    DEFAULT_RUN_TIME,
     ORDER_ITEMS,
     ORDERS,
     ORDERS_EXACT_TOTALS,
     PRODUCTS,
 )
+from tallyworks.run_times import default_run_time
 from tallyworks.sources.raw import read_table
 from tallyworks.sources.table import Table
 from tallyworks.workspace import output_folder
@@ -32,8 +33,9 @@ _log = logging.getLogger(__name__)
 
 
 def _cleanings(
-    spark: SparkSession, data_dir: str, *tables: CleaningRules, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, *tables: CleaningRules, run_time: datetime | None = None
 ) -> list[Cleaning]:
+    run_time = run_time or default_run_time()
     return [Cleaning(read_table(spark, data_dir, rules.table), rules, run_time) for rules in tables]
 
 
@@ -44,9 +46,9 @@ def _for_each(tables: Iterable[Cleaning], report: Callable[[Cleaning], DataFrame
 
 
 def _clean_and_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, rules: CleaningRules
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime | None, rules: CleaningRules
 ) -> DataFrame:
-    run = CleaningRun(spark, output_folder(spark, output_dir), run_time)
+    run = CleaningRun(spark, output_folder(spark, output_dir), run_time or default_run_time())
     return run.clean(rules, lambda: read_table(spark, data_dir, rules.table)).read()
 
 
@@ -54,14 +56,14 @@ def _clean_and_publish(
 
 
 def clean_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Scrub the customers, fill defaults and keep the earliest account per name and email."""
     return _clean_and_publish(spark, data_dir, output_dir, run_time, CUSTOMERS)
 
 
 def clean_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Scrub the orders, fill defaults and keep the first of those submitted more than once.
 
@@ -71,28 +73,46 @@ def clean_orders(
 
 
 def clean_order_items(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Scrub and type the order lines, recompute their totals and keep the first of repeated lines."""
     return _clean_and_publish(spark, data_dir, output_dir, run_time, ORDER_ITEMS)
 
 
 def clean_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Scrub and type the products, fill defaults and keep the earliest listing per sku."""
     return _clean_and_publish(spark, data_dir, output_dir, run_time, PRODUCTS)
 
 
 def clean_retail_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Clean and publish all four tables as one restartable run; report rows changed and deleted."""
-    return CleaningRun(spark, output_folder(spark, output_dir), run_time).clean_all(data_dir).read()
+    run = CleaningRun(spark, output_folder(spark, output_dir), run_time or default_run_time())
+    return run.clean_all(data_dir).read()
+
+
+def clean_named_tables(
+    spark: SparkSession,
+    customers: str | None = None,
+    orders: str | None = None,
+    order_items: str | None = None,
+    products: str | None = None,
+    error_log: str = "error_log",
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Clean tables of the session's catalog in place, by name, and say how many rows each then has."""
+    given = zip(ALL_TABLES, (customers, orders, order_items, products))
+    names = {rules.table: name for rules, name in given if name}
+    clean_in_place(spark, names, error_log, run_time)
+    sizes = [(name, spark.table(name).count()) for name in names.values()]
+    return spark.createDataFrame(sizes, "table_name string, rows_out bigint")
 
 
 def clean_orders_exact_totals(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Clean the orders, but keep large ones apart whose totals differ only beyond six digits."""
     (orders,) = _cleanings(spark, data_dir, ORDERS_EXACT_TOTALS, run_time=run_time)
@@ -100,7 +120,7 @@ def clean_orders_exact_totals(
 
 
 def clean_customers_full_scrub(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Clean the customers with every row scrubbed, so that merely padded duplicates merge too."""
     (customers,) = _cleanings(spark, data_dir, CUSTOMERS_FULL_SCRUB, run_time=run_time)
@@ -108,7 +128,7 @@ def clean_customers_full_scrub(
 
 
 def clean_customers_until_stable(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Clean the customers until nothing changes, since the defaults expose more dirt and duplicates."""
     return repairs.clean_until_stable(*_cleanings(spark, data_dir, CUSTOMERS, run_time=run_time))
@@ -139,7 +159,7 @@ def line_total_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cleaning_survivors(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Estimate how many rows each table will keep, as a cheap check before cleaning."""
     tables = _cleanings(spark, data_dir, *ALL_TABLES, run_time=run_time)
@@ -150,21 +170,26 @@ def approx_cleaning_survivors(
 
 
 def cleaning_change_log(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Log the old and new value of every text cell that cleaning scrubs, empties or fills."""
     return _for_each(_cleanings(spark, data_dir, *ALL_TABLES, run_time=run_time), audit.text_changes)
 
 
 def deleted_duplicates(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Map every row that cleaning deletes to the row that is kept in its place."""
     tables = _cleanings(spark, data_dir, *ALL_TABLES, run_time=run_time)
     return _for_each(tables, lambda table: table.deleted)
 
 
-def orphan_references(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def default_collisions(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """List the rows that cleaning deletes only because a default made their keys equal."""
+    return _for_each(_cleanings(spark, data_dir, *ALL_TABLES, run_time=run_time), audit.default_collisions)
+
+
+def orphan_references(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Count the links between the cleaned tables that hold, and those that cleaning has broken."""
     customers, orders, items, products = _cleanings(spark, data_dir, *ALL_TABLES, run_time=run_time)
     of_orders = audit.link_counts(orders, {"order_customer": customers})
@@ -172,7 +197,7 @@ def orphan_references(spark: SparkSession, data_dir: str, run_time: datetime = D
 
 
 def order_total_mismatches(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """List the cleaned orders whose total is not the sum of their cleaned lines."""
     orders, items = _cleanings(spark, data_dir, ORDERS, ORDER_ITEMS, run_time=run_time)
@@ -192,7 +217,7 @@ def backfill_items_from_products(
 
 
 def purge_items_of_deleted_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Delete the cleaned order lines whose order was removed as a duplicate.
 
@@ -213,13 +238,13 @@ def purge_items_of_deleted_orders(
 
 
 def recovered_customer_contacts(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """List the phones and addresses that a kept account lacks and its deleted duplicates had."""
     return repairs.recovered_contacts(*_cleanings(spark, data_dir, CUSTOMERS, run_time=run_time))
 
 
-def relink_orders(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def relink_orders(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Point the orders of deleted duplicate customers at the account that was kept."""
     return repairs.relink_orders(*_cleanings(spark, data_dir, ORDERS, CUSTOMERS, run_time=run_time))
 
@@ -228,7 +253,7 @@ def relink_orders(spark: SparkSession, data_dir: str, run_time: datetime = DEFAU
 
 
 def order_line_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Publish one fact table of order lines, keyed to the calendar and to the surviving rows."""
     facts = sales.line_facts(*_cleanings(spark, data_dir, *ALL_TABLES, run_time=run_time))
@@ -236,33 +261,43 @@ def order_line_facts(
 
 
 def orders_by_calendar_day(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Count cleaned orders and their customers for every day, days without orders included."""
     return sales.orders_by_day(*_cleanings(spark, data_dir, ORDERS, run_time=run_time))
 
 
-def _sales_lines(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
+def _sales_lines(spark: SparkSession, data_dir: str, run_time: datetime | None, facts_in: str | None) -> DataFrame:
+    if facts_in:
+        return Table(spark, f"{facts_in}/order_line_facts").read()
     items, orders, products = _cleanings(spark, data_dir, ORDER_ITEMS, ORDERS, PRODUCTS, run_time=run_time)
     return sales.sales_lines(items, orders.cleaned, products)
 
 
 def monthly_category_revenue(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, facts_in: str | None = None
 ) -> DataFrame:
-    """Total the units, revenue and cost of cleaned order lines by month, currency and category."""
-    return sales.monthly_category_revenue(_sales_lines(spark, data_dir, run_time))
+    """Total the units, revenue and cost of cleaned order lines by month, currency and category.
+
+    With `facts_in`, it reads the table that `order_line_facts` published there, and cleans and joins nothing.
+    """
+    return sales.monthly_category_revenue(_sales_lines(spark, data_dir, run_time, facts_in))
 
 
 def top_products_per_category(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, top: int = 10
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, top: int = 10, facts_in: str | None = None
 ) -> DataFrame:
-    """Rank the best-selling products of each category, keeping ties."""
-    return sales.top_products(_sales_lines(spark, data_dir, run_time), top)
+    """Rank the best-selling products of each category, keeping ties.
+
+    With `facts_in`, it reads the table that `order_line_facts` published there, and the products for their skus.
+    """
+    run_time = run_time or default_run_time()
+    (products,) = _cleanings(spark, data_dir, PRODUCTS, run_time=run_time)
+    return sales.top_products(_sales_lines(spark, data_dir, run_time, facts_in), products, top)
 
 
 def customer_order_summary(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Summarize each surviving customer's orders per currency, across their duplicate accounts."""
     return sales.customer_summary(*_cleanings(spark, data_dir, ORDERS, CUSTOMERS, run_time=run_time))
@@ -274,7 +309,7 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_total_quantiles(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Estimate the median and upper quantiles of cleaned order totals per year and currency."""
     (orders,) = _cleanings(spark, data_dir, ORDERS, run_time=run_time)
@@ -295,7 +330,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_customers(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, max_edits: int = 2
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None, max_edits: int = 2
 ) -> DataFrame:
     """Find the duplicate accounts that cleaning misses because of a typo in the name or email."""
     (customers,) = _cleanings(spark, data_dir, CUSTOMERS, run_time=run_time)
@@ -303,7 +338,7 @@ def near_duplicate_customers(
 
 
 def product_category_model(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
     """Learn categories from product names, to propose one for the uncategorized products."""
     (products,) = _cleanings(spark, data_dir, PRODUCTS, run_time=run_time)

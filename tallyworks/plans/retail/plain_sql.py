@@ -247,6 +247,30 @@ DELETED_DUPLICATES = _CLEANED + " UNION ALL ".join(
     for table, key in _IDS.items()
 )
 
+_DEFAULTABLE_KEYS = {
+    "customers": (["first_name", "last_name", "email"], "created_at, customer_id"),
+    "orders": (["order_date", "order_total"], "order_id"),
+    "order_items": (["sku"], "order_item_id"),
+    "products": (["sku"], "created_at, product_id"),
+}
+
+
+def _collisions(table: str) -> str:
+    (names, order), key = _DEFAULTABLE_KEYS[table], _IDS[table]
+    given = {name: f"r.{name} IS NOT NULL" for name in names} | {"order_total": "isfinite(r.order_total)"}
+    defaulted = " || ".join(f"if({given[name]}, []::VARCHAR[], ['{name}'])" for name in names)
+    return f"""
+    SELECT 'retail_{table}' AS table_name, {key} AS deleted_id, kept_id,
+           array_to_string([name FOR name IN {names} IF list_contains(defaulted || of_kept, name)], ',')
+               AS defaulted_columns
+    FROM (SELECT *, first_value(defaulted) OVER (PARTITION BY kept_id ORDER BY {order}) AS of_kept,
+                 row_number() OVER (PARTITION BY kept_id, if(defaulted = [], NULL, {key}) ORDER BY {order}) AS place
+          FROM (SELECT g.*, {defaulted} AS defaulted FROM grouped_{table} g JOIN retail_{table} r USING ({key})))
+    WHERE {key} <> kept_id AND place = 1"""
+
+
+DEFAULT_COLLISIONS = _CLEANED + " UNION ALL ".join(map(_collisions, _IDS))
+
 _LINKS = [
     ("order_customer", "orders", "customers"),
     ("item_order", "order_items", "orders"),
@@ -285,7 +309,9 @@ WHERE NOT EXISTS (SELECT 1 FROM grouped_orders o WHERE o.order_id = i.order_id A
 
 RECOVERED_CUSTOMER_CONTACTS = f"""WITH {_CUSTOMERS},
 accounts AS (
-    SELECT g.*, coalesce({_scrub("r.phone")}, '') <> '' AS has_phone,
+    SELECT g.* REPLACE (if(r.city IS NULL, NULL, g.city) AS city, if(r.state IS NULL, NULL, g.state) AS state,
+                        r.zip AS zip),
+           coalesce({_scrub("r.phone")}, '') <> '' AS has_phone,
            coalesce({_scrub("r.address")}, '') <> '' AS has_address
     FROM grouped_customers g JOIN retail_customers r USING (customer_id)
     WHERE contains(g.email, '@') AND lower(rtrim(g.email, ' ')) <> 'noemail@example.com'),

@@ -16,6 +16,7 @@ from tallyworks.operators.constraints import require_key
 from tallyworks.plans.retail.rules import ALL_TABLES
 from tallyworks.sources import files
 from tallyworks.sources.error_log import logging_failures
+from tallyworks.sources.named_table import NamedTable
 from tallyworks.sources.raw import check_columns, read_table, table_path
 from tallyworks.sources.table import Table
 
@@ -28,6 +29,12 @@ PROCEDURE_NAMES = {
 }
 
 
+def logging_cleaner_failures(
+    log: Table | NamedTable, rules: CleaningRules, run_time: datetime
+) -> AbstractContextManager:
+    return logging_failures(log, PROCEDURE_NAMES[rules.table], f"table {rules.table}, run time {run_time}")
+
+
 @dataclass(frozen=True)
 class CleaningRun:
     """Cleans retail tables into `output_dir`, with one run time for all of them."""
@@ -49,7 +56,7 @@ class CleaningRun:
 
     def clean(self, rules: CleaningRules, read: Callable[[], DataFrame]) -> Table:
         """Clean and publish one table. `read` is called here, so that its failures are logged too."""
-        with self._logging_failures(rules):
+        with logging_cleaner_failures(self.error_log, rules, self.run_time):
             cleaned = Cleaning(check_columns(read(), rules.table), rules, self.run_time).cleaned
             table = self.table(rules)
             table.create_if_absent(cleaned.schema)
@@ -66,7 +73,7 @@ class CleaningRun:
 
         @inheritable_thread_target(self.spark)
         def run(rules: CleaningRules) -> dict:
-            with self._logging_failures(rules):
+            with logging_cleaner_failures(self.error_log, rules, self.run_time):
                 return self._clean_and_count(rules, data_dir, run_number)
 
         with ThreadPoolExecutor(len(ALL_TABLES)) as pool:
@@ -102,7 +109,3 @@ class CleaningRun:
             "rows_out": counts["rows_out"],
             "status": "succeeded",
         }
-
-    def _logging_failures(self, rules: CleaningRules) -> AbstractContextManager:
-        batch_info = f"table {rules.table}, run time {self.run_time}"
-        return logging_failures(self.error_log, PROCEDURE_NAMES[rules.table], batch_info)

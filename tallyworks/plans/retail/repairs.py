@@ -27,14 +27,15 @@ def clean_until_stable(table: Cleaning) -> DataFrame:
 def recovered_contacts(customers: Cleaning) -> DataFrame:
     """For each kept account that has no phone or no address, the newest from its deleted duplicates.
 
-    An address comes whole, with its city, state and zip. Accounts without an email are left out,
-    since their duplicates may be other people.
+    An address comes whole, with its city, state and zip, or null where those were missing. Accounts
+    without an email are left out, since their duplicates may be other people.
     """
     order = F.struct(*customers.rules.duplicates.by)
 
     def recovered(column: str, *companions: str) -> Column:
         is_known = F.isnotnull(f"before.{column}") & (scrub(column) != "")
-        newest = F.max(F.when(is_known, F.struct(order, column, *companions)))
+        given = (F.when(F.isnotnull(f"before.{name}"), F.col(name)).alias(name) for name in companions)
+        newest = F.max(F.when(is_known, F.struct(order, column, *given)))
         return F.when(~F.min_by(is_known, order), newest)
 
     return (

@@ -5,7 +5,6 @@ as do all customers without name and email; `deleted_duplicates` lists every row
 """
 
 from dataclasses import replace
-from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +12,6 @@ from pyspark.sql import functions as F
 from tallyworks.operators.cleaning import CleaningRules
 from tallyworks.operators.dedup import OnePerKey
 
-# Stands in for missing timestamps unless the caller names a run time. It is fixed so that results
-# can be reproduced; the command line passes the clock time instead.
-DEFAULT_RUN_TIME = datetime(2024, 6, 1)
-
 NO_EMAIL = "noemail@example.com"
 NO_CATEGORY = "Uncategorized"
 

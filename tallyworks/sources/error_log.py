@@ -5,9 +5,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.named_table import NamedTable
 from tallyworks.sources.table import Table
 
 SCHEMA = (
@@ -17,9 +19,11 @@ SCHEMA = (
 MAX_MESSAGE_LENGTH = 4000
 MAX_BATCH_INFO_LENGTH = 200
 
+_ATTEMPTS = 20
+
 
 @contextmanager
-def logging_failures(log: Table, procedure_name: str, batch_info: str) -> Iterator[None]:
+def logging_failures(log: Table | NamedTable, procedure_name: str, batch_info: str) -> Iterator[None]:
     """Create the log if it is absent. If the block fails, append one row and raise the error again.
 
     DataFrames are lazy, so the block must hold the write and not only the transformations.
@@ -28,33 +32,43 @@ def logging_failures(log: Table, procedure_name: str, batch_info: str) -> Iterat
     try:
         yield
     except Exception as error:
+        details = {
+            "error_message": (str(error) or type(error).__name__)[:MAX_MESSAGE_LENGTH],
+            "procedure_name": procedure_name,
+            "batch_info": batch_info[:MAX_BATCH_INFO_LENGTH],
+            "error_number": getattr(error, "errno", None),
+            "error_line": traceback.extract_tb(error.__traceback__)[-1].lineno,
+        }
+        append = _append_to_named if isinstance(log, NamedTable) else _append_to_published
         try:
-            _append(log, error, procedure_name, batch_info)
+            append(log, details)
         except Exception as log_error:
             error.add_note(f"The failure could not be logged: {log_error}")
         raise
 
 
-def _append(log: Table, error: Exception, procedure_name: str, batch_info: str) -> None:
+def _append_to_published(log: Table, details: dict) -> None:
     """Take the next id and commit it with the row; if another writer took it first, try again."""
-    details = {
-        "error_message": (str(error) or type(error).__name__)[:MAX_MESSAGE_LENGTH],
-        "procedure_name": procedure_name,
-        "batch_info": batch_info[:MAX_BATCH_INFO_LENGTH],
-        "error_number": getattr(error, "errno", None),
-        "error_line": traceback.extract_tb(error.__traceback__)[-1].lineno,
-    }
-    while True:
+    for _ in range(_ATTEMPTS):
         version = log.version()
-        now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
-        latest = {
-            "log_id": version.notes.get("log_id", 0) + 1,
-            "error_time": max(now, version.notes.get("error_time", now)),
-        }
-        entry = details | latest
-        row = log.spark.range(0, 1, numPartitions=1).select(
-            *(F.lit(entry[f.name]).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(SCHEMA))
-        )
+        place = _place_after(version.notes.get("log_id"), version.notes.get("error_time"))
         with suppress(FileExistsError):
-            log.append(row, notes=latest, after=version)
+            log.append(_row(log.spark, details | place), notes=place, after=version)
             return
+    raise FileExistsError(f"{log.path} refused {_ATTEMPTS} new versions in a row")
+
+
+def _append_to_named(log: NamedTable, details: dict) -> None:
+    """A catalog table loses no row to a race, but two runs that fail at once can take the same id."""
+    last_id, last_time = log.read().agg(F.max("log_id"), F.max("error_time")).first()
+    log.append(_row(log.spark, details | _place_after(last_id, last_time and last_time.isoformat())))
+
+
+def _place_after(last_id: int | None, last_time: str | None) -> dict:
+    now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+    return {"log_id": (last_id or 0) + 1, "error_time": max(now, last_time or now)}
+
+
+def _row(spark: SparkSession, entry: dict) -> DataFrame:
+    fields = (F.lit(entry[field.name]).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(SCHEMA))
+    return spark.range(0, 1, numPartitions=1).select(*fields)

@@ -4,11 +4,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyworks.run_times import AS_OF_VARIABLE, RUN_TIME_VARIABLE
 from tallyworks.session import session_builder
 from tests.odd_rows import odd_tables
 from tests.support import write_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def pinned_moments():
+    """The run time and the past moment for which the SQL of the jobs is written."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, "2024-06-01 00:00:00")
+        patch.setenv(AS_OF_VARIABLE, "2024-05-28 12:00:00")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (

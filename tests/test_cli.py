@@ -4,6 +4,7 @@ from datetime import datetime
 import pytest
 
 from tallyworks import cli
+from tallyworks.sources.database import Database
 from tallyworks.sources.table import Table
 from tests.support import rows_of, write_tables
 
@@ -37,6 +38,6 @@ def test_every_job_accepts_the_options_of_its_command():
     parser = cli.build_parser()
     for name, job in cli.JOBS.items():
         parameters = inspect.signature(job).parameters
-        required = [p.name for p in parameters.values() if p.annotation is str and p.default is p.empty]
+        required = [p.name for p in parameters.values() if p.annotation in (str, Database) and p.default is p.empty]
         options = vars(parser.parse_args([name, *(f"--{option.replace('_', '-')}=x" for option in required)]))
         assert options.keys() - {"job", "output_dir"} <= parameters.keys()
