@@ -13,20 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.cleaning import Cleaning
 from tallyworks.plans.calendar.dimension import FIRST_DAY, LAST_DAY
-from tallyworks.plans.retail.rules import DEFAULT_RUN_TIME, ORDERS
+from tallyworks.plans.retail.rules import ORDERS
 from tallyworks.plans.series import analysis, export, forecast, history, load, responses
 from tallyworks.plans.series.catalog import indicator_catalog
 from tallyworks.plans.series.fetch import land_responses
+from tallyworks.plans.series.own_tables import SeriesDatabase
 from tallyworks.plans.series.publish import PublishedSeries
+from tallyworks.run_times import default_as_of, default_run_time
 from tallyworks.sources.database import Database, embedded_database
 from tallyworks.sources.raw import SCHEMAS, read_table, table_path
 from tallyworks.sources.service import OBSERVATIONS_URL, Service, http_service
 from tallyworks.sources.table import Table
 from tallyworks.workspace import materialize, output_folder
 
-# The moment that `series_as_of` looks back to unless the caller names one.
-DEFAULT_MOMENT = datetime(2024, 5, 28, 12)
-
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_catalog")
@@ -107,22 +106,43 @@ def export_series_to_database(
     database: Database | None = None,
     database_table: str = "series_values",
     loaded_in: str | None = None,
+    id_type: str = export.DEFAULT_ID_TYPE,
 ) -> DataFrame:
     """Upsert the current values into a database table, which starts as `series_stored`; read it back.
 
-    Without `database` this is a trial run against a database inside the job's own process.
+    `id_type` is the SQL type of `series_id` in a new table. Without `database` this is a trial run
+    against a database inside the job's own process.
     """
     if database is None:
         with embedded_database(spark) as trial:
-            delivered = export_series_to_database(spark, data_dir, trial, database_table, loaded_in)
+            delivered = export_series_to_database(spark, data_dir, trial, database_table, loaded_in, id_type)
             return materialize(delivered, "delivered")
-    table = export.series_table(spark, database, database_table)
+    table = export.series_table(spark, database, database_table, id_type)
     if table.create_if_absent():
         export.deliver(_stored(spark, data_dir), table)
     export.deliver(_current(spark, data_dir, loaded_in), table)
     return table.read()
 
 
+def series_etl_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    api_key: str | None,
+    database: Database,
+    series_id: str | None = None,
+    service: Service = http_service,
+    url: str = OBSERVATIONS_URL,
+) -> DataFrame:
+    """Request one or all catalog series and upsert each into its own database table; report every delivery.
+
+    A table that is absent is created, with the series' own column and type, and starts as `series_stored`.
+    """
+    catalog = _catalog(spark, data_dir)
+    if series_id is not None:
+        catalog = catalog.where(catalog["series_id"] == series_id)
+    return SeriesDatabase(spark, database).refresh(catalog, _stored(spark, data_dir), api_key, service, url)
+
+
 # What the responses hold
 
 
@@ -139,7 +159,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the observations that the load drops, each with its raw text and the reason."""
     table = Table(spark, f"{output_folder(spark, output_dir)}/rejected_observations")
-    return table.replace(responses.rejects(_decoded(spark, data_dir))).read()
+    return table.replace(responses.rejects(_payloads(spark, data_dir))).read()
 
 
 def series_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +180,10 @@ def series_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.revisions(history.upsert_steps(_stored(spark, data_dir), _payloads(spark, data_dir)))
 
 
-def series_as_of(spark: SparkSession, data_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
+def series_as_of(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> DataFrame:
     """Rebuild the series table as it stood at a past moment, beside its current values."""
-    return history.as_of(load.all_values(_stored(spark, data_dir), _decoded(spark, data_dir)), moment)
+    values = load.all_values(_stored(spark, data_dir), _decoded(spark, data_dir))
+    return history.as_of(values, moment or default_as_of())
 
 
 def series_withdrawn_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,10 +231,10 @@ def series_on_calendar(
 
 
 def series_order_correlation(
-    spark: SparkSession, data_dir: str, loaded_in: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, loaded_in: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Measure how each series moves with the shop's monthly number of cleaned orders."""
-    orders = Cleaning(read_table(spark, data_dir, ORDERS.table), ORDERS, run_time)
+    orders = Cleaning(read_table(spark, data_dir, ORDERS.table), ORDERS, run_time or default_run_time())
     return analysis.order_correlations(_finite(spark, data_dir, loaded_in), orders.cleaned)
 
 

@@ -8,10 +8,12 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.plans.series import analysis, export, jobs, responses
 from tallyworks.plans.series.catalog import INDICATORS
 from tallyworks.plans.series.load import SeriesTables
+from tallyworks.plans.series.own_tables import SeriesDatabase
 from tallyworks.plans.series.publish import PublishedSeries
 from tallyworks.sources.database import embedded_database
 from tallyworks.sources.raw import read_table
@@ -38,6 +40,10 @@ def test_each_kind_of_response_gets_its_status(spark):
         (200, '{"observations":[1,{"Date":"2020-01-01","Value":"1"}]}', "no_valid_rows", 2, 0),
         (200, json.dumps({"observations": ['{"date":"2020-01-01","value":"1"}']}), "no_valid_rows", 1, 0),
         (200, '{"observations":[{"date":"2020-01-01","value":1e999}]}', "no_valid_rows", 1, 0),
+        (200, '{"x":1,"x":2,"observations":[{"date":"2020-01-01","value":"1"}]}', "loaded", 1, 1),
+        (200, '{"x":1,"x":2,"observations":[{"date":"2020-01-01","value":"1"},7]}', "loaded", 2, 1),
+        (200, GOOD.replace('"1"', "0." + "3" * 2000), "loaded", 1, 1),
+        (200, r'{"observations":["{~date~:~2020-01-01~,~value~:1}"]}'.replace("~", r"\u0022"), "no_valid_rows", 1, 0),
         (200, '{"observations":[]}', "empty", 0, 0),
         *((400, GOOD, "http_error", 0, 0), (None, GOOD, "http_error", 0, 0)),
     ]
@@ -45,6 +51,7 @@ def test_each_kind_of_response_gets_its_status(spark):
     without += [f'{{"observations":{value}}}' for value in ("null", "{}", '"[]"', '""', "5")]
     broken = [None, "", " ", "<html>", "null", "5", '"x"', "[]", f"[{GOOD}]", "{'observations':[]}"]
     broken += [GOOD[:-1], GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}", GOOD + "]", GOOD + "}", GOOD + ",{}]"]
+    broken += [GOOD + ',{"end_of_body":true}]} junk', '{}],"parts":[' + GOOD, '{1:2,"observations":[7]}']
     broken += [GOOD.replace('"1"', value) for value in ("NaN", "01", '"1\n', '"1\t"', '"1",')]
     cases += [(200, text, "no_observations", 0, 0) for text in without]
     cases += [(200, text, "malformed", 0, 0) for text in broken]
@@ -55,6 +62,29 @@ def test_each_kind_of_response_gets_its_status(spark):
     assert [(*cases[i][:2], *outcome) for i, *outcome in found] == cases
 
 
+@pytest.mark.parametrize("stray", ["", ",7"])
+def test_rejected_values_keep_their_spelling_whatever_else_is_in_the_array(spark, stray):
+    values = ["1e999", "2.0", "-0.10", "true", '[1e999,{"value":1.50}]', "12345678901234567890.5"]
+    texts = {value: value for value in values} | {r'" \"5\", 6]\\"': ' "5", 6]\\', '""': "", "null": None}
+    elements = ",".join(f'{{"date":20200101.0,"value":{value}}}' for value in texts)
+    landed = frame(spark, "series_payloads", [(1, "A", "2024-01-01", 200, f'{{"observations":[{elements}{stray}]}}')])
+    expected = [("20200101.0", text) for text in texts.values()] + [(None, None)] * bool(stray)
+    assert [row[1:] for row in rows_of(responses.rejects(landed), "pos", "raw_date", "raw_value")] == expected
+
+
+def test_the_size_of_a_body_changes_no_status(spark):
+    padded = F.concat(F.lit('{"notes":"'), F.repeat("series_id", 135 << 20), F.lit(f'",{GOOD[1:-2]},7]}}'))
+    landed = frame(spark, "series_payloads", [(1, "A", "2024-01-01", 200)]).repartition(1)
+    statuses = responses.statuses(responses.decode(landed.withColumn("body", padded)))
+    assert rows_of(statuses, "status", "rows_received", "rows_loaded") == [("loaded", 2, 1)]
+
+
+def test_a_rerun_without_new_fetches_parses_and_publishes_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    first = jobs.load_series(spark, odd_dir, str(tmp_path))
+    monkeypatch.delattr(responses, "decode")
+    assert jobs.load_series(spark, odd_dir, str(tmp_path)).inputFiles() == first.inputFiles()
+
+
 def test_the_load_revises_inserts_and_never_deletes(spark, tmp_path):
     stored = [("A", "2019-12-01", 9.0), ("A", "2020-01-01", 1.0), ("A", "2020-02-01", 2.0), ("B", "2020-01-01")]
     march = [("2020-03-01", "3"), ("2020-03-01", "3.9"), ("2020-03-01", "NaN")]
@@ -158,14 +188,61 @@ def test_an_integer_series_with_one_misfit_fails_whole(spark, tmp_path):
 
 def test_the_database_returns_ids_dates_and_values_exactly(strict_spark):
     rows = [("a", "1900-01-01", 0.1 + 0.2), ("A", "1900-01-01", 1e300), ("Ü'😀", "2020-03-08", None)]
-    values = frame(strict_spark, "series_stored", rows)
+    values = frame(strict_spark, "series_stored", [*rows, ("x" * 300, "2020-01-01", 1.0)])
     with embedded_database(strict_spark) as database:
         table = export.series_table(strict_spark, database, "series_values")
         table.create_if_absent()
-        assert [export.deliver(values, table) for _ in range(2)] == [(3, 0), (0, 0)]
+        assert [export.deliver(values, table) for _ in range(2)] == [(4, 0), (0, 0)]
         assert rows_of(table.read()) == rows_of(values)
 
 
+def test_each_series_gets_its_own_database_table_and_fails_alone(spark, tmp_path):
+    catalog = [
+        ("A", None, 'Odd "name"; --', "select", "FLOAT"),
+        ("B", None, "Starts", "units", "INT"),
+        ("C", None, "Huge", "units", "INT"),
+        ("D", None, "Silent", "rate", "FLOAT"),
+        ("E", None, "Clash", "date", "FLOAT"),
+    ]
+    stored = [("A", "2019-01-01", math.inf), ("A", "2020-01-01", 1.0), ("B", "2019-01-01", 3e9), ("C", "2020-01-01", 1.9)]
+    answers = {
+        "A": body(("2020-01-01", "2"), ("2020-01-01", "2.5"), ("2020-01-01", "."), ("2021-01-01", "3")),
+        "B": body(("2020-01-01", "-3.9")),
+        "C": body(("2020-01-01", "5"), ("2021-01-01", "3e9")),
+        "E": body(("2020-01-01", ".")),
+    }
+    data_dir = write_tables(tmp_path, series_catalog=catalog, series_stored=stored)
+
+    def service(request):
+        return 200, answers[request.params["series_id"]]
+
+    with embedded_database(spark) as database:
+        with pytest.raises(ValueError, match="access key"):
+            jobs.series_etl_to_database(spark, data_dir, None, database, service=service)
+        one = jobs.series_etl_to_database(spark, data_dir, ACCESS_KEY, database, "A", service)
+        assert rows_of(one, "delivery", "rows_loaded", "failure") == [("fetched", 2, None), ("stored", 2, None)]
+        report = jobs.series_etl_to_database(spark, data_dir, ACCESS_KEY, database, service=service)
+        assert rows_of(report.selectExpr("series_id", "delivery", "rows_loaded", "left(failure, 8)")) == [
+            ("A", "fetched", 2, None),
+            ("B", "fetched", 1, None),
+            ("B", "stored", 0, "a value "),
+            ("C", "fetched", 0, "a value "),
+            ("C", "stored", 1, None),
+            ("D", "fetched", 0, "http_err"),
+            ("D", "stored", 0, None),
+            ("E", "fetched", 0, "no_valid"),
+            ("E", "stored", 0, "java.sql"),
+        ]
+        assert database.read(spark, '"Starts"').dtypes == [("date", "date"), ("units", "int")]
+        assert rows_of(SeriesDatabase(spark, database).read(frame(spark, "series_catalog", catalog))) == [
+            ("Huge", date(2020, 1, 1), "units", 1, None),
+            ('Odd "name"; --', date(2019, 1, 1), "select", None, None),
+            ('Odd "name"; --', date(2020, 1, 1), "select", None, 2.5),
+            ('Odd "name"; --', date(2021, 1, 1), "select", None, 3.0),
+            ("Starts", date(2020, 1, 1), "units", -3, None),
+        ]
+
+
 def test_reports_can_read_the_loaded_table_instead_of_the_responses(spark, odd_dir, empty_dir, tmp_path):
     jobs.load_series(spark, odd_dir, str(tmp_path))
     from_table = jobs.series_growth_rates(spark, empty_dir, loaded_in=str(tmp_path))
@@ -181,6 +258,13 @@ def test_gaps_follow_the_frequency_and_spare_the_weekends_of_a_weekday_series(sp
     ]
 
 
+@pytest.mark.parametrize(("months", "missing"), [(1, 36), (3, 12), (12, 3)])
+def test_a_gap_of_three_years_is_counted_in_calendar_periods(spark, months, missing):
+    years = (2008, 2009, 2010, 2011, 2015)
+    rows = [("A", date(year, month, 1), 1.0) for year in years for month in range(1, 13, months)]
+    assert rows_of(analysis.gaps(frame(spark, "series_stored", rows)), "missing_periods") == [(missing,)]
+
+
 def test_yearly_growth_needs_the_exact_day_and_leap_days_look_at_february_28(spark):
     days = {"2019-02-28": -2.0, "2020-02-28": 0.0, "2020-02-29": 1.0, "2021-02-28": 3.0, "2021-03-01": 6.0}
     values = frame(spark, "series_stored", [("A", day, value) for day, value in days.items()])
