@@ -2,19 +2,20 @@
 
 A call applies the files that are new since the last call with the same `output_dir`, in batches of
 `files_per_batch`, and returns the table it keeps. The result depends neither on the order of
-arrival nor on batches and restarts.
+arrival nor on batches and restarts, as long as they share the `run_time` that fills missing times.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.cleaning import Cleaning, CleaningRules
 from tallyworks.plans.patients.trends import weekly_counts
-from tallyworks.plans.retail.rules import CUSTOMERS, DEFAULT_RUN_TIME, ORDER_ITEMS, ORDERS
+from tallyworks.plans.retail.rules import CUSTOMERS, ORDER_ITEMS, ORDERS
 from tallyworks.plans.series.load import SeriesTables
+from tallyworks.run_times import default_run_time
 from tallyworks.sources.raw import read_table, read_tables, stream_table
 from tallyworks.sources.table import Table
 from tallyworks.streaming import updates
@@ -45,13 +46,13 @@ def stream_series_failures(
 
 
 def _stream_cleaner(
-    rules: CleaningRules, raw: DataFrame, output_dir: str | None, run_time: datetime
+    rules: CleaningRules, partition: Column, raw: DataFrame, output_dir: str | None, run_time: datetime | None = None
 ) -> DataFrame:
     spark = raw.sparkSession
-    repaired = Cleaning(raw, rules, run_time).repaired
+    repaired = Cleaning(raw, rules, run_time or default_run_time()).repaired
     table = Table(spark, f"{output_folder(spark, output_dir)}/{rules.table}")
     table.create_if_absent(repaired.schema)
-    return consume(repaired, table, lambda batch, _: table.upsert(batch, rules.duplicates))
+    return consume(repaired, table, lambda batch, _: table.upsert_partitions(batch, rules.duplicates, partition))
 
 
 def stream_clean_customers(
@@ -59,11 +60,12 @@ def stream_clean_customers(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Clean customers as they arrive; a late but older account displaces the one kept so far."""
     raw = stream_table(spark, data_dir, CUSTOMERS.table, files_per_batch)
-    return _stream_cleaner(CUSTOMERS, raw, output_dir, run_time)
+    partition = updates.hash_bucket(CUSTOMERS.duplicates.key_struct())
+    return _stream_cleaner(CUSTOMERS, partition, raw, output_dir, run_time)
 
 
 def stream_clean_order_items(
@@ -71,7 +73,7 @@ def stream_clean_order_items(
 ) -> DataFrame:
     """Clean order lines as they arrive, and keep the table free of repeats across batches."""
     raw = stream_table(spark, data_dir, ORDER_ITEMS.table, files_per_batch)
-    return _stream_cleaner(ORDER_ITEMS, raw, output_dir, DEFAULT_RUN_TIME)
+    return _stream_cleaner(ORDER_ITEMS, updates.id_block("order_id"), raw, output_dir)
 
 
 def stream_daily_order_totals(
@@ -79,10 +81,10 @@ def stream_daily_order_totals(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Keep daily order counts and amounts current, although orders come late and more than once."""
-    folder = output_folder(spark, output_dir)
+    folder, run_time = output_folder(spark, output_dir), run_time or default_run_time()
     kept, totals = Table(spark, f"{folder}/kept_orders"), Table(spark, f"{folder}/daily_order_totals")
     totals.create_if_absent(StructType.fromDDL(updates.DAILY_TOTALS_SCHEMA))
 

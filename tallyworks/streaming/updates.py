@@ -2,9 +2,10 @@
 
 No stream has a watermark, since a revision or an older duplicate can arrive any time later. What
 must be remembered about earlier batches is therefore kept in tables, where it can be of any size.
+Those that grow with the input are partitioned, and a batch reads and rewrites only the partitions it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.cleaning import Cleaning
@@ -14,6 +15,7 @@ from tallyworks.plans.businesses.oldest import record_holders
 from tallyworks.plans.retail.rules import reporting_currency
 from tallyworks.plans.series import history, responses
 from tallyworks.sources.table import Table
+from tallyworks.workspace import materialize
 
 DAILY_TOTALS_SCHEMA = "order_day date, currency string, order_count bigint, total_amount double"
 FAILURES_SCHEMA = (
@@ -21,8 +23,11 @@ FAILURES_SCHEMA = (
     "last_loaded_at timestamp_ntz, failures_since bigint"
 )
 
-# The day follows from the duplicate key; naming it lets a filter on days reach the scan.
-_FIRST_SUBMISSION = OnePerKey(key=["order_day", "duplicate_key"], by=["order_id"])
+_HASH_BUCKETS = 32
+_IDS_PER_BLOCK = 1_000_000
+_ID_BLOCKS = 4096
+
+_FIRST_SUBMISSION = OnePerKey(key=["duplicate_key"], by=["order_id"])
 # Counts only grow, so the row that has counted the most is the newest.
 _NEWEST_STREAK = OnePerKey(key=["series_id"], by=["fetches"], highest=True)
 NEWEST_WEEKLY_COUNTS = OnePerKey(
@@ -30,8 +35,18 @@ NEWEST_WEEKLY_COUNTS = OnePerKey(
 )
 
 
+def hash_bucket(key: Column | str) -> Column:
+    """A partition for keys that arrive in no order."""
+    return F.pmod(F.xxhash64(key), _HASH_BUCKETS)
+
+
+def id_block(id_column: str) -> Column:
+    """A partition for ids that mostly grow, so that a batch touches few."""
+    return F.pmod(F.expr(f"coalesce({id_column}, 0) DIV {_IDS_PER_BLOCK}"), _ID_BLOCKS)
+
+
 def update_daily_totals(orders: Cleaning, kept_orders: Table, totals: Table) -> None:
-    """Remember the arriving orders, and total the days that they fall on anew.
+    """Remember the arriving orders, and total the months that they fall in anew.
 
     A late first submission can displace an order with another amount or currency, so adding to the
     totals would not do.
@@ -43,15 +58,11 @@ def update_daily_totals(orders: Cleaning, kept_orders: Table, totals: Table) ->
         reporting_currency(),
         "order_total",
     )
-    kept_orders.upsert(arrivals, _FIRST_SUBMISSION)
-
-    # One value per calendar day at most, whatever the size of the batch.
-    days = arrivals.select(F.col("order_day").cast("string")).distinct().collect()
-    if not days:
-        return
-    touched = F.expr("order_day IN ({})".format(", ".join(f"DATE '{day}'" for (day,) in days)))
+    month = F.year("order_day") * 100 + F.month("order_day")
+    months = kept_orders.upsert_partitions(arrivals, _FIRST_SUBMISSION, month)
+    touched = month.isin(months)
     fresh = (
-        kept_orders.read()
+        kept_orders.read(months)
         .where(touched)
         .groupBy("order_day", "currency")
         .agg(F.count("*").alias("order_count"), F.sum("order_total").alias("total_amount"))
@@ -61,9 +72,10 @@ def update_daily_totals(orders: Cleaning, kept_orders: Table, totals: Table) ->
 
 def update_failure_streaks(payloads: DataFrame, seen_fetches: Table, streaks: Table) -> None:
     """Remember how the arriving fetches fared, and sum up their series anew."""
-    seen_fetches.upsert(responses.statuses(responses.decode(payloads)), responses.ONE_DELIVERY)
-    arrived = payloads.select("series_id").distinct()
-    fetches = skew_safe_join(seen_fetches.read(), arrived, "series_id", "left_semi", spread_by="fetch_id")
+    statuses = materialize(responses.statuses(responses.decode(payloads)), "fetch-statuses")
+    buckets = seen_fetches.upsert_partitions(statuses, responses.ONE_DELIVERY, hash_bucket("series_id"))
+    arrived = statuses.select("series_id").distinct()
+    fetches = skew_safe_join(seen_fetches.read(buckets), arrived, "series_id", "left_semi", spread_by="fetch_id")
     streaks.upsert(history.failure_streaks(fetches), _NEWEST_STREAK)
 
 

@@ -1,14 +1,16 @@
 """The shapes of the physical plans that the cost at scale depends on."""
 
 import re
+from datetime import datetime
 
 import pytest
 
+from tallyworks.operators import hot_keys
 from tallyworks.operators.cleaning import Cleaning
 from tallyworks.plans.businesses import jobs as businesses
 from tallyworks.plans.patients import jobs as patients
 from tallyworks.plans.retail import jobs as retail
-from tallyworks.plans.retail.rules import ALL_TABLES, DEFAULT_RUN_TIME
+from tallyworks.plans.retail.rules import ALL_TABLES
 from tallyworks.plans.series import jobs as series
 from tallyworks.sources.raw import read_table
 from tests.support import final_plan
@@ -21,7 +23,7 @@ def shuffle_keys(plan: str) -> list[str]:
 
 @pytest.mark.parametrize("rules", ALL_TABLES, ids=lambda rules: rules.table)
 def test_a_cleaner_is_one_scan_and_one_shuffle_with_copies_dropped_before_it(spark, odd_dir, rules):
-    plan = final_plan(Cleaning(read_table(spark, odd_dir, rules.table), rules, DEFAULT_RUN_TIME).cleaned)
+    plan = final_plan(Cleaning(read_table(spark, odd_dir, rules.table), rules, datetime.now()).cleaned)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
     assert "Python" not in plan
@@ -41,7 +43,9 @@ def test_a_cleaner_is_one_scan_and_one_shuffle_with_copies_dropped_before_it(spa
 )
 def test_series_reports_parse_once_and_need_no_join(spark, odd_dir, job, shuffles):
     plan = final_plan(job(spark, odd_dir))
-    assert (plan.count("from_json"), plan.count("Exchange"), plan.count("Join")) == (1, shuffles, 0)
+    assert (len(re.findall(r"FileScan.*body", plan)), plan.count("Exchange"), plan.count("Join")) == (1, shuffles, 0)
+    # One reader sees every body, and the four steps for irregular ones stand behind a condition.
+    assert plan.count("from_json") == 5 and len(re.findall(r"^(?:(?!CASE WHEN).)*from_json", plan, re.MULTILINE)) == 1
 
 
 def test_the_admission_filter_reaches_the_scan(spark, odd_dir):
@@ -70,3 +74,14 @@ def test_only_a_series_with_many_of_the_fetches_is_compared_hour_by_hour(strict_
     hourly = r"Exchange hashpartitioning\(series_id#\w+, obs_date#\w+, hour"
     assert re.search(hourly, final_plan(series.series_merge_counts(strict_spark, odd_dir)))
     assert not re.search(hourly, final_plan(series.series_merge_counts(strict_spark, sample_dir)))
+
+
+def test_the_order_lines_are_scanned_once_for_hot_keys_and_once_for_the_report(strict_spark, odd_dir, monkeypatch):
+    probed, measure = [], hot_keys.input_bytes
+    monkeypatch.setattr(hot_keys, "input_bytes", lambda rows: probed.extend(rows.inputFiles()) or measure(rows))
+    plan = final_plan(retail.monthly_category_revenue(strict_spark, odd_dir))
+    assert str(probed).count("retail_order_items") == 1 == len(re.findall(r"FileScan.*order_item_id", plan))
+
+
+def test_a_loaded_table_is_read_without_a_shuffle(spark, odd_dir):
+    assert "Exchange" not in final_plan(series.load_series(spark, odd_dir))

@@ -17,7 +17,7 @@ from tallyworks.operators.constraints import ConstraintError
 from tallyworks.operators.dedup import OnePerKey
 from tallyworks.sources import service
 from tallyworks.sources.csv_files import read_csv, write_csv
-from tallyworks.sources.database import DatabaseTable, embedded_database
+from tallyworks.sources.database import Database, DatabaseTable, embedded_database
 from tallyworks.sources.error_log import logging_failures
 from tallyworks.sources.raw import SchemaError, check_columns
 from tallyworks.sources.table import Table
@@ -77,20 +77,22 @@ def test_upserts_keep_the_preferred_row_in_any_order(spark, table):
         table.upsert(revision(spark, ids, number), NEWEST)
     expected = [(0, 3), (1, 2), (2, 2), (3, 1), (4, 1)]
     assert rows_of(table.read()) == expected
-    with pytest.raises(ValueError, match="compact it first"):
-        table.append(revision(spark, range(1), 9))
 
     (folder,) = table.compact().version().folders
     assert rows_of(spark.read.parquet(f"{table.path}/data/{folder}")) == expected
     assert len(table.unused_folders()) == 4 and folder not in str(table.unused_folders())
 
 
-def test_small_upserts_leave_a_large_table_alone_and_few_folders(spark, table):
-    (base,) = table.replace(revision(spark, range(100_000), 0)).version().folders
-    for number in range(1, 10):
-        table.upsert(revision(spark, range(number, number + 1), number), NEWEST)
-    assert base in table.version().folders and len(table.version().folders) <= 5
-    assert table.read().agg(F.count("*"), F.sum("revision")).first() == (100_000, 45)
+def test_small_upserts_leave_the_other_partitions_alone(spark, table):
+    block = F.expr("id DIV 10000")
+    table.replace(revision(spark, range(100_000), 0))
+    assert table.upsert_partitions(revision(spark, range(1), 1), NEWEST, block) == [0]
+    before = set(table.version().folders)
+    assert table.upsert_partitions(revision(spark, range(30_000, 30_002), 5), NEWEST, block) == [3]
+    assert len(before) == len(table.version().folders) == 10 and len(before - set(table.version().folders)) == 1
+    assert table.read().agg(F.count("*"), F.sum("revision")).first() == (100_000, 11)
+    assert table.read([3, 77]).agg(F.count("*"), F.sum("revision")).first() == (10_000, 10)
+    assert table.read().columns == ["id", "revision"] and len(table.unused_folders()) == 2
 
 
 def test_an_append_after_a_stale_version_is_refused(spark, table):
@@ -118,6 +120,15 @@ def test_concurrent_failures_get_consecutive_log_ids(table):
     }
 
 
+def test_a_log_that_never_takes_a_row_gives_up_and_the_error_still_comes(table, monkeypatch):
+    def refuse(*arguments, **options):
+        raise FileExistsError
+
+    monkeypatch.setattr(Table, "append", refuse)
+    with pytest.raises(ValueError, match="could not be logged"), logging_failures(table, "job", ""):
+        raise ValueError("broken")
+
+
 def test_input_columns_are_checked(spark):
     items = frame(spark, "retail_order_items", [])
     check_columns(items.withColumns({"quantity": F.lit(1), "order_id": F.lit(1), "x": F.lit(1)}), "retail_order_items")
@@ -161,6 +172,22 @@ def test_a_wrong_header_or_record_fails_the_csv_read(spark, tmp_path, content):
         read_csv(spark, str(tmp_path / "bad.csv"), "a string, n int").collect()
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_the_line_ending_of_a_csv_file_is_taken_from_its_header(spark, tmp_path, ending):
+    file = tmp_path / "a delivery.csv"
+    file.write_bytes(ending.join(["a,n", '"x\ny",1', "z,", ""]).encode())
+    assert rows_of(read_csv(spark, str(file), "a string, n int")) == [("x\ny", 1), ("z", None)]
+
+
+def test_a_csv_file_without_quoted_line_breaks_can_be_shared_by_tasks(spark, tmp_path):
+    session, file = spark.newSession(), tmp_path / "large.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    file.write_bytes(("a,n\r\n" + "".join(f'"a, ""b""",{n}\r\n' for n in range(5000))).encode())
+    whole, split = (read_csv(session, str(file), "a string, n int", splittable=chosen) for chosen in (False, True))
+    assert rows_of(whole) == rows_of(split) == [('a, "b"', n) for n in range(5000)]
+    assert split.select(F.spark_partition_id()).distinct().count() > 3
+
+
 @pytest.fixture
 def prices(spark):
     with embedded_database(spark) as database:
@@ -175,8 +202,8 @@ def upsert(table, *rows):
 
 
 def test_database_upserts_send_only_changes_and_bear_rows_staged_twice(prices, monkeypatch):
-    stage = DatabaseTable._stage
-    monkeypatch.setattr(DatabaseTable, "_stage", lambda self, rows, name: stage(self, rows.union(rows), name))
+    staged = Database.staged
+    monkeypatch.setattr(Database, "staged", lambda self, rows, *details: staged(self, rows.union(rows), *details))
     assert upsert(prices, ("a", 1, 10), ("a", 2, 20), ("a", 3, None), ("a", 4, None)) == (4, 0)
     assert upsert(prices, ("a", 2, None), ("a", 3, 30), ("a", 4, None), ("b", 1, 40)) == (1, 2)
     assert rows_of(prices.read()) == [("a", 1, 10), ("a", 2, None), ("a", 3, 30), ("a", 4, None), ("b", 1, 40)]

@@ -1,5 +1,7 @@
 """Streams must end at the batch result whatever the arrival order, batches and stops."""
 
+import os
+import time
 from pathlib import Path
 from random import Random
 
@@ -25,10 +27,12 @@ STREAMED_TABLES = {
 }
 
 
-def land(folder: Path, table: str, rows: list) -> None:
+def land(folder: Path, table: str, rows: list, days_old: int = 0) -> None:
     landing = folder / f"{table}.parquet"
     landing.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+    file = landing / f"{len(list(landing.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), file)
+    os.utime(file, (time.time() - days_old * 86_400,) * 2)
 
 
 def consume_and_crash(stream, table, apply_batch, *options):
@@ -42,7 +46,7 @@ def consume_and_crash(stream, table, apply_batch, *options):
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_a_stream_is_current_after_each_run_and_survives_a_crash(spark, tmp_path, monkeypatch, name, table):
+def test_a_stream_is_current_despite_a_crash_and_a_year_old_file(spark, tmp_path, monkeypatch, name, table):
     tables = odd_tables(seed=2)
     rows = tables.pop(table)
     Random(0).shuffle(rows)
@@ -56,7 +60,7 @@ def test_a_stream_is_current_after_each_run_and_survives_a_crash(spark, tmp_path
     assert_same_result(run(), run_sql(sql, str(raw)))
 
     land(raw, table, rows[1::3])
-    land(raw, table, rows[2::3])
+    land(raw, table, rows[2::3], days_old=365)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="the power is cut"):
         patch.setattr(jobs, "consume", consume_and_crash)
         run()
@@ -84,6 +88,17 @@ def test_a_late_first_submission_takes_its_order_out_of_the_old_currency(spark,
     assert totals() == [("GBP", 1, 123457.2), ("USD", 1, 1)]
 
 
+def test_a_batch_of_one_day_opens_no_other_month(spark, tmp_path):
+    def totals(*orders):
+        land(tmp_path, "retail_orders", list(orders))
+        return rows_of(jobs.stream_daily_order_totals(spark, str(tmp_path), str(tmp_path)), "order_count", "total_amount")
+
+    assert totals((1, 1, "2020-01-31", "paid", 1.0), (2, 1, "2020-02-01", "paid", 2.0)) == [(1, 1), (1, 2)]
+    (january,) = tmp_path.glob("kept_orders/data/*/*=202001/*.parquet")
+    january.write_text("made up for the test: reading this file would fail")
+    assert totals((3, 2, "2020-02-01", "paid", 4.0)) == [(1, 1), (2, 6)]
+
+
 def test_a_stream_waits_for_its_first_file_and_refuses_one_without_its_columns(spark, tmp_path):
     landing = tmp_path / "retail_customers.parquet"
     landing.mkdir()
