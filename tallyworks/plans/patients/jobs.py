@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.patients import cohorts, models, outcomes, trends
+from tallyworks.plans.patients import cohorts, dashboard, models, outcomes, trends
 from tallyworks.sources.raw import read_table
+from tallyworks.workspace import output_folder
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,16 @@ def hospitalizations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.hospitalizations(_reports(spark, data_dir))
 
 
+def latest_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce repeated and outcome-less reports to one per patient, so that cohorts can count people."""
+    return dashboard.latest_reports(_reports(spark, data_dir))
+
+
+def patient_event_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh the case dashboard: death and admission cohorts of people, a calendar, and the events keyed to it."""
+    return dashboard.refresh(_reports(spark, data_dir), output_folder(spark, output_dir)).read()
+
+
 def patient_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports whose flags and dates contradict each other and so distort the cohorts."""
     return cohorts.conflicts(_reports(spark, data_dir))

@@ -1,5 +1,7 @@
 """The patient results in DuckDB SQL over a view named `covid_patients`."""
 
+from tallyworks.sources.raw import declared_types
+
 _REPORTS = """
 WITH reports AS (
     SELECT * REPLACE (lower(rtrim(region, ' ')) AS region),
@@ -21,6 +23,28 @@ FROM covid_patients WHERE rtrim(recovered, ' ') ILIKE 'no'
 
 HOSPITALIZATIONS = "SELECT * FROM covid_patients WHERE hospital_admission_date IS NOT NULL"
 
+LATEST_CASE_REPORTS = f"""
+SELECT * REPLACE ((sum(report_count) OVER person)::BIGINT AS report_count)
+FROM (SELECT *, count(*) AS report_count FROM covid_patients GROUP BY ALL) r
+WINDOW person AS (PARTITION BY patient_id, if(patient_id IS NULL, r, NULL))
+QUALIFY row_number() OVER (person ORDER BY
+    coalesce(lower(rtrim(recovered, ' ')) IN ('yes', 'no'), false) DESC,
+    greatest(date_of_infection, hospital_admission_date, hospital_discharge_date, date_of_recovery,
+             date_of_reinfection) DESC NULLS LAST,
+    {", ".join(f"{column} DESC NULLS LAST" for column in declared_types("covid_patients"))}) = 1
+"""
+
+PATIENT_EVENT_FACTS = f"""
+WITH kept AS ({LATEST_CASE_REPORTS})
+SELECT patient_id, event_type, event_date, strftime(event_date, '%Y%m%d')::INTEGER AS date_key,
+       lower(rtrim(region, ' ')) AS region
+FROM (SELECT *, 'infection' AS event_type, date_of_infection AS event_date FROM kept
+      UNION ALL SELECT *, 'reinfection', date_of_reinfection FROM kept WHERE date_of_reinfection IS NOT NULL
+      UNION ALL SELECT *, 'admission', hospital_admission_date FROM kept WHERE hospital_admission_date IS NOT NULL
+      UNION ALL SELECT *, 'death', coalesce(date_of_reinfection, date_of_infection)
+                FROM kept WHERE rtrim(recovered, ' ') ILIKE 'no')
+"""
+
 _CONFLICTS = {
     "hospitalized_without_date": "rtrim(hospitalized, ' ') ILIKE 'yes' AND hospital_admission_date IS NULL",
     "admission_without_flag": "rtrim(hospitalized, ' ') ILIKE 'no' AND hospital_admission_date IS NOT NULL",
