@@ -35,9 +35,11 @@ OPENING_WORDS = """
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 
 # Words, numbers, unit signs, and single characters of the scripts that are written without spaces.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]++|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°぀-鿿]"
+_TOKEN = r"[a-z[\p{L}\p{M}&&[^぀-鿿]]]++|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°぀-鿿]"
 # An index of at most this much text, counting 16 more bytes per token, is sent to every executor.
 _BROADCAST_BYTES = 64 << 20
+# This many windows in a row share a core, so a core that no item has rules them all out.
+_WINDOWS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -62,10 +64,9 @@ def tokens_and_template(rows: DataFrame, key: Column | str) -> DataFrame:
     """`key`, the case-folded `tokens` of `text`, and the `template`, which has placeholders for the slots."""
 
     def canonical(written: Column, token: Column) -> Column:
-        initial = F.ascii(token)
-        capitalised = (F.ascii(written) == initial) & (written != token)
+        capitalised = token.startswith(F.substring(written, 1, 1)) & (written != token)
         return (
-            F.when(initial.between(ord("0"), ord("9")) | _is_one_of(token, NUMBER_WORDS), NUMBER)
+            F.when(token.between("0", ":") | _is_one_of(token, NUMBER_WORDS), NUMBER)
             .when(_is_one_of(token, [word + plural for word in UNIT_WORDS for plural in ("", "s")]), UNIT)
             .when(capitalised & ~_is_one_of(token, OPENING_WORDS), NAME)
             .otherwise(token)
@@ -113,11 +114,23 @@ def _window(column: str) -> Column:
     return F.slice(column, F.col("start"), F.col("width"))
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """Two rows per window of `width` tokens: one keyed by the tokens and one by the template."""
-    last = F.size("tokens") - F.col("width") + 1
-    placed = texts.withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
-    return placed.withColumn("key", F.explode(F.array(F.xxhash64(_window("tokens")), F.xxhash64(_window("template")))))
+def _views(texts: DataFrame) -> DataFrame:
+    """Each text twice, with its tokens and with its template as the `view`, and the `last` start of a window."""
+    views = texts.select("*", F.posexplode(F.array("tokens", "template")).alias("view_no", "view"))
+    return views.withColumn("last", F.size("view") - F.col("width") + 1)
+
+
+def _positions(first: Column, last: Column, step: int = 1) -> Column:
+    return F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
+
+
+def _stride(rules: LeakRules) -> int:
+    return max(1, min(_WINDOWS_PER_CORE, rules.window, rules.min_item_tokens))
+
+
+def _core_key(start: Column, rules: LeakRules) -> Column:
+    """The hash of what the windows that start at `start`, or less than a stride before, have in common."""
+    return F.xxhash64(F.slice("view", start, F.col("width") - _stride(rules) + 1))
 
 
 def _item_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
@@ -125,10 +138,12 @@ def _item_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = stage(tokens_and_template(benchmark.select("item_id", "text").distinct(), item), "items")
     items = items.withColumn("length", F.size("tokens")).where(F.col("length") >= max(rules.min_item_tokens, 1))
-    windows = _windows(items.withColumn("width", F.least("length", F.lit(rules.window))))
-    wordy = 2 * F.size(F.filter(_window("template"), _is_slot)) <= F.col("width")
-    return windows.where(wordy | (F.col("key") == F.xxhash64(_window("tokens")))).select(
-        "key",
+    windows = _views(items.withColumn("width", F.least("length", F.lit(rules.window))))
+    windows = windows.withColumn("start", _positions(F.lit(1), F.col("last")))
+    slots = F.size(F.filter(_window("template"), _is_slot))
+    return windows.where((F.col("view_no") == 0) | slots.between(1, F.col("width") / 2)).select(
+        F.xxhash64(_window("view")).alias("key"),
+        F.array(*(_core_key(F.col("start") + i, rules) for i in range(_stride(rules)))).alias("cores"),
         "item",
         "length",
         F.col("start").alias("item_start"),
@@ -138,16 +153,22 @@ def _item_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    index = stage(_item_index(benchmark, rules).distinct(), "item-windows")
+    index = stage(_item_index(benchmark, rules), "item-windows")
     row_bytes = F.octet_length(F.array_join("expected", "")) + 16 * F.size("expected")
     widths, index_bytes = index.agg(F.collect_set(F.size("expected")), F.sum(row_bytes)).first()
-
     texts = tokens_and_template(ids_and_texts(docs), document_key())
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
-    windows = windows.select("key", "document", "start", _window("tokens").alias("found"))
-    if (index_bytes or 0) <= _BROADCAST_BYTES:
-        return windows.join(F.broadcast(index), "key")
-    return skew_safe_join(windows, index, "key", spread_by="document")
+    views = _views(texts.withColumn("width", F.explode(F.lit(widths).cast("array<int>"))))
+    window = F.xxhash64(_window("view")).alias("key"), "document", "start", _window("tokens").alias("found")
+    if (index_bytes or 0) > _BROADCAST_BYTES:
+        windows = views.withColumn("start", _positions(F.lit(1), F.col("last")))
+        return skew_safe_join(windows.select(*window), index, "key", spread_by="document")
+
+    stride, core = _stride(rules), F.col("core")
+    known = F.broadcast(index.select(F.explode("cores").alias("known")).distinct())
+    cores = views.withColumn("core", _positions(F.lit(stride), F.col("last") + stride - 1, stride))
+    cores = cores.join(known, _core_key(core, rules) == F.col("known"), "left_semi")
+    windows = cores.withColumn("start", _positions(core - stride + 1, F.least(core, "last")))
+    return windows.select(*window).join(F.broadcast(index), "key")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
