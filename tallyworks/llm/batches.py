@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_REMEMBERED_WORDS = 500_000
+
 
 def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `text_bytes` of `text` plus one row. No text is cut."""
@@ -34,3 +36,20 @@ def encode_by_word(
     words = words.dictionary_encode()
     ids = encode_words(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, text_bounds)), ids.values)
+
+
+def remembering(encode_words: Callable[[pa.Array], pa.ListArray]) -> Callable[[pa.Array], pa.ListArray]:
+    """`encode_words`, but asked only for words that it hasn't seen. The first ones, which are the common, are kept."""
+    known_words, known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(words: pa.Array) -> pa.ListArray:
+        nonlocal known_words, known_ids
+        places = pc.index_in(words, known_words)
+        new = words.filter(places.is_null())
+        ids = pa.concat_arrays([known_ids, encode_words(new)])
+        places = pc.replace_with_mask(places, places.is_null(), np.arange(len(known_ids), len(ids), dtype=np.int32))
+        if len(ids) <= _REMEMBERED_WORDS:
+            known_words, known_ids = pa.concat_arrays([known_words, new]), ids
+        return ids.take(places)
+
+    return encode

@@ -27,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import bounded, encode_by_word
+from tallyworks.llm.batches import bounded, encode_by_word, remembering
 from tallyworks.llm.expressions import constant
 from tallyworks.llm.staging import range_starts, stage
 from tallyworks.sources import files
@@ -163,6 +163,7 @@ def _token_stream(docs: DataFrame, ranks: dict[bytes, int], end_token: int, toke
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shipped.value, special_tokens={})
 
+        @remembering
         def encode_words(words: pa.Array) -> pa.ListArray:
             return pa.array(map(encoding.encode_ordinary, words.to_pylist()), pa.list_(pa.int32()), size=len(words))
 
