@@ -3,8 +3,9 @@
 1. Equal lines collapse into one, which gets a MinHash signature of its character shingles, cut into bands.
 2. Every line of a band's bucket is verified against the bucket's most copied line, and union-find joins
    those that pass. That settles pairs, and crowds of near copies, in linear time.
-3. Where a bucket still holds several sets, its lines may yet be linked among themselves. Rather than try all
-   their pairs, a prefix filter proposes those that share rare enough shingles. It misses none.
+3. Where a bucket still holds several sets, its lines may yet be linked among themselves. A handful are
+   verified across their sets. In a crowd, a prefix filter proposes the pairs that share rare enough
+   shingles, which misses none and never lists them all.
 4. Of all occurrences of the lines of a set, the first stays.
 """
 
@@ -23,7 +24,9 @@ from tallyworks.operators.joins import skew_safe_join
 
 _CHAR_BYTES = 2
 # Shingles reach the aggregation in groups, since updating its minima costs more than hashing.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 24
+# In buckets of more lines than this, the prefix filter is cheaper than verifying each against the others.
+_CROWD = 16
 _ROUNDING = 1e-9
 
 
@@ -89,20 +92,31 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
     banded = stage(_banded(distinct, matching), "line-bands")
     members = stage(_shared_buckets(banded), "line-buckets")
-    texts = stage(distinct.drop("copies").join(members, "line_id", "left_semi"), "candidate-lines")
-    roots = _similar_sets(members, texts, matching)
 
-    copied = banded.where("copies > 1").select("line_id")
-    sets = copied.join(roots.toDF("line_id", "root"), "line_id", "full")
-    sets = stage(sets.select("line_id", F.coalesce("root", "line_id").alias("root")), "line-sets")
+    copied = banded.where("copies > 1").select("line_id", F.lit(False).alias("is_candidate"))
+    suspects = copied.union(members.select("line_id", F.lit(True)))
+    suspects = suspects.groupBy("line_id").agg(F.bool_or("is_candidate").alias("is_candidate"))
     places = stage(lines.select("line_id", F.struct("document", "line_no").alias("place")), "line-places")
-    places = stage(skew_safe_join(places, sets, "line_id", spread_by="place").drop("line_id"), "repeated-places")
+    places = stage(skew_safe_join(places, suspects, "line_id", spread_by="place"), "suspect-places")
+    roots = _similar_sets(members, _texts(docs, places.where("is_candidate")), matching)
+
+    places = stage(to_roots(places.select(F.col("line_id").alias("root"), "place"), "root", roots, "place"), "sets")
     firsts = places.groupBy("root").agg(F.min("place").alias("first"))
     later = skew_safe_join(places, firsts, "root", spread_by="place").where("place != first")
     removed = F.sort_array(F.collect_set("place.line_no")).alias("removed_lines")
     return stage(later.groupBy("place.document").agg(removed), "removed-lines")
 
 
+def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """Each `line_id` of the places with its `line`, cut from the first document that has it."""
+    firsts = places.groupBy("line_id").agg(F.min("place").alias("place"))
+    wanted = firsts.groupBy("place.document").agg(F.collect_set(F.struct("line_id", "place.line_no")).alias("wanted"))
+    sources = docs.select(document_key(), "text").join(wanted, "document")
+    lines = sources.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("wanted"))
+    lines = lines.select("line_id", _stripped(F.col("lines")[F.col("line_no")]).alias("line"))
+    return stage(lines.distinct(), "candidate-lines")
+
+
 def _encoded(line: str) -> Column:
     """Fixed-width characters, which can be cut in constant time where UTF-8 has to be read from its start."""
     return F.encode(line, "UTF-16LE")
@@ -154,16 +168,22 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
 
 def _similar_sets(members: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """`(node, root)` for the lines that are like another."""
-    pivots = members.groupBy("bucket").agg(F.max_by("line_id", F.struct("copies", "line_id")).alias("pivot"))
+    pivot = F.max_by("line_id", F.struct("copies", "line_id")).alias("pivot")
+    pivots = members.groupBy("bucket").agg(pivot, F.count("*").alias("lines"))
     others = skew_safe_join(members, pivots, "bucket", spread_by="line_id").where("line_id != pivot")
     others = stage(others.drop("copies"), "pivot-pairs", members.count())
     roots = find_roots(_verified(others.select("line_id", "pivot"), texts, matching))
 
+    # The one other line of a bucket of two has nothing left to meet.
+    others = others.where("lines > 2").drop("lines", "pivot")
     rooted = to_roots(others.withColumn("root", F.col("line_id")), "root", roots, spread_by="bucket")
-    unsettled = stage(_in_mixed_buckets(stage(rooted, "rooted-buckets")).select("line_id", "root").distinct(), "unsettled")
-    links = _verified(_prefix_pairs(unsettled.join(texts, "line_id"), matching), texts, matching)
+    unsettled = stage(_in_mixed_buckets(stage(rooted, "rooted-buckets")), "mixed-buckets")
+    a, b = (unsettled.where(F.col("crowd") <= _CROWD).alias(side) for side in "ab")
+    few = a.join(b, "bucket").where("a.root < b.root").select("a.line_id", "b.line_id")
+    crowded = unsettled.where(F.col("crowd") > _CROWD).select("line_id", "root").distinct()
+    links = _verified(few.union(_prefix_pairs(crowded.join(texts, "line_id"), matching)), texts, matching)
     merges = find_roots(to_roots(to_roots(links, "a", roots, spread_by="b"), "b", roots, spread_by="a"))
-    return to_roots(roots, "root", merges, spread_by="node").union(merges).distinct()
+    return stage(to_roots(roots, "root", merges, spread_by="node").union(merges).distinct(), "line-roots")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -180,9 +200,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several sets, with the root of the bucket's `largest` set."""
-    sets = members.groupBy("bucket", "root").count().groupBy("bucket")
-    mixed = sets.agg(F.count("*").alias("sets"), F.max_by("root", F.struct("count", "root")).alias("largest"))
+    """The members of buckets that hold several sets, with their number as `crowd` and the `largest` set's root."""
+    mixed = members.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.count("*").alias("sets"),
+        F.sum("count").alias("crowd"),
+        F.max_by("root", F.struct("count", "root")).alias("largest"),
+    )
     return skew_safe_join(members, mixed.where("sets > 1").drop("sets"), "bucket", spread_by="line_id")
 
 
@@ -198,10 +221,12 @@ def _prefix_pairs(lines: DataFrame, matching: LineMatching) -> DataFrame:
     shingles = lines.select("line_id", F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("lines"), F.bit_xor("line_id").alias("bucket"))
     entries = skew_safe_join(shingles, shared.where("lines > 1"), "shingle", spread_by="line_id")
-    common_first = Window.partitionBy("line_id").orderBy(F.desc("lines"), "bucket")
-    entries = entries.groupBy("line_id", "lines", "bucket").count().withColumn("reach", F.sum("count").over(common_first))
-    entries = entries.join(lines.drop("shingles"), "line_id")
-    entries = stage(entries.where(F.col("reach") >= (matching.threshold - _ROUNDING) * F.col("size")), "prefixes")
+    rare_first = F.sort_array(F.collect_list(F.struct("lines", "bucket"))).alias("shared")
+    ordered = entries.repartition("line_id").groupBy("line_id").agg(rare_first).join(lines.drop("shingles"), "line_id")
+    least_reach = F.ceil((matching.threshold - _ROUNDING) * F.col("size")).cast("int")
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_reach + 1, F.lit(0)))["bucket"]
+    entries = ordered.select("*", F.posexplode(prefix).alias("place", "bucket")).groupBy("line_id", "root", "size", "bucket")
+    entries = stage(entries.agg(F.max(F.size("shared") - F.col("place")).alias("reach")), "prefixes")
     entry = F.struct("line_id", "root", "size", "reach")
     inside = F.col("root") == F.col("largest")
     entries = stage(_in_mixed_buckets(entries), "mixed-prefixes")
