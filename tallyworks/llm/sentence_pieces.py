@@ -9,11 +9,11 @@ sum means nothing. There a step is allowed only if merging the two pieces' chara
 pieces. Exactly one path has only such steps, and it is the one that merging the whole word gives.
 """
 
+import base64
 import math
-from array import array
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import pairwise
+from functools import cache, lru_cache
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,15 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tallyworks.llm.batches import bounded, encode_by_word
+from tallyworks.llm.batches import bounded, encode_by_word, remembering
 from tallyworks.llm.documents import ids_and_texts
-from tallyworks.llm.expressions import constant
+from tallyworks.llm.expressions import constant, let
 
 MARK = "▁"
 
 _TEXT_BYTES_PER_TRIE = 6 << 20
-_REMEMBERED_PAIRS = 1 << 17
-_NO_PIECE = -1
+_REMEMBERED_STEPS = 1 << 18
 # In a unigram model, an unknown character scores this much less than the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -46,75 +45,113 @@ class Segmenter:
     def __init__(
         self, vocabulary: dict[str, tuple[int, float]], by_merges: bool, unknown_id: int, byte_ids: Sequence[int] = ()
     ):
-        self.by_merges, self.unknown_id, self.byte_ids = by_merges, unknown_id, byte_ids
+        self.vocabulary, self.by_merges, self.unknown_id, self.byte_ids = vocabulary, by_merges, unknown_id, byte_ids
         self.scores = {piece: score for piece, (_, score) in vocabulary.items()}
-        self.unknown_score = 0.0 if by_merges else min(self.scores.values()) - _UNKNOWN_PENALTY
-        # Holding every ending of a piece lets the search stop as soon as no longer piece can fit.
-        self.endings = {piece[cut:]: _NO_PIECE for piece in vocabulary for cut in range(1, len(piece))}
-        self.endings |= {piece: piece_id for piece, (piece_id, _) in vocabulary.items()}
-        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
+        self.beginnings = {piece[:cut] for piece in vocabulary for cut in range(len(piece) + 1)}
+        self._pieces_ending = lru_cache(_REMEMBERED_STEPS)(self._pieces_ending)
+        self._stay_apart = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
+        self._merges = cache(self._merges)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
         order = pc.sort_indices(words)
-        ids, ends = array("i"), array("i", [0])
-        stack, previous = [(0.0, "")], ""
-        for word in words.take(order).to_pylist():
-            shared = 0
-            for mine, theirs in zip(word, previous):
-                if mine != theirs:
-                    break
-                shared += 1
-            del stack[shared + 1 :]
-            self._descend(word, stack)
-            ids.extend(self._trace_back(word, stack))
-            ends.append(len(ids))
-            previous = word
-        encoded = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        return encoded.take(pc.sort_indices(order))
-
-    def _descend(self, word: str, stack: list[tuple[float, str]]) -> None:
-        """Push, for each further prefix, its best score and that path's last piece; "" if none is known."""
-        ending_id, may_follow, by_merges = self.endings.get, self.may_follow, self.by_merges
-        for end in range(len(stack), len(word) + 1):
-            best = (-math.inf, "") if word[end - 1] in self.scores else (stack[-1][0] + self.unknown_score, "")
-            for start in range(end - 1, -1, -1):
-                piece = word[start:end]
-                piece_id = ending_id(piece)
-                if piece_id is None:
-                    break
-                if piece_id == _NO_PIECE:
-                    continue
-                score, before = stack[start]
+        depths, characters, last_nodes = trie_nodes(words.take(order))
+        pieces, before = self._search(depths.tolist(), characters)
+        pieces = pa.array(pieces).dictionary_encode()
+        spelled = pa.array(list(map(self._ids, pieces.dictionary.to_pylist())), pa.list_(pa.int32()))
+        paths = _paths(last_nodes, np.array(before)).take(pc.sort_indices(order))
+        ids = spelled.take(pieces.indices.take(paths.values))
+        encoded = pa.ListArray.from_arrays(ids.offsets.take(paths.offsets), ids.values)
+        return encoded if self.byte_ids else _without_repeats_of(self.unknown_id, encoded)
+
+    def _search(self, depths: list[int], characters: str) -> tuple[list[str], list[int]]:
+        """For the root and each node, the last piece of its best path and the node at which that piece starts."""
+        pieces_ending, stay_apart, by_merges, scores = self._pieces_ending, self._stay_apart, self.by_merges, self.scores
+        unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        pieces, before = [""], [0]
+        # By depth, the current prefix's nodes, with their forward scores and the tails that a piece could continue.
+        stack = [(0, 0.0, "")] * (max(depths, default=0) + 1)
+        for node, depth, character in zip(count(1), depths, characters):
+            tail, candidates = pieces_ending(stack[depth - 1][2] + character)
+            best_score = -math.inf
+            for piece in candidates:
+                start, score, _ = stack[depth - len(piece)]
                 if by_merges:
-                    if may_follow(before, piece):
-                        best = (score, piece)
+                    if stay_apart(pieces[start], piece):
+                        best_score, best_piece, best_start = score, piece, start
                         break
-                elif score + self.scores[piece] >= best[0]:
-                    best = (score + self.scores[piece], piece)
-            stack.append(best)
-
-    def _trace_back(self, word: str, stack: list[tuple[float, str]]) -> list[int]:
-        ids, end = [], len(word)
-        while end:
-            piece = stack[end][1]
-            end -= len(piece) or 1
-            if piece:
-                ids.append(self.endings[piece])
-            elif self.byte_ids:
-                ids += [self.byte_ids[byte] for byte in word[end].encode()[::-1]]
-            elif ids[-1:] != [self.unknown_id]:
-                ids.append(self.unknown_id)
-        return ids[::-1]
-
-    def _survive_merging(self, before: str, piece: str) -> bool:
-        parts = list(before + piece)
-        while ranks := [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]:
-            if max(ranks) == -math.inf:
-                break
+                elif (score := score + scores.get(piece, unknown_score)) > best_score:
+                    best_score, best_piece, best_start = score, piece, start
+            stack[depth] = node, best_score, tail
+            pieces.append(best_piece)
+            before.append(best_start)
+        return pieces, before
+
+    def _pieces_ending(self, text: str) -> tuple[str, list[str]]:
+        """The longest ending that begins a piece, and the endings that are pieces or one character, longest first."""
+        endings = [text[cut:] for cut in range(len(text) + 1)]
+        tail = next(ending for ending in endings if ending in self.beginnings)
+        return tail, [ending for ending in endings if ending in self.scores or len(ending) == 1]
+
+    def _merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """Each stage of merging a piece's characters: the score of its next merge, its first part and its last."""
+        parts, stages = list(piece), []
+        while not stages or stages[-1][0] > -math.inf:
+            ranks = [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)] or [-math.inf]
+            stages.append((max(ranks), parts[0], parts[-1]))
             first = ranks.index(max(ranks))
-            parts[first : first + 2] = [parts[first] + parts[first + 1]]
-        return parts == ([before, piece] if before else [piece])
+            parts[first : first + 2] = ["".join(parts[first : first + 2])]
+        return stages
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether `right` merges into one piece, with no merge across its border to `left` ever coming first."""
+        of_left, of_right, i, j = left and self._merges(left), self._merges(right), 0, 0
+        while left:
+            (left_score, _, last), (right_score, first, _) = of_left[i], of_right[j]
+            across = self.scores.get(last + first, -math.inf)
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                break
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
+        return of_right[-1][1] == right
+
+    def _ids(self, piece: str) -> list[int]:
+        if piece in self.vocabulary:
+            return [self.vocabulary[piece][0]]
+        return [self.byte_ids[byte] for byte in piece.encode()] if self.byte_ids else [self.unknown_id]
+
+
+def trie_nodes(sorted_words: pa.Array) -> tuple[np.ndarray, str, np.ndarray]:
+    """The depth and character of each node, in depth-first order from 1, and the node at which each word ends."""
+    lengths = pc.utf8_length(sorted_words).to_numpy()
+    points = np.frombuffer("".join(sorted_words.to_numpy(False)).encode("utf-32-le"), "<u4")
+    ends, places = np.cumsum(lengths), np.arange(len(points))
+    starts, previous_lengths = np.repeat(ends - lengths, lengths), np.repeat(np.append(0, lengths)[:-1], lengths)
+    differs = (places - starts >= previous_lengths) | (points != points[places - previous_lengths])
+    is_node = np.maximum.accumulate(np.where(differs, places, -1)) >= starts
+    return (places - starts + 1)[is_node], points[is_node].tobytes().decode("utf-32-le"), np.append(0, is_node.cumsum())[ends]
+
+
+def _paths(last_nodes: np.ndarray, before: np.ndarray) -> pa.ListArray:
+    """The nodes on the way from the root to each of `last_nodes`, traced back for all at once."""
+    steps, words = [], np.flatnonzero(last_nodes)
+    nodes, lengths = last_nodes[words], np.zeros(len(last_nodes), np.int32)
+    while len(words):
+        steps.append((words, nodes))
+        lengths[words] += 1
+        nodes = before[nodes]
+        words, nodes = words[nodes > 0], nodes[nodes > 0]
+    ends, path_nodes = np.cumsum(lengths), np.empty(lengths.sum(), np.int32)
+    for back, (words, nodes) in enumerate(steps, 1):
+        path_nodes[ends[words] - back] = nodes
+    return pa.ListArray.from_arrays(np.append(0, ends), path_nodes)
+
+
+def _without_repeats_of(token_id: int, encoded: pa.ListArray) -> pa.ListArray:
+    ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+    kept = (ids != token_id) | (np.roll(ids, 1) != token_id) | np.isin(np.arange(len(ids)), offsets)
+    return pa.ListArray.from_arrays(np.append(0, kept.cumsum())[offsets], ids[kept])
 
 
 class SentencePieceCodec:
@@ -152,10 +189,11 @@ class SentencePieceCodec:
 
         def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, settings = shipped.value
-            normalize, segmenter = SentencePieceProcessor(model_proto=model).normalize, Segmenter(**settings)
+            normalize = SentencePieceProcessor(model_proto=model).normalize
+            encode_words = remembering(Segmenter(**settings).encode_words)
             for batch in bounded(batches, _TEXT_BYTES_PER_TRIE):
                 marked = [normalize(text.as_py() or "").encode() for text in batch["text"]]
-                ids = encode_by_word(marked, _mark_runs, segmenter.encode_words)
+                ids = encode_by_word(marked, _mark_runs, encode_words)
                 ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=batch["text"].is_null())
                 yield pa.record_batch({"kept": batch["kept"], "token_ids": ids})
 
@@ -169,12 +207,11 @@ class SentencePieceCodec:
         It restores the normalised text, except that a literal U+2581 comes back as a space.
         Control ids give nothing, and bytes that aren't UTF-8 give U+FFFD.
         """
-        ids = range(len(self._processor))
-        spellings = constant([self._spelling(i).hex() for i in ids], "array<string>")
-        data = F.unhex(F.array_join(F.transform(token_ids, lambda token_id: spellings[token_id]), ""))
-        marked = F.make_valid_utf8(data.cast("string"))
+        spellings = [base64.b64encode(self._spelling(i)).decode() for i in range(len(self._processor))]
+        spellings = constant(spellings, "array<binary>").cast("array<string>")
+        marked = F.make_valid_utf8(F.array_join(F.transform(token_ids, lambda token_id: spellings[token_id]), ""))
         if self._processor.normalize("a").startswith(MARK):
-            marked = F.regexp_replace(marked, f"^{MARK}", "")
+            marked = let(marked, lambda text: F.substr(text, text.startswith(MARK).cast("int") + 1))
         return F.replace(marked, F.lit(MARK), F.lit(" "))
 
     def encode_and_check(self, docs: DataFrame) -> DataFrame:
