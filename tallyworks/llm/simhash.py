@@ -19,6 +19,7 @@ from tallyworks.llm.expressions import constant
 from tallyworks.llm.staging import stage
 from tallyworks.llm.union_find import find_roots, to_roots
 from tallyworks.operators.joins import skew_safe_join
+from tallyworks.operators.sizes import shuffle_partitions
 
 _SEED = 42
 _ALL_BITS = -1
@@ -112,7 +113,9 @@ def _variants(pending: DataFrame, open_masks: list[int], segments: int) -> DataF
     table = [_variant_masks(mask, segments) for mask in open_masks]
     table = constant(table, "array<array<struct<added: bigint, rest: bigint, flipped: bigint>>>")
     place = F.array_position(constant(open_masks, "array<bigint>"), F.col("rest")).cast("int")
-    variants = pending.select("fingerprint", "kept", F.inline(F.element_at(table, place)))
+    # A fingerprint is eight bytes but gives dozens of rows, so a split of its file would be too much for a task.
+    spread = pending.repartition(shuffle_partitions(pending), "fingerprint")
+    variants = spread.select("fingerprint", "kept", F.inline(F.element_at(table, place)))
     variants = variants.withColumn("kept", F.col("kept").bitwiseOR(F.col("added"))).drop("added")
     return variants.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("kept")))
 
