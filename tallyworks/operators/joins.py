@@ -51,7 +51,8 @@ def skew_safe_join(
     if fits_broadcast(other if no_larger_than is None else no_larger_than):
         return rows.join(F.broadcast(other), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    schema = rows.schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key).try_cast(schema[key].dataType) for key in keys))
     splits = probe() if probe else hot_key_splits(rows if keys_like is None else keys_like, key_hash)
     if not splits:
         return rows.join(other, keys, how)
