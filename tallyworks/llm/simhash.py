@@ -3,7 +3,7 @@
 Fingerprints that differ in at most k bits are cut into k // 2 + 1 segments, so that one segment differs
 in at most one bit. Each segment is indexed once per bit, with that bit as a wildcard. Close fingerprints
 then share a variant, and an equality join with a count of differing bits finds every link. A crowded
-variant is cut again on the bits outside it, so no bucket is compared pair by pair unless it is small.
+variant is cut again on the bits outside it, so a fingerprint never meets more than a few hundred in one.
 """
 
 from itertools import batched, repeat
@@ -100,7 +100,7 @@ def close_pairs(rows: DataFrame, max_distance: int, crowded_above: int = 512) ->
     while open_masks:
         members = stage(_shared_buckets(_variants(pending, open_masks, segments)), "variant-buckets")
         # With too few bits left to cut, a bucket can hold only a handful of distinct fingerprints.
-        crowded = (F.col("size") > crowded_above) & (F.bit_count("rest") >= 2 * segments)
+        crowded = (F.col("partners") > crowded_above) & (F.bit_count("rest") >= 2 * segments)
         found = _verified_pairs(members.where(~crowded), max_distance)
         pairs = found if pairs is None else pairs.union(found)
         pending = members.where(crowded).select("fingerprint", "kept", "rest")
@@ -138,20 +138,26 @@ def _variant_masks(open_mask: int, segments: int) -> list[dict[str, int]]:
     ]
 
 
-def _differs_where_it_must(difference: Column) -> Column:
-    return difference.bitwiseAND(F.col("flipped")) == F.col("flipped")
+def _wildcard_is_set() -> Column:
+    return F.col("fingerprint").bitwiseAND(F.col("flipped")) != 0
 
 
 def _shared_buckets(variants: DataFrame) -> DataFrame:
-    """The variants whose bucket can give a pair, with its `size`."""
-    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
-    buckets = variants.groupBy(*_BUCKET).agg(F.count("*").alias("size"), varying.alias("varying"))
-    buckets = buckets.where((F.col("size") > 1) & _differs_where_it_must(F.col("varying"))).drop("varying")
-    return skew_safe_join(variants, stage(buckets, "shared-variants"), _BUCKET, spread_by="fingerprint")
+    """The variants whose bucket can give a pair, with its number of `partners`.
+
+    Those are the members with the rarer value of the `flipped` bit, or all if none must differ.
+    """
+    size, with_bit = F.count("*"), F.count_if(_wildcard_is_set())
+    partners = F.when(F.col("flipped") == 0, size - 1).otherwise(F.least(with_bit, size - with_bit))
+    buckets = variants.groupBy(*_BUCKET).agg(partners.alias("partners"), (2 * with_bit < size).alias("rarer"))
+    buckets = stage(buckets.where("partners > 0"), "shared-variants")
+    return skew_safe_join(variants, buckets, _BUCKET, spread_by="fingerprint")
 
 
 def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
-    a, b = (members.select(*_BUCKET, F.col("fingerprint").alias(side)) for side in "ab")
-    difference = F.col("a").bitwiseXOR(F.col("b"))
-    close = (F.col("a") < F.col("b")) & _differs_where_it_must(difference) & (F.bit_count(difference) <= max_distance)
-    return a.join(b, _BUCKET).where(close).select("a", "b")
+    any_pair, is_partner = F.col("flipped") == 0, _wildcard_is_set() == F.col("rarer")
+    seekers = members.where(any_pair | ~is_partner).select(*_BUCKET, F.col("fingerprint").alias("a"))
+    partners = members.where(any_pair | is_partner).select(*_BUCKET, F.col("fingerprint").alias("b"))
+    met = skew_safe_join(seekers, partners, _BUCKET, spread_by="a").where(~any_pair | F.expr("a < b"))
+    close = met.where(F.expr("bit_count(a ^ b)") <= max_distance)
+    return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
