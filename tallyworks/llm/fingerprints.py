@@ -61,7 +61,8 @@ class OnePermutationMinHash:
 
     def probe_order(self, empty_bin: int) -> list[int]:
         """The bins that an empty bin tries to copy, in order. It is the same for every text."""
-        return sorted(range(self.bins), key=lambda to: hashlib.sha256(f"{self.seed} {empty_bin} {to}".encode()).digest())
+        salt = f"{self.seed} {empty_bin}"
+        return sorted(range(self.bins), key=lambda source: hashlib.sha256(f"{salt} {source}".encode()).digest())
 
     @property
     def _value_bits(self) -> int:

@@ -63,7 +63,11 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, model_path: str | Non
 
 
 def training_shards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, ranks_path: str | None = None, key: str = "epoch-0"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    ranks_path: str | None = None,
+    key: str = "epoch-0",
 ) -> DataFrame:
     """Write the corpus as binary token shards in the order that `key` decides, and return their index."""
     docs = read_corpus_table(spark, data_dir, "documents")

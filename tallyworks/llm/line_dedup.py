@@ -191,7 +191,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     pairs = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = with_texts = stage(pairs.distinct(), "line-pairs")
     for side, other in ("ab", "ba"):
-        with_texts = skew_safe_join(with_texts, texts.toDF(side, f"line_{side}"), side, spread_by=other, keys_like=pairs)
+        lines = texts.toDF(side, f"line_{side}")
+        with_texts = skew_safe_join(with_texts, lines, side, spread_by=other, keys_like=pairs)
     sets = with_texts.select("a", "b", *(_shingles(f"line_{side}", matching).alias(f"of_{side}") for side in "ab"))
     similarity = F.size(F.array_intersect("of_a", "of_b")) / F.size(F.array_union("of_a", "of_b"))
     # Filtering before the write would copy the shingling into the filter and do it twice.
@@ -225,7 +226,8 @@ def _prefix_pairs(lines: DataFrame, matching: LineMatching) -> DataFrame:
     ordered = entries.repartition("line_id").groupBy("line_id").agg(rare_first).join(lines.drop("shingles"), "line_id")
     least_reach = F.ceil((matching.threshold - _ROUNDING) * F.col("size")).cast("int")
     prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_reach + 1, F.lit(0)))["bucket"]
-    entries = ordered.select("*", F.posexplode(prefix).alias("place", "bucket")).groupBy("line_id", "root", "size", "bucket")
+    entries = ordered.select("*", F.posexplode(prefix).alias("place", "bucket"))
+    entries = entries.groupBy("line_id", "root", "size", "bucket")
     entries = stage(entries.agg(F.max(F.size("shared") - F.col("place")).alias("reach")), "prefixes")
     entry = F.struct("line_id", "root", "size", "reach")
     inside = F.col("root") == F.col("largest")

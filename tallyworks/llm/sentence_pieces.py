@@ -66,7 +66,8 @@ class Segmenter:
 
     def _search(self, depths: list[int], characters: str) -> tuple[list[str], list[int]]:
         """For the root and each node, the last piece of its best path and the node at which that piece starts."""
-        pieces_ending, stay_apart, by_merges, scores = self._pieces_ending, self._stay_apart, self.by_merges, self.scores
+        pieces_ending, stay_apart = self._pieces_ending, self._stay_apart
+        by_merges, scores = self.by_merges, self.scores
         unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         pieces, before = [""], [0]
         # By depth, the current prefix's nodes, with their forward scores and the tails that a piece could continue.
@@ -130,7 +131,8 @@ def trie_nodes(sorted_words: pa.Array) -> tuple[np.ndarray, str, np.ndarray]:
     starts, previous_lengths = np.repeat(ends - lengths, lengths), np.repeat(np.append(0, lengths)[:-1], lengths)
     differs = (places - starts >= previous_lengths) | (points != points[places - previous_lengths])
     is_node = np.maximum.accumulate(np.where(differs, places, -1)) >= starts
-    return (places - starts + 1)[is_node], points[is_node].tobytes().decode("utf-32-le"), np.append(0, is_node.cumsum())[ends]
+    characters = points[is_node].tobytes().decode("utf-32-le")
+    return (places - starts + 1)[is_node], characters, np.append(0, is_node.cumsum())[ends]
 
 
 def _paths(last_nodes: np.ndarray, before: np.ndarray) -> pa.ListArray:

@@ -36,6 +36,9 @@ class _Quotas:
     most: float
     unlinked: int
 
+    def lack(self, load: int) -> float:
+        return max(self.least - load, 0)
+
 
 def shard_documents(
     docs: DataFrame, shards: int, links: DataFrame | None = None, slack: float = 0.02, rounds: int = 12
@@ -49,7 +52,7 @@ def shard_documents(
     """
     data = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(data).cast("bigint") + RECORD_BYTES
-    rows = docs.select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"), F.xxhash64("text").alias("hash"))
+    rows = docs.select("doc_id", size, F.crc32(data), F.xxhash64("text")).toDF("doc_id", "size", "text_crc32", "hash")
     nodes = number_rows(stage(rows, "document-sizes"), rows.columns, "node", start=0)
     edges = _equal_texts(nodes) if links is None else _between_nodes(links, nodes)
     arcs = edges.where("a != b").select(F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))")))
@@ -69,7 +72,8 @@ def shard_documents(
             break
         linked = moved
     placed = _levelled(linked, nodes.where(~is_linked), mean_size, shards)
-    return _with_slots(stage(placed, "placed-documents"), shards).select("doc_id", "size", "text_crc32", "shard", "slot")
+    numbered = _with_slots(stage(placed, "placed-documents"), shards)
+    return numbered.select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def _equal_texts(nodes: DataFrame) -> DataFrame:
@@ -95,7 +99,7 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
 
 
 def _poured(rows: DataFrame, loads: list[int], amount: int, first_offset: int = 0) -> DataFrame:
-    """Give a `shard` to rows with consecutive offsets, `amount` bytes in all, so that the emptiest shards rise alike."""
+    """Give a `shard` to rows with consecutive offsets, `amount` bytes in all, filling the emptiest shards alike."""
     lowest = sorted(loads)
     level = min((amount + below) / count for count, below in enumerate(accumulate(lowest), 1))
     ends = accumulate(max(level - load, 0) for load in loads[:-1])
@@ -116,7 +120,8 @@ def _propagate(placed: DataFrame, arcs: DataFrame, loads: list[int], quotas: _Qu
     luck = F.xxhash64(F.lit(number), "node", "target")
     at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     requests = votes.join(placed, "node").groupBy("node", "size", "shard", "lowest")
-    requests = requests.agg(F.max_by("target", F.struct("count", luck)).alias("target"), (F.max("count") - at_home).alias("gain"))
+    favourite = F.max_by("target", F.struct("count", luck))
+    requests = requests.agg(favourite.alias("target"), (F.max("count") - at_home).alias("gain"))
     requests = requests.where("gain > 0").withColumns(
         {"is_hub": F.col("node") < F.col("lowest"), "lot": F.pmod(luck, F.lit(_LOTS_PER_ROUTE))}
     )
@@ -138,12 +143,12 @@ def _propagate(placed: DataFrame, arcs: DataFrame, loads: list[int], quotas: _Qu
 def _admitted(lots: list[Row], loads: list[int], quotas: _Quotas) -> list[Row]:
     """The lots that fit. A lot that leaves makes room for others, so those refused are tried again."""
     loads, admitted = list(loads), []
-    shortfall = sum(max(quotas.least - load, 0) for load in loads)
+    shortfall = sum(map(quotas.lack, loads))
     while True:
         refused = []
         for lot in lots:
             after = {lot.shard: loads[lot.shard] - lot.size, lot.target: loads[lot.target] + lot.size}
-            change = sum(max(quotas.least - load, 0) - max(quotas.least - loads[shard], 0) for shard, load in after.items())
+            change = sum(quotas.lack(load) - quotas.lack(loads[shard]) for shard, load in after.items())
             if after[lot.target] <= quotas.most and (change <= 0 or shortfall + change <= quotas.unlinked):
                 loads[lot.shard], loads[lot.target] = after[lot.shard], after[lot.target]
                 shortfall += change

@@ -26,6 +26,7 @@ import xxhash
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyworks.llm.batches import bounded, encode_by_word, remembering
 from tallyworks.llm.expressions import constant
@@ -38,8 +39,17 @@ MANIFEST = "manifest.json"
 
 _FEISTEL_ROUNDS = 6
 _TEXT_BYTES_AT_ONCE = 8 << 20
-_INDEX = "slot bigint, shard int, byte_offset bigint, sequence bigint, n_tokens int, doc_ids array<bigint>, crc32 bigint"
-_INDEX_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.int64())
+_INDEX = pa.schema(
+    {
+        "slot": pa.int64(),
+        "shard": pa.int32(),
+        "byte_offset": pa.int64(),
+        "sequence": pa.int64(),
+        "n_tokens": pa.int32(),
+        "doc_ids": pa.list_(pa.int64()),
+        "crc32": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -125,7 +135,8 @@ def write_token_shards(
     stream = stage(_token_stream(docs, ranks, end_token, token_bytes), "token-stream", compression="zstd")
     starts = range_starts(stream, "length")
     data_folder = f"shards-{uuid.uuid4().hex}"
-    layout = ShardLayout(data_folder, token_bytes, end_token, sequence_length, sequences_per_shard, starts[-1] // token_bytes)
+    tokens = starts[-1] // token_bytes
+    layout = ShardLayout(data_folder, token_bytes, end_token, sequence_length, sequences_per_shard, tokens)
     offset = F.col("offset") + constant(starts, "array<bigint>")[F.col("range_no")]
     pieces = _pieces(stream.withColumn("offset", offset), layout, key)
 
@@ -133,9 +144,10 @@ def write_token_shards(
     for first in range(0, max(1, layout.shards), per_pass):
         part = pieces.where(F.col("shard").between(first, first + per_pass - 1))
         part = part.repartitionById(per_pass, "shard").sortWithinPartitions("slot", "offset")
-        indexes.append(stage(part.mapInArrow(partial(_write_shards, folder, layout), _INDEX), "shard-index"))
+        index = part.mapInArrow(partial(_write_shards, folder, layout), from_arrow_schema(_INDEX))
+        indexes.append(stage(index, "shard-index"))
     files.create_text(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout), indent=1))
-    return reduce(lambda earlier, later: earlier.union(later), indexes)
+    return reduce(DataFrame.union, indexes)
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -227,5 +239,4 @@ def _write_shards(folder: str, layout: ShardLayout, batches: Iterator[pa.RecordB
                 index.append((slot, shard, file.tell(), sequence, n_tokens, doc_ids, zlib.crc32(data)))
                 file.write(data)
         file_system.move(draft, f"{root}/{layout.shard_file(shard)}")
-        names = [field.split()[0] for field in _INDEX.split(",")]
-        yield pa.record_batch(list(map(pa.array, zip(*index), _INDEX_TYPES)), names)
+        yield pa.record_batch(list(zip(*index)), schema=_INDEX)

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 # Extra columns named like those that the operators work with.
-CLASHING = ["document", "row", "fingerprint", "root", "line", "score", "spans", "tokens", "size", "shard", "key", "_salt"]
+CLASHING = "document row fingerprint root line score spans tokens size shard key _salt".split()
 
 Document = tuple[int | None, str | None]
 
@@ -18,7 +18,8 @@ Document = tuple[int | None, str | None]
 def prose(seed: int, words: int) -> str:
     """Random lower-case words, unlike those of any other seed."""
     random = Random(str(seed))
-    return " ".join("".join(random.choices("abcdefghijklmnopqrstuvwxyzéß", k=random.randint(3, 8))) for _ in range(words))
+    letters = "abcdefghijklmnopqrstuvwxyzéß"
+    return " ".join("".join(random.choices(letters, k=random.randint(3, 8))) for _ in range(words))
 
 
 def odd_documents(first_id: int = 9000) -> list[Document]:
@@ -26,7 +27,8 @@ def odd_documents(first_id: int = 9000) -> list[Document]:
     texts = [None, None, "", " \n\t ", "x", "😀 日本語 İ ǅ ﻿\0", "y" * 100_000, prose(-1000, 20_000)]
     twice = (first_id + 50, prose(-1001, 30))
     shared_id = [(first_id + 51, prose(-1002, 30)), (first_id + 51, prose(-1003, 30))]
-    return [*enumerate(texts, first_id), twice, twice, *shared_id, (None, prose(-1004, 30)), (None, None), (-7, "minus")]
+    odd_ids = [(None, prose(-1004, 30)), (None, None), (-7, "minus")]
+    return [*enumerate(texts, first_id), twice, twice, *shared_id, *odd_ids]
 
 
 def document_table(rows: list[Document]) -> pa.Table:

@@ -66,7 +66,8 @@ def test_the_filter_drops_just_the_leaking_rows_of_a_shared_or_null_id(spark, be
 
 def test_no_documents_or_no_items(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).count() == 0
-    assert in_order(find_leaks(documents(spark, [(1, ITEM)]), benchmark.limit(0)).collect()) == [(1, False, [], 0, False)]
+    found = find_leaks(documents(spark, [(1, ITEM)]), benchmark.limit(0))
+    assert found.collect() == [(1, False, [], 0, False)]
 
 
 def test_the_sample_leaks_are_the_documents_that_contain_an_item(spark, sample_dir):

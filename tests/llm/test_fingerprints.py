@@ -23,7 +23,7 @@ def plain_fingerprint(text, scheme):
     return int(bits, 2).to_bytes(len(bits) // 8)
 
 
-@pytest.mark.parametrize("scheme", [OnePermutationMinHash(), OnePermutationMinHash(8, 1, 2, 3), OnePermutationMinHash(64, 8)])
+@pytest.mark.parametrize("scheme", [OnePermutationMinHash(*settings) for settings in [(), (8, 1, 2, 3), (64, 8)]])
 def test_fingerprints_equal_a_plain_version(spark, scheme):
     rows = [(words, prose(words, words)) for words in (4, 5, 6, 30, 300)] + odd_documents()
     found = fingerprint_documents(documents(spark, rows), scheme)

@@ -61,9 +61,11 @@ def test_the_bands_catch_nearly_all_pairs_just_above_the_threshold(spark):
     pairs = [(line, line + tail[: len(shingles(line)) // 4]) for line, tail in pairs]
     assert all(0.8 <= jaccard(*map(shingles, pair)) < 0.82 for pair in pairs)
     lines = [(2 * number + side, pair[side], 1) for number, pair in enumerate(pairs) for side in (0, 1)]
-    banded = line_dedup._banded(spark.createDataFrame(lines, "line_id bigint, line string, copies bigint"), LineMatching())
+    distinct = spark.createDataFrame(lines, "line_id bigint, line string, copies bigint")
+    banded = line_dedup._banded(distinct, LineMatching())
     buckets = {row.line_id: set(row.buckets) for row in banded.collect()}
-    assert sum(bool(buckets[2 * number] & buckets[2 * number + 1]) for number in range(len(pairs))) >= 0.985 * len(pairs)
+    caught = [number for number in range(len(pairs)) if buckets[2 * number] & buckets[2 * number + 1]]
+    assert len(caught) >= 0.985 * len(pairs)
 
 
 def test_no_documents(spark):

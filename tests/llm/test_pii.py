@@ -86,7 +86,8 @@ def test_redaction_merges_overlaps_and_keeps_all_else(spark):
 
 
 def test_hostile_texts_take_neither_stack_nor_quadratic_time(spark):
-    texts = ["7" * 500_000, "1 " * 300_000, "a" * 500_000, "a@b" + ".c" * 200_000, "+1" + "." * 500_000, "a@b.c " * 20_000]
+    texts = ["7" * 500_000, "1 " * 300_000, "a" * 500_000, "a@b" + ".c" * 200_000]
+    texts += ["+1" + "." * 500_000, "a@b.c " * 20_000]
     assert [len(row.spans) for row in scan(spark, texts)] == [0, 0, 0, 1, 0, 20_000]
 
 

@@ -18,7 +18,7 @@ ROWS = [(i, prose(i, i)) for i in range(80)] + [(80, "a  b   c  é   é\n\n d 's
 
 def write(spark, rows, folder, key="test"):
     ranks = tokenizer_file(jobs.BYTE_PAIR_RANKS)
-    return write_token_shards(documents(spark, rows), ranks, str(folder), key, LENGTH, PER_SHARD).orderBy("slot").collect()
+    return sorted(write_token_shards(documents(spark, rows), ranks, str(folder), key, LENGTH, PER_SHARD).collect())
 
 
 def shard_bytes(folder):
@@ -69,10 +69,11 @@ def test_slots_are_gapless_at_a_fixed_stride_and_reading_resumes_anywhere(writte
     folder, index = written
     stride = 2 * LENGTH
     assert [row[:3] for row in index] == [(i, i // PER_SHARD, i % PER_SHARD * stride) for i in range(len(index))]
-    assert [row.slot for row in index] == feistel_permutation(np.array([r.sequence for r in index]), len(index), "test").tolist()
+    sequences = np.array([row.sequence for row in index])
+    assert [row.slot for row in index] == feistel_permutation(sequences, len(index), "test").tolist()
     assert {len(data) for data in shard_bytes(folder)[:-1]} == {PER_SHARD * stride}
     for slot in (1, PER_SHARD - 1, PER_SHARD, len(index) - 1, len(index), len(index) + 1):
-        assert [zlib.crc32(sequence) for sequence in read_sequences(str(folder), slot)] == [r.crc32 for r in index[slot:]]
+        assert list(map(zlib.crc32, read_sequences(str(folder), slot))) == [row.crc32 for row in index[slot:]]
 
 
 def test_the_bytes_depend_on_neither_row_order_nor_partitions_and_are_never_replaced(spark, written, tmp_path):

@@ -17,7 +17,8 @@ RULES = "verdict string, host string, path string"
 
 
 def pages(spark, rows):
-    return spark.createDataFrame(rows, "page_id bigint, url string").selectExpr("*", "1 AS host", "2 AS row_no", "3 AS key")
+    clashing = "1 AS host", "2 AS row_no", "3 AS key"
+    return spark.createDataFrame(rows, "page_id bigint, url string").selectExpr("*", *clashing)
 
 
 def test_hosts_paths_and_precedence(spark):
@@ -43,7 +44,7 @@ def test_nested_rules_across_many_ranges_agree_with_trying_every_rule(strict_spa
     random = Random(1)
     hosts = [".".join(labels) for depth in (1, 2, 3) for labels in product(["a", "ab", "b-", "😀"], repeat=depth)]
     paths = ["/" + "".join(parts) for depth in range(4) for parts in product("x/\U0010ffff", repeat=depth)]
-    rules = [(random.choice(["allow", "block"]), random.choice(hosts[:40]), random.choice(paths[:20])) for _ in range(200)]
+    rules = [tuple(map(random.choice, (["allow", "block"], hosts[:40], paths[:20]))) for _ in range(200)]
     urls = [f"http://{random.choice(hosts)}{random.choice(paths)}" for _ in range(600)] + ["http://a.a.a/xx"] * 300
 
     def brute_force(url):
