@@ -28,9 +28,10 @@ def latest_reports(patients: DataFrame) -> DataFrame:
     """
     report = F.struct(*declared_types("covid_patients")).alias("report")
     has_outcome = F.ifnull(fold("recovered").isin("yes", "no"), F.lit(False))
+    ranked = F.struct(has_outcome, F.greatest(*_REPORT_DATES), report)
     return (
         patients.groupBy("patient_id", F.when(F.isnull("patient_id"), report))
-        .agg(F.max(F.struct(has_outcome, F.greatest(*_REPORT_DATES), report)).alias("best"), F.count("*").alias("reports"))
+        .agg(F.max(ranked).alias("best"), F.count("*").alias("reports"))
         .select("best.report.*", F.col("reports").alias("report_count"))
     )
 

@@ -121,7 +121,8 @@ def default_collisions(table: Cleaning) -> DataFrame:
         (F.bool_or(has_default) & (F.count("*") > 1)).alias("collides"),
     )
     groups = materialize(groups.where("collides"), "colliding-groups")
-    with_default = skew_safe_join(rows.where(has_default), groups, "key", spread_by="id").select("id", "kept", "defaulted")
-    losers = with_default.union(groups.select("best_given", "kept", F.array())).where("id != kept.id")
+    with_default = skew_safe_join(rows.where(has_default), groups, "key", spread_by="id")
+    losers = with_default.select("id", "kept", "defaulted").union(groups.select("best_given", "kept", F.array()))
     in_either = F.array_intersect(F.lit(names), F.concat("defaulted", "kept.defaulted"))
-    return losers.select("id", "kept.id", F.array_join(in_either, ",")).toDF("deleted_id", "kept_id", "defaulted_columns")
+    losers = losers.where("id != kept.id").select("id", "kept.id", F.array_join(in_either, ","))
+    return losers.toDF("deleted_id", "kept_id", "defaulted_columns")

@@ -118,10 +118,8 @@ class Table:
         name = uuid.uuid4().hex
         merged = rule.apply(rows).withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         merged.write.partitionBy(_PARTITION).parquet(*self._paths([name]))
-        found = files.matches(self.spark, *self._paths([f"{name}/{_PARTITION}=*"]))
-        written = [f"{name}/{path.rpartition('/')[2]}" for path in found]
         kept = sorted(set(previous.folders) - set(replaced)) if previous else []
-        self._commit(previous, rows.schema, kept + written)
+        self._commit(previous, rows.schema, kept + self._listed(f"{name}/{_PARTITION}=*"))
         return touched
 
     def compact(self) -> "Table":
@@ -132,14 +130,13 @@ class Table:
         """The data folders outside the current version: superseded, abandoned or being written."""
         version = self.version()
         used = set(version.folders if version else [])
-        writes = {folder.partition("/")[0] for folder in used}
-        found = [path for pattern in self._paths(["*", f"*/{_PARTITION}=*"]) for path in files.matches(self.spark, pattern)]
+        used_writes = {folder.partition("/")[0] for folder in used}
+        writes, partitions = (self._listed(pattern) for pattern in ("*", f"*/{_PARTITION}=*"))
+        partly_used = {folder for folder in partitions if folder.partition("/")[0] in used_writes}
+        return self._paths(sorted(set(writes) - used_writes | partly_used - used))
 
-        def is_unused(folder: str) -> bool:
-            write, _, partition = folder.partition("/")
-            return write in writes and folder not in used if partition else write not in writes
-
-        return [path for path in found if is_unused(path.rpartition("/data/")[2])]
+    def _listed(self, pattern: str) -> list[str]:
+        return [path.rpartition("/data/")[2] for path in files.matches(self.spark, *self._paths([pattern]))]
 
     def _with_stored(self, rows: DataFrame, version: Version | None, folders: list[str]) -> DataFrame:
         """The rows in the table's schema, and with them those of some of its folders."""

@@ -71,7 +71,8 @@ def test_rare_severities_are_told_apart_beside_thousands_of_conditions(spark):
     ).to(template)
 
     def grave_and_slight(scored, column):
-        return scored.selectExpr(*(f"avg({column}) FILTER (WHERE (patient_id - 1) DIV 90 = {n})" for n in (0, 1))).first()
+        means = (f"avg({column}) FILTER (WHERE (patient_id - 1) DIV 90 = {group})" for group in (0, 1))
+        return scored.selectExpr(*means).first()
 
     grave, slight = grave_and_slight(models.death_risks(reports), "risk")
     assert grave > 0.7 and slight < 0.12

@@ -75,7 +75,8 @@ def test_a_failed_run_is_logged_and_leaves_the_old_rows(spark, shop, monkeypatch
 @pytest.mark.parametrize("job", [jobs.clean_customers, stream_clean_customers])
 def test_files_with_zoned_times_are_cleaned_and_stay_zoned(strict_spark, shop, tmp_path, job):
     rows = [{"customer_id": 1, "first_name": "Al", "created_at": TWICE_HALF_PAST_ONE[1]}, {"customer_id": 2}]
-    as_utc(frame(strict_spark, "retail_customers", rows), "created_at").write.parquet(f"{tmp_path}/retail_customers.parquet")
+    customers = as_utc(frame(strict_spark, "retail_customers", rows), "created_at")
+    customers.write.parquet(f"{tmp_path}/retail_customers.parquet")
     started = datetime.now(UTC)
     (given,), (filled,) = rows_of(job(strict_spark, str(tmp_path)), "created_at")
     assert given == datetime(2020, 11, 1, 6, 30, tzinfo=UTC) and started <= filled <= datetime.now(UTC)

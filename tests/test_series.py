@@ -204,7 +204,8 @@ def test_each_series_gets_its_own_database_table_and_fails_alone(spark, tmp_path
         ("D", None, "Silent", "rate", "FLOAT"),
         ("E", None, "Clash", "date", "FLOAT"),
     ]
-    stored = [("A", "2019-01-01", math.inf), ("A", "2020-01-01", 1.0), ("B", "2019-01-01", 3e9), ("C", "2020-01-01", 1.9)]
+    stored = [("A", "2019-01-01", math.inf), ("A", "2020-01-01", 1.0)]
+    stored += [("B", "2019-01-01", 3e9), ("C", "2020-01-01", 1.9)]
     answers = {
         "A": body(("2020-01-01", "2"), ("2020-01-01", "2.5"), ("2020-01-01", "."), ("2021-01-01", "3")),
         "B": body(("2020-01-01", "-3.9")),

@@ -91,7 +91,7 @@ def test_a_late_first_submission_takes_its_order_out_of_the_old_currency(spark,
 def test_a_batch_of_one_day_opens_no_other_month(spark, tmp_path):
     def totals(*orders):
         land(tmp_path, "retail_orders", list(orders))
-        return rows_of(jobs.stream_daily_order_totals(spark, str(tmp_path), str(tmp_path)), "order_count", "total_amount")
+        return [row[2:] for row in rows_of(jobs.stream_daily_order_totals(spark, str(tmp_path), str(tmp_path)))]
 
     assert totals((1, 1, "2020-01-31", "paid", 1.0), (2, 1, "2020-02-01", "paid", 2.0)) == [(1, 1), (1, 2)]
     (january,) = tmp_path.glob("kept_orders/data/*/*=202001/*.parquet")

@@ -19,13 +19,14 @@ def body(*pairs):
 JAN, FEB, MAR, APR = (date(2020, month, 1) for month in (1, 2, 3, 4))
 MAY_1, MAY_2 = datetime(2024, 5, 1), datetime(2024, 5, 30)
 NEWER = (1, "A", MAY_2, 200, body(("2020-01-01", "."), ("2020-03-01", "9"), ("2020-03-01", "5"), ("2020-04-01", "4")))
+OLDER_BODY = body(("2020-01-01", "1.00"), ("2020-02-30", "x"), ("2020-03-01", "3"), ("2020-04-01", "4d"))
 SERIES = {
     "series_catalog": [(key, f"about {key}", key, "v", "FLOAT") for key in "ABC"],
     "series_stored": [("A", JAN, 1.0), ("A", FEB, 2.0), ("B", JAN, None)],
     "series_payloads": [
         NEWER,
         NEWER,
-        (2, "A", MAY_1, 200, body(("2020-01-01", "1.00"), ("2020-02-30", "x"), ("2020-03-01", "3"), ("2020-04-01", "4d"))),
+        (2, "A", MAY_1, 200, OLDER_BODY),
         (3, "B", MAY_1, 500, body(("2020-01-01", "7"))),
     ],
 }
@@ -48,19 +49,28 @@ SERIES_RESULTS = {
         ("C", 0, 0, 0, None, None, "never_fetched"),
     ],
     "series_merge_counts": [(1, "A", 1, 1, 0), (2, "A", 1, 0, 1)],
-    "series_as_of": [("A", JAN, 1, 1, False), ("A", FEB, 2, 2, False), ("A", MAR, 3, 5, True), ("B", JAN, None, None, False)],
+    "series_as_of": [
+        ("A", JAN, 1, 1, False),
+        ("A", FEB, 2, 2, False),
+        ("A", MAR, 3, 5, True),
+        ("B", JAN, None, None, False),
+    ],
     "series_withdrawn_values": [("A", JAN, 1, 1, "blanked"), ("A", FEB, 2, 1, "omitted")],
     "series_revision_sizes": [("A", 4, 1, 2, 2)],
-    "series_latest_values": [("A", "about A", APR, 4, MAR, 5, -1, 1, 5), *((key, f"about {key}", *[None] * 7) for key in "BC")],
+    "series_latest_values": [
+        ("A", "about A", APR, 4, MAR, 5, -1, 1, 5),
+        *((key, f"about {key}", *[None] * 7) for key in "BC"),
+    ],
     "series_quarterly_values": [("A", 2020, 1, 3, 8 / 3, 5), ("A", 2020, 2, 1, 4, 4)],
 }
 
 # Month m of 2021 has m orders. The series rise with them, fall, stay flat, or have too few months.
 MONTHS = [date(2021, month, 1) for month in range(1, 13)]
+SLOPES = {"Up": 2, "Down": -1, "Flat": 0}
 YEAR_OF_ORDERS = {
     "retail_orders": [(100 * day.month + i, i, str(day)) for day in MONTHS for i in range(day.month)],
     "series_stored": [
-        *((key, day, 5.0 + slope * day.month) for key, slope in (("Up", 2), ("Down", -1), ("Flat", 0)) for day in MONTHS),
+        *((key, day, 5.0 + slope * day.month) for key, slope in SLOPES.items() for day in MONTHS),
         *(("Short", day, 1.0 * day.month) for day in MONTHS[1:]),
     ],
 }
@@ -143,10 +153,12 @@ RETAIL_RESULTS = {
 }
 
 SAT, SUN, MON = date(2022, 12, 31), date(2023, 1, 1), date(2023, 1, 2)
-FIRST = {"patient_id": 1, "age": 95, "region": "North", "date_of_infection": SAT, "covid_strain": "Delta", "symptoms": "Fever"}
+FIRST = {"patient_id": 1, "age": 95, "region": "North", "date_of_infection": SAT}
+FIRST |= {"covid_strain": "Delta", "symptoms": "Fever"}
 FINAL = FIRST | {"recovered": "no ", "date_of_reinfection": MON, "reinfection": "No", "symptoms": "fever, Cough"}
 NAMELESS = {"region": "NORTH ", "date_of_infection": SUN, "hospital_admission_date": SAT, "icu_admission": "YES"}
-PATIENTS = {"covid_patients": [FIRST, FINAL, NAMELESS, NAMELESS, {"patient_id": 2, "date_of_infection": SAT, "age": 999}]}
+AGELESS = {"patient_id": 2, "date_of_infection": SAT, "age": 999}
+PATIENTS = {"covid_patients": [FIRST, FINAL, NAMELESS, NAMELESS, AGELESS]}
 UNKNOWN = ["gender", "preexisting_condition", "severity", "smoking_status", "vaccination_status"]
 PATIENT_RESULTS = {
     "patient_record_conflicts": [(None, "admission_before_infection", 2), (1, "reinfection_without_flag", 1)],
@@ -220,11 +232,15 @@ EXPECTED = {name: rows for _, results in EXAMPLES for name, rows in results.item
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     """Small jobs mostly wait, so several run at once."""
+
+    def run(name, data_dir):
+        return rows_of(JOBS[name](spark, data_dir))
+
     with ThreadPoolExecutor(4) as pool:
         futures = {}
         for tables, expected in EXAMPLES:
             data_dir = write_tables(tmp_path_factory.mktemp("example"), **tables)
-            futures |= {name: pool.submit(lambda job, folder: rows_of(job(spark, folder)), JOBS[name], data_dir) for name in expected}
+            futures |= {name: pool.submit(run, name, data_dir) for name in expected}
     return futures
 
 
@@ -271,7 +287,8 @@ def test_the_dashboard_counts_people(spark, tmp_path):
     latest = rows_of(JOBS["latest_case_reports"](spark, data_dir), "patient_id", "recovered", "report_count")
     assert latest == [(None, None, 2), (1, "no ", 2), (2, None, 1)]
     JOBS["patient_event_facts"](spark, data_dir, data_dir)
-    deaths, admissions, days = (Table(spark, f"{data_dir}/patient_{name}").read() for name in ("deaths", "admissions", "calendar"))
+    names = "patient_deaths", "patient_admissions", "patient_calendar"
+    deaths, admissions, days = (Table(spark, f"{data_dir}/{name}").read() for name in names)
     assert (rows_of(deaths, "patient_id", "death_date"), rows_of(admissions, "patient_id")) == ([(1, MON)], [(None,)])
     assert (len(deaths.columns), len(admissions.columns), days.count()) == (27, 26, 730)
 
