@@ -129,7 +129,7 @@ def test_additive_model_recovers_effects_and_scores_unseen_levels(spark):
     rows = spark.createDataFrame(cases * 5, "colour string, size string, y double")
     model = fit_additive_model(rows, ["colour", "size"], F.col("y"), "gaussian", 1e-6)
 
-    for y, score in rows.select("y", model.score()).collect():
+    for y, score in model.scored(rows).select("y", "score").collect():
         assert score == pytest.approx(y, abs=1e-3)
     unseen = spark.createDataFrame([("green", None)], "colour string, size string")
-    assert unseen.select(model.score()).first()[0] == pytest.approx(7.0, abs=1e-3)
+    assert model.scored(unseen).first().score == pytest.approx(7.0, abs=1e-3)
