@@ -6,8 +6,10 @@ constant stack on texts such as a megabyte of digits.
 """
 
 import operator
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,18 @@ _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. `score` is that of a valid match with no telling word nearby."""
+    """One kind of personal data.
+
+    `score` is that of a valid match with no telling word nearby. Every match holds one of the characters
+    in `clues`, so a text without any is not searched.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
     score: float
     supporting_words: tuple[str, ...]
+    clues: str = string.digits
 
 
 def _digits(match: Column) -> Column:
@@ -92,10 +99,10 @@ _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telephone")
 
 # The first five are sure enough to pass the default threshold whatever stands nearby; the rest need support.
 RECOGNIZERS = (
-    Recognizer("email", _EMAIL, _always, 0.9, ("contact", "email", "mail")),
+    Recognizer("email", _EMAIL, _always, 0.9, ("contact", "email", "mail"), clues="@"),
     Recognizer("ip", _IP, _has_byte_parts, 0.75, ("address", "client", "host", "ip", "server")),
     Recognizer("card", _DIGIT_GROUPS, _card_of(16, 19), 0.8, _CARD_WORDS),
-    Recognizer("phone", _PHONE, _has_phone_length, 0.75, _PHONE_WORDS),
+    Recognizer("phone", _PHONE, _has_phone_length, 0.75, _PHONE_WORDS, clues="+"),
     Recognizer("iban", _IBAN, passes_mod_97, 0.85, ("account", "bank", "iban", "transfer")),
     Recognizer("short_card", _DIGIT_GROUPS, _card_of(13, 15), 0.4, _CARD_WORDS),
     Recognizer("ssn", _SSN, _is_issued_ssn, 0.4, ("security", "social", "ssn", "taxpayer")),
@@ -166,7 +173,8 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
         located = let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))
         return F.when(F.size(matches) > 0, located).otherwise(F.array().cast(_SPANS))
 
-    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
+    has_clue = reduce(operator.or_, map(text.contains, recognizer.clues))
+    return let(F.when(has_clue, F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)), if_any)
 
 
 def _score(recognizer: Recognizer, nearby: Column) -> Column:
