@@ -19,6 +19,8 @@ from tallyworks.llm.expressions import constant, let
 
 # Nearly every empty bin is filled by one of its first probes, which are tried one by one.
 _LAZY_PROBES = 16
+# As many as always fit a bigint.
+_BYTES_AT_ONCE = 7
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,19 @@ class OnePermutationMinHash:
     def likeness(self, first: Column, second: Column) -> Column:
         """The estimated Jaccard similarity behind two fingerprint columns, from 0 to 1; null if either is."""
 
-        def equal_bins(difference: Column) -> Column:
-            fields = (self._low_bits(F.shiftright(difference, shift)) for shift in range(0, 8, self.bits))
-            return sum((field == 0).cast("int") for field in fields)
+        lowest_bits = sum(1 << place for place in range(0, 8 * _BYTES_AT_ONCE, self.bits))
 
-        def add_byte(total: Column, place: Column) -> Column:
-            a, b = (F.conv(F.hex(F.substring(side, place, 1)), 16, 10).cast("int") for side in (first, second))
-            return total + let(a.bitwiseXOR(b), equal_bins)
+        def unequal_bins(difference: Column) -> Column:
+            shifted = (F.shiftright(difference, shift) for shift in range(self.bits))
+            return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        matches = F.aggregate(F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8)), F.lit(0), add_byte)
+        def discount(matches: Column, start: Column) -> Column:
+            parts = (F.substring(side, start, _BYTES_AT_ONCE) for side in (first, second))
+            a, b = (F.conv(F.hex(part), 16, 10).cast("bigint") for part in parts)
+            return matches - let(a.bitwiseXOR(b), unequal_bins)
+
+        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(_BYTES_AT_ONCE))
+        matches = F.aggregate(starts, F.lit(self.bins), discount)
         by_chance = 0.5**self.bits
         corrected = (matches / self.bins - by_chance) / (1 - by_chance)
         return F.when(first.isNotNull() & second.isNotNull(), F.greatest(corrected, F.lit(0.0)))
@@ -78,9 +84,10 @@ class OnePermutationMinHash:
 
     def _shingle_hashes(self, words: Column) -> Column:
         def hashed(start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), F.slice(words, start, self.shingle_words)), 1)
+            shingle = (F.get(words, start + i) for i in range(self.shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), *shingle), 1)
 
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))), hashed)
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0))), hashed)
 
     def _bin_minima(self, hashes: Column) -> Column:
         """One hash per bin. The highest value of every bin is sorted in as well, and marks it as empty."""
