@@ -1,14 +1,22 @@
 """Arrow helpers for the operators that run Python in their tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 
 _REMEMBERED_WORDS = 500_000
 
 
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """The file system and path of a local path or a URI, which is unescaped, as Spark writes it."""
+    return FileSystem.from_uri(quote(folder, safe=":/@") if ":/" in folder else Path(folder).resolve())
+
+
 def bounded(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `text_bytes` of `text` plus one row. No text is cut."""
     for batch in batches:

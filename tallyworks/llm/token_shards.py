@@ -17,18 +17,16 @@ from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyworks.llm.batches import bounded, encode_by_word, remembering
+from tallyworks.llm.batches import bounded, encode_by_word, open_folder, remembering
 from tallyworks.llm.expressions import constant
 from tallyworks.llm.staging import range_starts, stage
 from tallyworks.sources import files
@@ -152,7 +150,7 @@ def write_token_shards(
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order, from a slot on. This is for the trainer, and needs no Spark session."""
-    file_system, root = _opened(folder)
+    file_system, root = open_folder(folder)
     with file_system.open_input_stream(f"{root}/{MANIFEST}") as manifest:
         layout = ShardLayout(**json.load(manifest))
     for shard in range(first_slot // layout.sequences_per_shard, layout.shards):
@@ -163,11 +161,6 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(data, f"<u{layout.token_bytes}")
 
 
-def _opened(folder: str) -> tuple[FileSystem, str]:
-    """The file system and path of a local path or a URI, which is unescaped, as Spark writes it."""
-    return FileSystem.from_uri(quote(folder, safe=":/@") if ":/" in folder else Path(folder).resolve())
-
-
 def _token_stream(docs: DataFrame, ranks: dict[bytes, int], end_token: int, token_bytes: int) -> DataFrame:
     """Each document's `tokens` as bytes, their `length`, and their `offset` within the sorted range `range_no`."""
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
@@ -225,7 +218,7 @@ def _pieces(stream: DataFrame, layout: ShardLayout, key: str) -> DataFrame:
 
 def _write_shards(folder: str, layout: ShardLayout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their files. Every attempt writes the same bytes, to a draft that it then renames."""
-    file_system, root = _opened(folder)
+    file_system, root = open_folder(folder)
     file_system.create_dir(f"{root}/{layout.data_folder}")
     pieces = (piece for batch in batches for piece in batch.to_pylist())
     for shard, of_shard in groupby(pieces, itemgetter("shard")):
