@@ -26,9 +26,11 @@ def hot_splits_of_keys(rows: DataFrame, key_hashes: list[Column]) -> list[dict[i
     tasks, size = shuffle_partitions(rows), input_bytes(rows)
     wanted = tasks * _SAMPLED_BYTES_PER_TASK
     sampled_share = wanted / size if wanted < size < UNKNOWN_BYTES else 1.0
+    names = [f"key_{place}" for place in range(len(key_hashes))]
     counts = (
         rows.sample(sampled_share, seed=0)
-        .select(F.posexplode(F.array(*key_hashes)).alias("key", "value"))
+        .select(*(key_hash.alias(name) for key_hash, name in zip(key_hashes, names)))
+        .unpivot([], names, "key", "value")
         .groupingSets([["key", "value"], ["key"]], "key", "value")
         .count()
         .orderBy(F.desc("count"), "key", "value")
@@ -38,5 +40,5 @@ def hot_splits_of_keys(rows: DataFrame, key_hashes: list[Column]) -> list[dict[i
     for key, value, count in counts:
         fair_share = counts[0]["count"] / tasks
         if value is not None and count > fair_share / 2:
-            splits[key][value] = math.ceil(_PIECES_PER_TASK * count / fair_share)
+            splits[names.index(key)][value] = math.ceil(_PIECES_PER_TASK * count / fair_share)
     return splits
