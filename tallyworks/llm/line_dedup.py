@@ -23,8 +23,9 @@ from tallyworks.operators.hot_keys import hot_key_splits
 from tallyworks.operators.joins import skew_safe_join
 
 _CHAR_BYTES = 2
-# Shingles reach the aggregation in groups, since updating its minima costs more than hashing.
-_SHINGLES_PER_ROW = 24
+# Shingles reach an aggregation in groups, since updating it costs more than hashing. Much larger groups
+# make a generated method too long for the JVM to compile.
+_SHINGLES_PER_ROW = 40
 # In buckets of more lines than this, the prefix filter is cheaper than verifying each against the others.
 _CROWD = 16
 _ROUNDING = 1e-9
@@ -138,16 +139,22 @@ def _shingles(line: str, matching: LineMatching) -> Column:
     return let(_encoded(line), hashes)
 
 
+def _hashed_shingles(lines: DataFrame, names: list[str], matching: LineMatching) -> DataFrame:
+    """Cut each `line` into rows that hold its shingles' hashes under `names`. Its last shingle fills the last row."""
+    data, first, last, step = F.col("data"), F.col("first"), F.col("last"), _CHAR_BYTES * len(names)
+    rows = lines.withColumn("data", F.coalesce(_encoded("line"), F.lit(b"")))
+    rows = rows.withColumn("last", _last_start(data, matching))
+    rows = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(step))))
+    piece = F.substring(data, first, step + _CHAR_BYTES * (matching.shingle_chars - 1))
+    rows = rows.withColumns({"piece": piece, "last_in_piece": last - first + 1})
+    starts = (F.least(F.lit(1 + offset), "last_in_piece") for offset in range(0, step, _CHAR_BYTES))
+    return rows.withColumns({name: _shingle_hash(F.col("piece"), at, matching) for name, at in zip(names, starts)})
+
+
 def _banded(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """The `buckets` of each line. The lines are already partitioned by id, so the shingles are never shuffled."""
-    data, last = F.col("data"), F.col("last")
-    rows = distinct.select("line_id", "copies", _encoded("line").alias("data"))
-    rows = rows.withColumn("last", _last_start(data, matching))
-    rows = rows.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))))
-    hashes = {
-        f"hash_{i}": _shingle_hash(data, F.least(F.col("first") + _CHAR_BYTES * i, last), matching)
-        for i in range(_SHINGLES_PER_ROW)
-    }
+    hashes = [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
+    rows = _hashed_shingles(distinct, hashes, matching)
 
     # Flipping the bits of a random hash by a mask gives another random order of the shingles. The masks
     # are spread evenly, and those of one band far apart, so that they pick different shingles.
@@ -155,7 +162,7 @@ def _banded(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     masks = [((i << 64) + generator.getrandbits(64)) // count - (1 << 63) for i in range(count)]
     minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in masks]
     buckets = (F.xxhash64(*minima[band :: matching.bands]) for band in range(matching.bands))
-    return rows.withColumns(hashes).groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
+    return rows.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 
 
 def _shared_buckets(banded: DataFrame) -> DataFrame:
