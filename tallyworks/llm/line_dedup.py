@@ -7,6 +7,8 @@
    verified across their sets. In a crowd, a prefix filter proposes the pairs that share rare enough
    shingles, which misses none and never lists them all.
 4. Of all occurrences of the lines of a set, the first stays.
+
+Verification is exact. Bitmaps of the shingles spare it the pairs that provably fall short of the threshold.
 """
 
 import random
@@ -28,6 +30,7 @@ _CHAR_BYTES = 2
 _SHINGLES_PER_ROW = 40
 # In buckets of more lines than this, the prefix filter is cheaper than verifying each against the others.
 _CROWD = 16
+_BITMAP_WORDS = 32
 _ROUNDING = 1e-9
 
 
@@ -99,7 +102,7 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     suspects = suspects.groupBy("line_id").agg(F.bool_or("is_candidate").alias("is_candidate"))
     places = stage(lines.select("line_id", F.struct("document", "line_no").alias("place")), "line-places")
     places = stage(skew_safe_join(places, suspects, "line_id", spread_by="place"), "suspect-places")
-    roots = _similar_sets(members, _texts(docs, places.where("is_candidate")), matching)
+    roots = _similar_sets(members, _texts(docs, places.where("is_candidate"), matching), matching)
 
     places = stage(to_roots(places.select(F.col("line_id").alias("root"), "place"), "root", roots, "place"), "sets")
     firsts = places.groupBy("root").agg(F.min("place").alias("first"))
@@ -108,14 +111,15 @@ def _removals(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return stage(later.groupBy("place.document").agg(removed), "removed-lines")
 
 
-def _texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Each `line_id` of the places with its `line`, cut from the first document that has it."""
+def _texts(docs: DataFrame, places: DataFrame, matching: LineMatching) -> DataFrame:
+    """Each `line_id` of the places with its `line`, cut from the first document that has it, and its `_bitmaps`."""
     firsts = places.groupBy("line_id").agg(F.min("place").alias("place"))
     wanted = firsts.groupBy("place.document").agg(F.collect_set(F.struct("line_id", "place.line_no")).alias("wanted"))
     sources = docs.select(document_key(), "text").join(wanted, "document")
     lines = sources.withColumn("lines", F.split("text", "\n")).select("lines", F.inline("wanted"))
     lines = lines.select("line_id", _stripped(F.col("lines")[F.col("line_no")]).alias("line"))
-    return stage(lines.distinct(), "candidate-lines")
+    lines = stage(lines.distinct(), "candidate-lines")
+    return stage(lines.join(_bitmaps(lines, matching), "line_id"), "line-bitmaps")
 
 
 def _encoded(line: str) -> Column:
@@ -165,6 +169,28 @@ def _banded(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     return rows.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 
 
+def _bitmaps(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """For each `line_id`, its `length` in shingles and a `bitmap` in which each of them sets one bit."""
+    hashes = [f"hash_{i}" for i in range(_SHINGLES_PER_ROW // 2)]
+    rows = _hashed_shingles(lines, hashes, matching).selectExpr(
+        "line_id",
+        f"last div {_CHAR_BYTES} + 1 AS length",
+        *(f"shiftright({name}, 6) & {_BITMAP_WORDS - 1} AS {name}_word" for name in hashes),
+        *(f"shiftleft(1L, int({name} & 63)) AS {name}_bit" for name in hashes),
+    )
+    words = (" | ".join(f"if({name}_word = {i}, {name}_bit, 0L)" for name in hashes) for i in range(_BITMAP_WORDS))
+    return rows.groupBy("line_id", "length").agg(F.array(*(F.bit_or(F.expr(word)) for word in words)).alias("bitmap"))
+
+
+def _similarity_bound() -> Column:
+    """The most that lines `a` and `b` can be alike, by their lengths and bitmaps (after Sandes et al., 2017).
+
+    Each bit that is set in just one of the bitmaps stands for a shingle that the other line lacks.
+    """
+    apart = F.expr(" + ".join(f"bit_count(bitmap_a[{i}] ^ bitmap_b[{i}])" for i in range(_BITMAP_WORDS)))
+    return 2 / (1 + apart / (F.col("length_a") + F.col("length_b"))) - 1
+
+
 def _shared_buckets(banded: DataFrame) -> DataFrame:
     """The members of buckets with several lines. Buckets that a sample shows to be huge skip the shuffle."""
     members = banded.select(F.explode("buckets").alias("bucket"), "line_id", "copies")
@@ -198,9 +224,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     pairs = pairs.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = with_texts = stage(pairs.distinct(), "line-pairs")
     for side, other in ("ab", "ba"):
-        lines = texts.toDF(side, f"line_{side}")
+        lines = texts.toDF(*(side if name == "line_id" else f"{name}_{side}" for name in texts.columns))
         with_texts = skew_safe_join(with_texts, lines, side, spread_by=other, keys_like=pairs)
-    sets = with_texts.select("a", "b", *(_shingles(f"line_{side}", matching).alias(f"of_{side}") for side in "ab"))
+    possible = with_texts.where(_similarity_bound() >= matching.threshold - _ROUNDING)
+    sets = possible.select("a", "b", *(_shingles(f"line_{side}", matching).alias(f"of_{side}") for side in "ab"))
     similarity = F.size(F.array_intersect("of_a", "of_b")) / F.size(F.array_union("of_a", "of_b"))
     # Filtering before the write would copy the shingling into the filter and do it twice.
     scored = stage(sets.select("a", "b", similarity.alias("similarity")), "line-similarities")

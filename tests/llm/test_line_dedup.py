@@ -68,5 +68,21 @@ def test_the_bands_catch_nearly_all_pairs_just_above_the_threshold(spark):
     assert len(caught) >= 0.985 * len(pairs)
 
 
+def test_bitmaps_never_understate_similarity_and_rule_out_most_distant_pairs(spark):
+    random = Random(1)
+    lines = [prose(seed, 10 + seed) for seed in range(60)]
+    pairs = [(line, mistyped(line, random.randrange(len(line) // 20), random)) for line in lines]
+    pairs += [("a", "a"), ("a", "b"), ("ab" * 9, "ab" * 900), ("é" * 30, "é" * 31 + "!"), (prose(1, 5000),) * 2]
+    texts = spark.createDataFrame(enumerate(line for pair in pairs for line in pair), "line_id bigint, line string")
+    bitmaps = sorted(line_dedup._bitmaps(texts, LineMatching()).collect())
+    schema = "length_a bigint, bitmap_a array<bigint>, length_b bigint, bitmap_b array<bigint>"
+    sides = spark.createDataFrame([a[1:] + b[1:] for a, b in zip(bitmaps[::2], bitmaps[1::2])], schema)
+    bounds = [bound for (bound,) in sides.select(line_dedup._similarity_bound()).collect()]
+    exact = [jaccard(*map(shingles, pair)) for pair in pairs]
+    assert all(bound >= similarity - 1e-9 for bound, similarity in zip(bounds, exact, strict=True))
+    distant = [bound for bound, similarity in zip(bounds, exact) if similarity < 0.7]
+    assert sum(bound < 0.8 for bound in distant) >= 0.9 * len(distant) > 0
+
+
 def test_no_documents(spark):
     assert deduplicated_lines(documents(spark, [])).count() == 0
