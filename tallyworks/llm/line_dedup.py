@@ -254,12 +254,14 @@ def _prefix_pairs(lines: DataFrame, matching: LineMatching) -> DataFrame:
     shingles = lines.select("line_id", "root", F.array_distinct(_shingles("line", matching)).alias("shingles"))
     lines = stage(shingles.withColumn("size", F.size("shingles")), "line-shingles")
     shingles = lines.select("line_id", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.count("*").alias("lines"), F.bit_xor("line_id").alias("bucket"))
-    entries = skew_safe_join(shingles, shared.where("lines > 1"), "shingle", spread_by="line_id")
-    rare_first = F.sort_array(F.collect_list(F.struct("lines", "bucket"))).alias("shared")
+    # The top ten bits of a bucket rise with its number of lines, so that plain numbers sort from rare to common.
+    bucket = F.expr("shiftleft(floor(16 * log2(count(*))), 53) | shiftrightunsigned(bit_xor(line_id), 11)")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("lines"), bucket.alias("bucket"))
+    entries = skew_safe_join(shingles, shared.where("lines > 1").drop("lines"), "shingle", spread_by="line_id")
+    rare_first = F.sort_array(F.collect_list("bucket")).alias("shared")
     ordered = entries.repartition("line_id").groupBy("line_id").agg(rare_first).join(lines.drop("shingles"), "line_id")
     least_reach = F.ceil((matching.threshold - _ROUNDING) * F.col("size")).cast("int")
-    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_reach + 1, F.lit(0)))["bucket"]
+    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_reach + 1, F.lit(0)))
     entries = ordered.select("*", F.posexplode(prefix).alias("place", "bucket"))
     entries = entries.groupBy("line_id", "root", "size", "bucket")
     entries = stage(entries.agg(F.max(F.size("shared") - F.col("place")).alias("reach")), "prefixes")
