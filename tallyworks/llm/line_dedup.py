@@ -155,16 +155,25 @@ def _hashed_shingles(lines: DataFrame, names: list[str], matching: LineMatching)
     return rows.withColumns({name: _shingle_hash(F.col("piece"), at, matching) for name, at in zip(names, starts)})
 
 
+def _mixings(count: int) -> list[str]:
+    """SQL patterns that each map a hash `{0}` one to one, and put the shingles in a random order of their own.
+
+    A mask alone would rank by the same top bits every time, so that all bands of a line with few shingles
+    fail together. The shifts bring other bits to the top for each order, and cost less than hashing again.
+    The mask is innermost so that the patterns share no part: Spark would gather shared parts in one method,
+    too long for the JVM to compile.
+    """
+    generator = random.Random(0)
+    draws = ((*sorted(generator.sample(range(1, 56), 2)), generator.getrandbits(63)) for _ in range(count))
+    return [f"{{0}} ^ shiftleft({{0}} ^ shiftleft({{0}} ^ {mask}L, {far - near}), {near})" for near, far, mask in draws]
+
+
 def _banded(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     """The `buckets` of each line. The lines are already partitioned by id, so the shingles are never shuffled."""
     hashes = [f"hash_{i}" for i in range(_SHINGLES_PER_ROW)]
     rows = _hashed_shingles(distinct, hashes, matching)
-
-    # Flipping the bits of a random hash by a mask gives another random order of the shingles. The masks
-    # are spread evenly, and those of one band far apart, so that they pick different shingles.
-    count, generator = matching.bands * matching.rows_per_band, random.Random(0)
-    masks = [((i << 64) + generator.getrandbits(64)) // count - (1 << 63) for i in range(count)]
-    minima = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in masks]
+    mixings = _mixings(matching.bands * matching.rows_per_band)
+    minima = [F.expr(f"min(least({', '.join(map(mixing.format, hashes))}))") for mixing in mixings]
     buckets = (F.xxhash64(*minima[band :: matching.bands]) for band in range(matching.bands))
     return rows.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 

@@ -1,6 +1,8 @@
 from functools import cache
 from random import Random
 
+import pytest
+
 from tallyworks.llm import line_dedup
 from tallyworks.llm.line_dedup import LineMatching, deduplicated_lines, remove_repeated_lines
 from tests.llm.corpus import documents, groups_of, in_order, jaccard, odd_documents, prose
@@ -68,6 +70,17 @@ def test_the_bands_catch_nearly_all_pairs_just_above_the_threshold(spark):
     assert len(caught) >= 0.985 * len(pairs)
 
 
+@pytest.mark.parametrize("length, added", [(12, 1), (17, 2), (17, 1), (22, 3), (27, 4), (37, 6), (40, 6)])
+def test_the_bands_catch_nearly_all_pairs_of_short_lines(spark, length, added):
+    pairs = [(line[: length - added], line[:length]) for line in (prose(seed, 12) for seed in range(2000))]
+    pairs = [pair for pair in pairs if jaccard(*map(shingles, pair)) >= 0.8]
+    lines = [(2 * number + side, pair[side], 1) for number, pair in enumerate(pairs) for side in (0, 1)]
+    distinct = spark.createDataFrame(lines, "line_id bigint, line string, copies bigint")
+    buckets = {row.line_id: set(row.buckets) for row in line_dedup._banded(distinct, LineMatching()).collect()}
+    caught = sum(bool(buckets[2 * number] & buckets[2 * number + 1]) for number in range(len(pairs)))
+    assert caught >= 0.99 * len(pairs) > 1900
+
+
 def test_bitmaps_never_understate_similarity_and_rule_out_most_distant_pairs(spark):
     random = Random(1)
     lines = [prose(seed, 10 + seed) for seed in range(60)]
