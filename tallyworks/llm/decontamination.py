@@ -3,7 +3,8 @@
 Both sides are cut into tokens, and their numbers, names and units become typed placeholders: the slots of
 a template. Windows of the templates, and of the plain tokens, are hashed and joined. Windows that match at
 the same shift form an alignment. It counts in full only if its slots are filled consistently, so that
-wherever the item says "Anna" the document says "Ben"; otherwise only its verbatim windows count.
+wherever the item says "Anna" the document says "Ben", and if it holds enough of the item's own words to be
+told from a table of values; otherwise only its verbatim windows count.
 """
 
 from dataclasses import dataclass
@@ -52,12 +53,15 @@ class LeakRules:
         min_item_tokens: shorter items are too common a phrase to be told from chance, and never match.
         min_consistency: the distinct values on the side with fewer, divided by the distinct pairs of an item's
             and a document's value, over an alignment's slots. It is 1 if they correspond one to one.
+        min_literal_tokens: how many tokens that aren't slots an alignment must match for its values to be free
+            to differ. With fewer, its template would fit any table of numbers or list of names.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_item_tokens: int = 5
     min_consistency: float = 0.9
+    min_literal_tokens: int = 3
 
 
 def tokens_and_template(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -134,14 +138,13 @@ def _core_key(start: Column, rules: LeakRules) -> Column:
 
 
 def _item_index(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows of all items. Those that are mostly slots would fit any table, and must match verbatim."""
+    """The windows of all items. One without slots is the same in both views, and is listed once."""
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item")
     items = stage(tokens_and_template(benchmark.select("item_id", "text").distinct(), item), "items")
     items = items.withColumn("length", F.size("tokens")).where(F.col("length") >= max(rules.min_item_tokens, 1))
     windows = _views(items.withColumn("width", F.least("length", F.lit(rules.window))))
     windows = windows.withColumn("start", _positions(F.lit(1), F.col("last")))
-    slots = F.size(F.filter(_window("template"), _is_slot))
-    return windows.where((F.col("view_no") == 0) | slots.between(1, F.col("width") / 2)).select(
+    return windows.where((F.col("view_no") == 0) | F.exists(_window("template"), _is_slot)).select(
         F.xxhash64(_window("view")).alias("key"),
         F.array(*(_core_key(F.col("start") + i, rules) for i in range(_stride(rules)))).alias("cores"),
         "item",
@@ -177,6 +180,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     def union(arrays: Column | str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
+    def in_document(item_places: str) -> Column:
+        return F.transform(item_places, lambda place: place + F.col("shift"))
+
     places = F.sequence("item_start", F.col("item_start") + F.size("expected") - 1)
     fillings = F.filter(F.arrays_zip("expected", "found", "is_slot"), lambda token: token["is_slot"])
     shift = (F.col("start") - F.col("item_start")).alias("shift")
@@ -184,15 +190,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame
     alignments = alignments.agg(
         union(places).alias("places"),
         union(F.when(F.col("found") == F.col("expected"), places)).alias("verbatim_places"),
+        union(F.filter(places, lambda _, i: ~F.col("is_slot")[i])).alias("literal_places"),
         union(fillings).alias("fillings"),
     )
 
     distinct_values = F.least(*(F.size(F.array_distinct(f"fillings.{side}")) for side in ("expected", "found")))
     consistent = distinct_values >= rules.min_consistency * F.size("fillings")
-    counted = F.when(consistent, F.col("places")).otherwise(F.col("verbatim_places"))
-    changed = consistent & (F.col("fillings.expected") != F.col("fillings.found"))
+    accepted = consistent & (F.size("literal_places") >= rules.min_literal_tokens)
+    counted = F.when(accepted, F.col("places")).otherwise(F.col("verbatim_places"))
+    changed = accepted & (F.col("fillings.expected") != F.col("fillings.found"))
+    # A repetitive item also fits its own verbatim copy at a shift, which is no change of values.
+    rewritten = F.array_except(union(F.when(changed, in_document("places"))), union(in_document("verbatim_places")))
     per_item = alignments.groupBy("document", "item", "length").agg(
-        F.size(union(counted)).alias("covered"), F.bool_or(changed).alias("changed")
+        F.size(union(counted)).alias("covered"), (F.size(rewritten) > 0).alias("changed")
     )
     leaks = per_item.where(F.col("covered") >= F.least("length", F.lit(rules.min_tokens)))
     per_document = leaks.groupBy("document").agg(

@@ -58,6 +58,34 @@ def test_leaks_are_found_with_consistent_slots_only(spark, strict_spark, monkeyp
     assert in_order(found.drop("coverage").collect()) == in_order(expected)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_short_questions_dense_in_slots_are_found_but_tables_are_not(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(decontamination, "_BROADCAST_BYTES", 0)
+    items = [
+        (1, "Anna drives 120 km in 2 hours. What is her speed?"),
+        (2, "Tom buys 3 kg at $2 and 5 kg at $4. What does Tom pay?"),
+        (3, "What is the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19, 21?"),
+        (4, "Anna has 3, Ben has 4, Carl has 5, Dora has 6, Ed has 7, Fay has 8. Who has most?"),
+        (5, TABLE),
+    ]
+    cases = [
+        ("Anna drives 90 km in 3 hours. What is her speed?", [1], True),
+        (f"{prose(1, 9)} Ben buys 6 lb at €3 and 7 lb at €9. What does Ben pay? {prose(2, 9)}", [2], True),
+        ("Ben buys 6 lb at €3 and 7 oz at £9. What does Carl pay?", [], False),
+        ("What is the mean of 2, 4, 6, 8, 10, 12, 14, 16, 18, 20?", [3], True),
+        # Shifted by a few tokens, this one fits its own template with other values.
+        (items[3][1], [4], False),
+        (f"{items[0][1]} Lucia drives 90 miles in 3 days. What is her speed?", [1], True),
+        ("totals " + " ".join(map(str, range(30, 90))), [], False),
+        ("mean of " + " ".join(map(str, range(30, 90))), [], False),
+    ]
+    docs = documents(spark, list(enumerate(text for text, _, _ in cases)))
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    expected = [(i, bool(ids), ids, float(bool(ids)), changed) for i, (_, ids, changed) in enumerate(cases)]
+    assert in_order(found.collect()) == in_order(expected)
+
+
 def test_the_filter_drops_just_the_leaking_rows_of_a_shared_or_null_id(spark, benchmark):
     clean = [(1, "clean"), (None, "clean"), *odd_documents()]
     docs = documents(spark, [(1, ITEM), (1, ITEM), (None, ITEM), (2, prose(5, 20)), *clean])
