@@ -4,25 +4,30 @@ Two separately counted models differ mostly by the luck of which rare words each
 drowns a few insults in a long text. So both models draw on shared counts. A stem, word or word pair is
 divided between them like its backoff (pair to word to stem to all text), unless its own counts clearly say
 otherwise. A text's margin is its log-likelihood per word under the toxic model less that under the ordinary one.
+
+Every labelled text is counted, so the models grow with the corpus. In backoff form, a log-likelihood is a sum of
+one term for each stem, word and pair of the text, and those terms are kept in shards that each fit a task.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import open_folder
 from tallyworks.llm.documents import ids_and_texts
-from tallyworks.llm.staging import stage
+from tallyworks.llm.expressions import constant
+from tallyworks.llm.staging import stage, staged_briefly
+from tallyworks.llm.term_sums import PACKED_SCHEMA, TermTable, bounded_slices, new_term_table, packed, summed, unpacked
 from tallyworks.operators.joins import skew_safe_join
-from tallyworks.sources import files
-from tallyworks.workspace import new_folder
+from tallyworks.operators.sizes import input_bytes
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -37,59 +42,59 @@ _SHARED_FLOOR = 0.02
 # Texts count as this many words longer, so that one word can't decide as much as a page.
 _NEUTRAL_WORDS = 10
 _SLOPE_PENALTY = 1e-4
-_WORDS_AT_ONCE = 500_000
 _HASH_SEED = 42
-
-Tables = dict[str, dict[str, np.ndarray]]
+_BROADCAST_LABEL_BYTES = 8 << 20
+# The pairs of this much text are merged by one task.
+_CHARACTERS_PER_GROUP = 8_000_000
+# Large shuffles are made in up to this many portions, one after another, so that only one lies on disk.
+_PORTIONS = 5
+_CHARACTERS_PER_PORTION = 25_000_000
+_PAIR_SCHEMA = "before long, word long, ordinary long, toxic long"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the logistic curve that turns their margin into a probability.
 
-    The models are Parquet tables in `folder`, from which each task loads them. None means that nothing was learnt.
+    A word's log-likelihood in each class is `unknown_word` plus its `terms`. None means that nothing was learnt.
     """
 
-    folder: str | None
+    terms: TermTable | None
+    unknown_word: tuple[float, ...] = (0.0, 0.0)
     slope: float = 0.0
     intercept: float = -np.inf
 
     def likelihoods(self, text: Column) -> Column:
-        """A struct of the number of `words` and the text's log-likelihood under `ordinary` and `toxic`."""
-        folder = self.folder
-        if folder is None:
-            return F.struct(F.size(_words(text)).alias("words"), *(F.lit(0.0).alias(name) for name in CLASSES))
+        """A struct of the number of `words` and the text's log-likelihood under `ordinary` and `toxic`.
 
-        @F.arrow_udf("struct<words: int, ordinary: double, toxic: double>")
-        def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tables = {name: _loaded(f"{folder}/{name}") for name in ("words", "pairs", "contexts")}
-            for texts in batches:
-                lengths = texts.value_lengths()
-                _, starts = np.unique(np.cumsum(lengths) // _WORDS_AT_ONCE, return_index=True)
-                parts = [_log_likelihoods(texts[start:end], tables) for start, end in pairwise([*starts, len(texts)])]
-                yield pa.StructArray.from_arrays([lengths, *np.hstack(parts)], ["words", *CLASSES])
-
-        return likelihoods(_words(text))
+        Each task reads the whole model for this. `score_toxicity` and `drop_toxic` spare it that for a large one.
+        """
+        if self.terms is None:
+            return F.struct(F.size(_words(text)).alias("words"), *(F.lit(0.0).alias(name) for name in CLASSES))
+        return _likelihoods(self.terms.sums_in_place(_marked_words(text), _term_keys), self)
 
     def probability(self, likelihoods: Column) -> Column:
         return _sigmoid(self.slope * _margin(likelihoods) + self.intercept)
 
+    @property
+    def fits_a_task(self) -> bool:
+        return self.terms is None or self.terms.shards == 1
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 5_000, max_characters: int = 12_000_000
-) -> ToxicityModel:
-    """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`; of both, 1 counts.
 
-    Each class is a repeatable sample of at most `max_documents` ids and `max_characters` of whole texts.
-    That bounds the model, which every scoring task holds. Null ids, labels and texts teach nothing, and
-    copies count once. Without words of both classes there is nothing to learn, and every text scores 0.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from all documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`; of both, 1 counts.
+
+    Null ids, labels and texts teach nothing, and copies count once. Without words of both classes there is
+    nothing to learn, and every text scores 0.
     """
-    sample = _sample(docs, labels, max_documents, max_characters)
-    uncalibrated = ToxicityModel(_write_language_models(sample))
-    if uncalibrated.folder is None:
-        return uncalibrated
-    margins = sample.select(_margin(uncalibrated.likelihoods(F.col("text"))), "toxic", "weight").collect()
-    return ToxicityModel(uncalibrated.folder, *_logistic_fit(*np.array(sorted(margins)).T))
+    with staged_briefly(_labelled_texts(docs, labels), "labelled-texts", compression="zstd") as texts:
+        model = _language_models(texts)
+        if model.terms is None:
+            return model
+        margins = _judged(texts, model).select(_margin(F.col("found")).alias("margin"), "toxic", "weight")
+        margins = stage(margins, "margins")
+    slope, intercept = _logistic_fit(margins)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,9 +103,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text matters. A null text or one without words has the margin 0 and null likelihoods.
     Repeated rows and null ids each get their row.
     """
-    judged = ids_and_texts(docs).select("doc_id", model.likelihoods(F.col("text")).alias("found"))
     score = model.probability(F.col("found"))
-    return judged.select(
+    return _judged(ids_and_texts(docs), model).select(
         "doc_id",
         score.alias("score"),
         (score >= 0.5).cast("int").alias("predicted"),
@@ -110,7 +114,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs`, unchanged, that score below the threshold."""
-    return docs.where(model.probability(model.likelihoods(F.col("text"))) < threshold)
+    judged = _judged(docs.select("text", F.struct("*").alias("row")), model)
+    return judged.where(model.probability(F.col("found")) < threshold).select("row.*")
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -122,6 +127,30 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def _marked_words(text: Column) -> Column:
+    """The words after an empty one, which stands for the start of the text."""
+    return F.concat(F.array(F.lit("")), _words(text))
+
+
+def _likelihoods(sums: Column, model: ToxicityModel) -> Column:
+    words = sums["words"] - 1
+    logs = ((sums[name] + words * unknown).alias(name) for name, unknown in zip(CLASSES, model.unknown_word))
+    return F.struct(words.alias("words"), *logs)
+
+
+def _judged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows with the likelihoods of their `text`, as `found`, in its place."""
+    text = F.col("text")
+    if model.fits_a_task:
+        return rows.withColumn("found", model.likelihoods(text)).drop("text")
+    rows, portions = rows.withColumn("text_id", F.xxhash64(text)), min(_PORTIONS, 2 * model.terms.shards)
+    texts, each = rows.select("text_id", _marked_words(text).alias("words")), rows.count() // portions
+    parts = (texts.where(F.pmod("text_id", portions) == portion) for portion in range(portions))
+    sums = (stage(model.terms.sums_by_shuffle(part, _term_keys, each), "sums") for part in parts)
+    found = reduce(DataFrame.union, sums).select("text_id", _likelihoods(F.col("sums"), model).alias("found"))
+    return skew_safe_join(rows.drop("text"), found, "text_id").drop("text_id")
+
+
 def _margin(likelihoods: Column) -> Column:
     return (likelihoods["toxic"] - likelihoods["ordinary"]) / (likelihoods["words"] + _NEUTRAL_WORDS)
 
@@ -130,25 +159,18 @@ def _sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_characters: int) -> DataFrame:
-    """Distinct `(toxic, text)`, each with the `weight` that restores its class's share of the labels."""
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """All distinct `(toxic, text)`, each with the `weight` that restores its class's share of the labels."""
     label = F.col("toxic").cast("int")
     labels = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
     labels = stage(labels.groupBy("doc_id").agg(F.max(label).alias("toxic")), "labels")
-    ordinary, toxic = (labels.where(label == c).orderBy(F.xxhash64("doc_id")).limit(max_documents) for c in (0, 1))
-    drawn = stage(docs.select("doc_id", "text").dropna().join(F.broadcast(ordinary.union(toxic)), "doc_id"), "drawn")
-
-    room, chosen = [max_characters] * 2, [[], []]
-    sizes = drawn.groupBy(F.xxhash64("doc_id"), "doc_id", "toxic").agg(F.sum(F.length("text")))
-    for _, doc_id, c, characters in sorted(sizes.collect()):
-        if characters <= room[c]:
-            room[c] -= characters
-            chosen[c].append(doc_id)
-    labelled = dict(labels.groupBy("toxic").count().collect())
-    weights = [{"doc_id": doc_id, "weight": labelled[c] / len(ids)} for c, ids in enumerate(chosen) for doc_id in ids]
-    weights = pa.Table.from_pylist(weights, pa.schema({"doc_id": pa.int64(), "weight": pa.float64()}))
-    sample = drawn.join(F.broadcast(docs.sparkSession.createDataFrame(weights)), "doc_id").drop("doc_id")
-    return stage(sample.distinct(), "sample")
+    few = input_bytes(labels) <= _BROADCAST_LABEL_BYTES
+    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(labels) if few else labels, "doc_id")
+    labelled, found = (
+        dict(ids.groupBy("toxic").count().collect()) for ids in (labels, texts.select("doc_id", "toxic").distinct())
+    )
+    weights = constant([labelled.get(c, 0) / found.get(c, 1) for c in (0, 1)], "array<double>")
+    return texts.drop("doc_id").distinct().withColumn("weight", weights[label])
 
 
 def _toxic_share(backoff_share: Column) -> Column:
@@ -165,107 +187,143 @@ def _toxic_share(backoff_share: Column) -> Column:
     return backoff_share + belief * ((toxic + backoff_share) / (total + 1) - backoff_share)
 
 
-def _write_language_models(sample: DataFrame) -> str | None:
-    """Count and smooth, and return the folder. A pair counts once per text, and a word once per word that it follows."""
-    words = sample.select("toxic", _words(F.col("text")).alias("words"))
-    # The pairs are text here, since `array_distinct` takes quadratic time on structs.
-    pairs = F.zip_with(F.array_prepend("words", ""), "words", lambda before, word: F.concat(before, F.lit(" "), word))
-    pairs = words.select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).dropna()
-    before, word = (F.substring_index("pair", " ", side) for side in (1, -1))
-    pairs = pairs.groupBy(before.alias("before"), word.alias("word"))
-    pairs = stage(pairs.agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic")), "pairs")
-    continuations = [F.count_if(F.col(name) > 0).alias(name) for name in CLASSES]
-    ordinary_total, toxic_total = pairs.agg(*continuations).first()
-    if not (ordinary_total and toxic_total):
-        return None
-    overall = toxic_total / (ordinary_total + toxic_total)
-
-    def divided(count: Column, share: Column) -> list[Column]:
-        lifts = (1 - share) / (1 - overall), share / overall
-        return [(count * (_SHARED_FLOOR + (1 - _SHARED_FLOOR) * lift)).alias(c) for c, lift in zip(CLASSES, lifts)]
-
-    words = pairs.groupBy("word").agg(*continuations, F.count("*").alias("contexts"))
-    words = stage(words.withColumn("stem", F.concat(F.left("word", F.lit(STEM_CHARS)), F.lit("-"))), "words")
-    stems = words.groupBy("stem").agg(*(F.sum(name).alias(name) for name in CLASSES), F.count("*").alias("forms"))
-    stems = stems.select("stem", "forms", _toxic_share(F.lit(overall)).alias("stem_share"))
-    words = skew_safe_join(words, stems, "stem", spread_by="word")
-    words = stage(words.withColumn("word_share", _toxic_share(F.col("stem_share"))), "word-shares")
-    pairs = skew_safe_join(pairs, words.select("word", "word_share"), "word", spread_by="before")
+def _language_models(texts: DataFrame) -> ToxicityModel:
+    """Count and smooth. A pair counts once per text, and a word once per word that it follows."""
+    characters = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    if not characters:
+        return ToxicityModel(None)
+    portions = min(_PORTIONS, math.ceil(characters / _CHARACTERS_PER_PORTION))
+    groups = max(texts.sparkSession.sparkContext.defaultParallelism, characters // portions // _CHARACTERS_PER_GROUP)
+    with ExitStack() as kept:
+        holders = [kept.enter_context(ExitStack()) for _ in range(portions)]
+        parts = [
+            holder.enter_context(staged_briefly(_pair_counts(texts, portion, portions, groups), "pairs"))
+            for portion, holder in enumerate(holders)
+        ]
+        words = kept.enter_context(staged_briefly(_word_counts(reduce(DataFrame.union, parts), texts), "words"))
+        ordinary, toxic, pair_count, word_count = words.agg(*map(F.sum, (*CLASSES, "contexts")), F.count("*")).first()
+        if not (ordinary and toxic):
+            return ToxicityModel(None)
+        overall = toxic / (ordinary + toxic)
+
+        stems = words.groupBy("stem").agg(*(F.sum(name).alias(name) for name in CLASSES), F.count("*").alias("forms"))
+        stems = stage(stems.select("stem", "forms", _toxic_share(F.lit(overall)).alias("stem_share")), "stems")
+        words = skew_safe_join(words, stems, "stem", spread_by="word")
+        words = words.withColumn("word_share", _toxic_share(F.col("stem_share"))).drop("stem", *CLASSES)
+        words = kept.enter_context(staged_briefly(words, "word-shares"))
+        # What the discount takes from the known forms of a stem is the chance of a form not seen yet.
+        known = _divided(F.col("contexts") - DISCOUNT, F.col("word_share"), overall)
+        unseen = _divided(DISCOUNT * F.col("forms"), F.col("stem_share"), overall)
+        totals = words.agg(*(F.sum(own + rest / F.col("forms")) + 1 for own, rest in zip(known, unseen))).first()
+        chances = [own / total for own, total in zip(known, totals)]
+
+        terms, backoffs = new_term_table(texts.sparkSession, pair_count + 2 * word_count, CLASSES), []
+        for pairs, holder in zip(parts, holders):
+            with staged_briefly(_pair_masses(pairs, words, chances, overall), "pair-masses") as masses:
+                holder.close()
+                backoffs.append(_add_pair_terms(masses, terms))
+        backoffs = reduce(DataFrame.union, backoffs)
+        # A word's term includes backing off from it. The last of a text has no successor, which its pair makes good.
+        word_terms = words.select("word", *(F.log(own / rest) for own, rest in zip(known, unseen)))
+        word_terms = backoffs.union(word_terms).groupBy("before").agg(*map(F.sum, CLASSES))
+        ends = backoffs.select(_pair_key(F.xxhash64(F.lit(""))), *(-F.col(name) for name in CLASSES))
+        terms.append(word_terms.union(ends).union(stems.select("stem", *map(F.log, unseen))).toDF("key", *CLASSES))
+    return ToxicityModel(terms, tuple(-math.log(total) for total in totals))
+
+
+def _pair_counts(texts: DataFrame, portion: int, portions: int, groups: int) -> DataFrame:
+    """For a portion of the hashed words `before`, each `word` that follows, and in how many texts of each class."""
+    names = ["before", "word", *CLASSES]
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["words"])):
+            words = part["words"].flatten().to_numpy()
+            numbers = np.repeat(np.arange(len(part)), part["words"].value_lengths())
+            at = np.flatnonzero((numbers[1:] == numbers[:-1]) & (words[:-1] % portions == portion))
+            pairs = pa.table({"before": words[at], "word": words[at + 1], "text": numbers[at]})
+            before, word, text = (column.to_numpy() for column in summed(pairs, pairs.column_names))
+            toxic = part["toxic"].to_numpy()[text]
+            yield packed(pa.table([before, word, 1 - toxic, toxic], names), (before << 1 ^ word) % groups)
+
+    def merged(blocks: pa.Table) -> pa.Table:
+        sums = summed(unpacked(blocks, names), names[:2])
+        return sums.take(np.argsort(sums["word"].to_numpy()))
+
+    words = texts.select("toxic", F.transform(_marked_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    return words.mapInArrow(to_blocks, PACKED_SCHEMA).groupBy("group").applyInArrow(merged, _PAIR_SCHEMA)
+
+
+def _word_counts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each hashed `word` with its `stem`, and the words that it follows: in each class, and in all as `contexts`."""
+    continuations = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
+    spelled = texts.select(F.explode_outer(_words(F.col("text"))).alias("word")).dropna()
+    stem = F.concat(F.left("word", F.lit(STEM_CHARS)), F.lit("-"))
+    stems = spelled.distinct().select(F.xxhash64("word").alias("word"), F.xxhash64(stem).alias("stem"))
+    return pairs.groupBy("word").agg(*continuations, F.count("*").alias("contexts")).join(stems, "word")
+
+
+def _divided(count: Column, share: Column, overall: float) -> list[Column]:
+    """What each class gets of a count whose toxic part is `share`, where that of all text is `overall`."""
+    lifts = (1 - share) / (1 - overall), share / overall
+    return [count * (_SHARED_FLOOR + (1 - _SHARED_FLOOR) * lift) for lift in lifts]
+
+
+def _pair_masses(pairs: DataFrame, words: DataFrame, chances: list[Column], overall: float) -> DataFrame:
+    """Each pair's discounted count in each class, beside the chance of its `word` in a new context."""
+    pairs = skew_safe_join(pairs, words.select("word", "word_share", "contexts"), "word", spread_by="before")
     pairs = pairs.withColumn("share", _toxic_share(F.col("word_share")))
-    discounted = F.col("ordinary") + F.col("toxic") - DISCOUNT
-    pairs = stage(pairs.select("before", "word", *divided(discounted, F.col("share"))), "pair-masses")
-
-    # What the discount takes from the known forms of a stem is the chance of a form not seen yet.
-    known = words.select("word", *divided(F.col("contexts") - DISCOUNT, F.col("word_share")))
-    unseen = stems.select("stem", *divided(DISCOUNT * F.col("forms"), F.col("stem_share")))
-    before = F.xxhash64("before")
-    pair_key = F.shiftleft(before, 1).bitwiseXOR(F.xxhash64("word"))
-    contexts = pairs.groupBy(before.alias("key"))
-    tables = {
-        "words": known.union(unseen).select(F.xxhash64("word").alias("key"), *CLASSES),
-        "pairs": pairs.select(pair_key.alias("key"), *CLASSES),
-        "contexts": contexts.agg(*map(F.sum, CLASSES), DISCOUNT * F.count("*")).toDF("key", *CLASSES, "reserved"),
-    }
-    folder = files.qualified(sample.sparkSession, new_folder(sample.sparkSession, "toxicity-model"))
-    for name, rows in tables.items():
-        narrowed = {value: F.col(value).cast("float") for value in rows.columns[1:]}
-        rows.withColumns(narrowed).write.parquet(f"{folder}/{name}")
-    return folder
-
-
-def _loaded(folder: str) -> dict[str, np.ndarray]:
-    """A table's sorted `keys`, and its other columns as the rows of `values`."""
-    file_system, path = open_folder(folder)
-    keys, *values = (column.to_numpy() for column in pq.read_table(path, filesystem=file_system, use_threads=False))
-    pa.default_memory_pool().release_unused()
-    order = np.argsort(keys)
-    return {"keys": keys[order], "values": np.array([column[order] for column in values])}
-
-
-def _look_up(table: dict[str, np.ndarray], keys: np.ndarray, absent: np.ndarray | float = 0.0) -> np.ndarray:
-    # Searching in key order stays within the processor's cache.
-    order, places = np.argsort(keys), np.empty(len(keys), np.intp)
-    places[order] = np.searchsorted(table["keys"][:-1], keys[order])
-    return np.where(table["keys"][places] == keys, table["values"][:, places], absent)
+    masses = _divided(F.col("ordinary") + F.col("toxic") - DISCOUNT, F.col("share"), overall)
+    pairs = pairs.select("before", "word", *(value.cast("float") for value in masses + chances))
+    return pairs.toDF("before", "word", *CLASSES, *(f"{name}_chance" for name in CLASSES))
+
+
+def _add_pair_terms(masses: DataFrame, terms: TermTable) -> DataFrame:
+    """Store what each pair gains over backing off, and return the logarithms of that backoff by `before`."""
+    reserved = F.col("reserved")
+    contexts = masses.groupBy("before").agg(*map(F.sum, CLASSES), DISCOUNT * F.count("*"))
+    contexts = stage(contexts.toDF("before", *CLASSES, "reserved"), "contexts")
+    pairs = skew_safe_join(masses, contexts.drop(*CLASSES), "before", spread_by="word")
+    gains = (F.log1p(F.col(name) / (reserved * F.col(f"{name}_chance"))).alias(name) for name in CLASSES)
+    terms.append(pairs.select(_pair_key(F.col("word")), *gains))
+    return contexts.select("before", *((-F.log1p(F.col(name) / reserved)).alias(name) for name in CLASSES))
+
+
+def _pair_key(word: Column) -> Column:
+    return F.shiftleft("before", 1).bitwiseXOR(word).alias("key")
 
 
 def _hashes(words: list[str]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(word.encode(), _HASH_SEED) for word in words], np.uint64).view(np.int64)
 
 
-def _log_likelihoods(texts: pa.ListArray, tables: Tables) -> np.ndarray:
-    """Interpolated Kneser-Ney: a row of the texts' log-likelihoods for each class."""
-    lengths = texts.value_lengths().to_numpy()
+def _term_keys(texts: pa.ListArray) -> np.ndarray:
+    """The keys of each marked word, of its stem and of its pair with the next. A start mark follows the last."""
     words = texts.flatten().dictionary_encode()
-    vocabulary, places = words.dictionary.to_pylist(), words.indices.to_numpy()
-    keys = _hashes(vocabulary)
-    by_stem = _look_up(tables["words"], _hashes([word[:STEM_CHARS] + "-" for word in vocabulary]), absent=1.0)
-    totals = tables["words"]["values"].sum(axis=1, keepdims=True, dtype=np.float64) + 1
-    continuation = (_look_up(tables["words"], keys, by_stem) / totals)[:, places]
-
-    previous = np.roll(places, 1)
-    previous[(np.cumsum(lengths) - lengths)[lengths > 0]] = len(keys)
-    keys = np.append(keys, _hashes([""]))
-    *context_totals, reserved = _look_up(tables["contexts"], keys, absent=np.array([[0], [0], [1]]))[:, previous]
-    seen = _look_up(tables["pairs"], keys[previous] << 1 ^ keys[places])
-    logs = np.log((seen + reserved * continuation) / (context_totals + reserved))
-    text_numbers = np.repeat(np.arange(len(lengths)), lengths)
-    return np.array([np.bincount(text_numbers, row, len(lengths)) for row in logs], np.float64)
-
-
-def _logistic_fit(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a weighted logistic regression, by Newton steps that are halved as needed."""
-    inputs, weights = np.column_stack([margins, np.ones_like(margins)]), weights / weights.mean()
+    vocabulary, places = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+    keys, stems = _hashes(vocabulary)[places], _hashes([word[:STEM_CHARS] + "-" for word in vocabulary])[places]
+    return np.array([keys, stems, keys << 1 ^ np.roll(keys, -1)])
 
-    def loss(curve: np.ndarray) -> float:
-        log_odds = inputs @ curve
-        return weights @ (np.logaddexp(0, log_odds) - labels * log_odds) + _SLOPE_PENALTY * curve @ curve / 2
 
-    curve = np.zeros(2)
+def _logistic_fit(margins: DataFrame) -> tuple[float, float]:
+    """The slope and intercept of a weighted logistic regression, by Newton steps that are halved as needed."""
+    margin, label, log_odds, fitted = map(F.col, ("margin", "toxic", "log_odds", "fitted"))
+    weight = F.col("weight") / margins.agg(F.avg("weight")).first()[0]
+    loss = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds))) - label * log_odds
+    error, spread = fitted - label, fitted * (1 - fitted)
+    parts = loss, error * margin, error, spread * margin * margin, spread * margin, spread * margin, spread
+    sums = F.array(*(F.sum(weight * part) for part in parts))
+
+    curves = np.zeros((1, 2))
     for _ in range(50):
-        fitted = np.exp(-np.logaddexp(0, -inputs @ curve))
-        gradient = inputs.T @ (weights * (fitted - labels)) + _SLOPE_PENALTY * curve
-        curvature = (inputs.T * (weights * fitted * (1 - fitted))) @ inputs + _SLOPE_PENALTY * np.eye(2)
-        step = np.linalg.solve(curvature, gradient)
-        curve = min((curve - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0]), float(curve[1])
+        tried = margins.select("*", F.posexplode(constant(curves.tolist(), "array<array<double>>")))
+        tried = tried.withColumn("log_odds", F.expr("col[0] * margin + col[1]"))
+        found = tried.withColumn("fitted", _sigmoid(log_odds)).groupBy("pos").agg(sums).collect()
+        found = np.array([values for _, values in sorted(found)])
+        best = np.argmin(found[:, 0] + _SLOPE_PENALTY * (curves**2).sum(axis=1) / 2)
+        curve = curves[best]
+        curvature = found[best, 3:].reshape(2, 2) + _SLOPE_PENALTY * np.eye(2)
+        step = np.linalg.solve(curvature, found[best, 1:3] + _SLOPE_PENALTY * curve)
+        curves = np.array([curve - step / 2**halvings for halvings in range(8)])
+        if np.allclose(curves[0], curve):
+            break
+    return float(curves[0, 0]), float(curves[0, 1])

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import jobs, toxicity
+from tallyworks.llm import jobs, term_sums, toxicity
 from tallyworks.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, in_order, odd_documents, prose, sample_rows
 
@@ -64,13 +64,38 @@ def test_odd_rows_get_a_score_and_pass_the_filter(spark, model):
 
 def test_the_sample_keeps_to_its_bounds_and_to_whole_texts(spark):
     labels = labels_for(spark, [(doc_id, int(doc_id % 50 == 0)) for doc_id, _ in TRAINING])
-    sample = toxicity._sample(documents(spark, TRAINING), labels, max_documents=40, max_characters=8000).collect()
+    sample = toxicity._labelled_texts(documents(spark, TRAINING), labels).collect()
     ordinary = [row for row in sample if not row.toxic]
-    assert len(sample) - len(ordinary) == 10 and 7500 < sum(len(row.text) for row in ordinary) <= 8000
-    assert {row.text for row in sample} <= {whole for _, whole in TRAINING}
+    assert len(sample) - len(ordinary) == 10 and len(ordinary) == 490
+    assert {row.text for row in sample} == {whole for _, whole in TRAINING}
     assert sum(row.weight for row in ordinary) == pytest.approx(490)
 
 
+def test_every_labelled_document_of_a_large_class_is_learnt(spark):
+    rows = [(i, f"{i:05}") for i in range(6000)]
+    labels = labels_for(spark, [(doc_id, 0) for doc_id, _ in rows] + [(6000, 1)])
+    learnt = fit_toxicity(documents(spark, [*rows, (6000, "dunce")]), labels)
+    scores = score_toxicity(documents(spark, [*rows, (-1, "99999")]), learnt)
+    likelihoods = dict(scores.select("doc_id", "ordinary_log_likelihood").collect())
+    unheard = likelihoods.pop(-1)
+    assert len(likelihoods) == 6000 and set(likelihoods.values()) == {likelihoods[0]} != {unheard}
+
+
+def test_a_model_too_large_for_a_task_gives_the_same_scores(spark, strict_spark, model, monkeypatch):
+    monkeypatch.setattr(term_sums, "_TERMS_PER_SHARD", 10_000)
+    monkeypatch.setattr(toxicity, "_CHARACTERS_PER_PORTION", 150_000)
+    labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in TRAINING] + [(777, 1), (9000, 1)]
+    sharded = fit_toxicity(documents(strict_spark, TRAINING), labels_for(strict_spark, labels))
+    assert model.fits_a_task and not sharded.fits_a_task
+
+    rows = TRAINING[:20] + odd_documents() + [(1000 + i, text(901, *INSULTS)) for i in range(30)]
+    expected = in_order(score_toxicity(documents(spark, rows), model).collect())
+    found = in_order(score_toxicity(documents(strict_spark, rows), sharded).collect())
+    assert found == [pytest.approx(row, abs=1e-6) for row in expected]
+    kept = drop_toxic(documents(strict_spark, rows), sharded)
+    assert in_order(kept.collect()) == in_order(drop_toxic(documents(spark, rows), model).collect())
+
+
 @pytest.mark.parametrize("rows", [[], TRAINING[:3]])
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
