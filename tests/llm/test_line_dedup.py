@@ -81,6 +81,15 @@ def test_the_bands_catch_nearly_all_pairs_of_short_lines(spark, length, added):
     assert caught >= 0.99 * len(pairs) > 1900
 
 
+def test_the_plan_of_the_signatures_does_not_grow_with_the_bands(spark, capsys):
+    distinct = spark.createDataFrame([(1, prose(1, 20), 1)], "line_id bigint, line string, copies bigint")
+    shifts = []
+    for bands in (1, 10):
+        line_dedup._banded(distinct, LineMatching(bands=bands)).explain("formatted")
+        shifts.append(capsys.readouterr().out.count("shiftleft"))
+    assert shifts[0] == shifts[1] > 0
+
+
 def test_bitmaps_never_understate_similarity_and_rule_out_most_distant_pairs(spark):
     random = Random(1)
     lines = [prose(seed, 10 + seed) for seed in range(60)]
