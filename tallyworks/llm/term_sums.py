@@ -13,6 +13,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,18 @@ from tallyworks.workspace import new_folder
 PACKED_SCHEMA = "group long, rows binary"
 
 _TERMS_PER_SHARD = 2_000_000
-_WORDS_AT_ONCE = 500_000
-# Texts count as this many words longer, so that those taken at once can be numbered with 16 bits.
-_WORDS_PER_TEXT = 8
+_BYTES_AT_ONCE = 3_000_000
+# Texts count as this many bytes longer, so that those taken at once can be numbered with 16 bits.
+_BYTES_PER_TEXT = 48
+# A task must first read its shard, which pays only for about as many terms as this many texts have.
+_TEXTS_PER_TASK = 20_000
 _BLOCKS_AT_ONCE = 32
 _PARTIAL_SUMS_PER_GROUP = 200_000
 _UNIT = 2.0**-24
 _BLOCK_TYPES = {"keys": np.int64, "repeats": np.int32, "text_numbers": np.uint16}
 
-# For lists of words, the keys of their terms: a row for each kind of term and a column for each word.
-TermKeys = Callable[[pa.ListArray], np.ndarray]
+# For texts, the keys of their terms (a row for each kind of term, a column for each word) and their numbers of words.
+TermKeys = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -54,36 +57,41 @@ class TermTable:
         with dropping_shuffle_files(terms.sparkSession):
             writer.parquet(self.folder, "append", partitionBy="shard")
 
-    def sums_in_place(self, words: Column, term_keys: TermKeys) -> Column:
+    def sums_in_place(self, text: Column, term_keys: TermKeys) -> Column:
         """A struct of the number of `words` and the sums. Each task reads the shards in turn, so this suits few."""
 
         @F.arrow_udf(f"words int, {self._fields('double')}")
         def sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             load = lru_cache(1)(self._load)
+
+            def of_terms(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+                parts = (_block_sums(*load(shard), *block, len(words)) for shard, block in self._blocks(keys, words))
+                return np.vstack([words, sum(parts)])
+
             for texts in batches:
-                parts = [
-                    sum(_block_sums(*load(shard), *block, len(part)) for shard, block in self._blocks(part, term_keys))
-                    for part in (texts[rows] for rows in bounded_slices(texts))
-                ]
-                columns = [texts.value_lengths(), *np.hstack(parts) * _UNIT]
+                words, *found = np.hstack([of_terms(*term_keys(texts[rows])) for rows in bounded_slices(texts)])
+                columns = [words.astype(np.int32), *(units * _UNIT for units in found)]
                 yield pa.StructArray.from_arrays(columns, ["words", *self.names])
 
-        return sums(words)
+        return sums(text)
 
     def sums_by_shuffle(self, texts: DataFrame, term_keys: TermKeys, about_texts: int) -> DataFrame:
-        """For rows of `words` and their hash `text_id`, each distinct id with what `sums_in_place` gives, as `sums`.
+        """For rows of `text` and its hash `text_id`, each distinct id with what `sums_in_place` gives, as `sums`.
 
         A text has a partial sum in each shard that holds one of its terms. Those travel in blocks too.
         """
         names = ["text_id", "words", "terms", *self.names]
         groups = about_texts * self.shards // _PARTIAL_SUMS_PER_GROUP + 1
+        tasks = max(texts.sparkSession.sparkContext.defaultParallelism, about_texts // _TEXTS_PER_TASK)
+        readers = math.ceil(tasks / self.shards)
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["words"])):
-                about = np.array([part["text_id"], part["words"].value_lengths()], np.int64)
-                for shard, (keys, repeats, numbers) in self._blocks(part["words"], term_keys):
+            for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
+                terms, words = term_keys(part["text"])
+                about = np.array([part["text_id"], words], np.int64)
+                for shard, (keys, repeats, numbers) in self._blocks(terms, words):
                     present = np.bincount(numbers, minlength=len(part)) > 0
-                    arrays = about[:, present], keys, repeats, (np.cumsum(present) - 1).astype(np.uint16)[numbers]
+                    arrays = about[:, present], keys, repeats, (np.cumsum(present) - 1).astype(np.uint16).take(numbers)
                     packed = ([array.tobytes()] for array in arrays)
                     yield pa.record_batch([[shard], *packed], ["shard", "about", *_BLOCK_TYPES])
 
@@ -104,22 +112,23 @@ class TermTable:
             return summed(unpacked(blocks, names), names[:2])
 
         schema = "shard long, about binary, keys binary, repeats binary, text_numbers binary"
-        blocks = texts.mapInArrow(to_blocks, schema).hint("rebalance", "shard").sortWithinPartitions("shard")
+        task = (F.col("shard") * readers + F.spark_partition_id() % readers).cast("int")
+        blocks = texts.mapInArrow(to_blocks, schema).withColumn("task", task)
+        blocks = blocks.repartitionById(self.shards * readers, "task")
         parts = blocks.mapInArrow(to_sums, PACKED_SCHEMA).groupBy("group")
         whole = parts.applyInArrow(merged, f"text_id long, words long, terms long, {self._fields('long')}")
-        copies = F.col("terms") / (len(term_keys(pa.array([[""]]))) * F.col("words"))
+        copies = F.col("terms") / (len(term_keys(pa.array([""]))[0]) * F.col("words"))
         sums = ((F.col(name) / copies * _UNIT).alias(name) for name in self.names)
         return whole.select("text_id", F.struct(F.col("words").cast("int").alias("words"), *sums).alias("sums"))
 
     def _fields(self, data_type: str) -> str:
         return ", ".join(f"{name} {data_type}" for name in self.names)
 
-    def _blocks(self, texts: pa.ListArray, term_keys: TermKeys) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    def _blocks(self, keys: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
         """By shard: the texts' distinct keys, how often each occurs, and the number of the text of each occurrence."""
-        keys = term_keys(texts)
-        numbers = np.tile(np.repeat(np.arange(len(texts), dtype=np.uint16), texts.value_lengths()), len(keys))
-        order = np.argsort(keys, axis=None)
-        keys, numbers = keys.ravel()[order], numbers[order]
+        numbers = np.tile(np.repeat(np.arange(len(words), dtype=np.uint16), words), len(keys))
+        keys, order = sorted_with_order(keys.ravel())
+        numbers = numbers.take(order)
         bounds = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
         keys, repeats = keys[bounds[:-1]], np.diff(bounds).astype(np.int32)
         starts = np.searchsorted(((keys >> 32) + 2**31) * self.shards >> 32, np.arange(self.shards + 1))
@@ -142,18 +151,35 @@ def new_term_table(spark: SparkSession, about_terms: int, names: tuple[str, ...]
     return TermTable(folder, math.ceil(about_terms / _TERMS_PER_SHARD), names)
 
 
-def bounded_slices(texts: pa.ListArray) -> Iterator[slice]:
-    """Stretches of whole texts with few enough words to work on at once."""
-    sizes = texts.value_lengths().to_numpy() + _WORDS_PER_TEXT
-    _, starts = np.unique(np.cumsum(sizes) // _WORDS_AT_ONCE, return_index=True)
+def bounded_slices(texts: pa.Array) -> Iterator[slice]:
+    """Stretches of whole texts that are short enough to work on at once."""
+    sizes = pc.binary_length(texts).to_numpy() + _BYTES_PER_TEXT
+    _, starts = np.unique(np.cumsum(sizes) // _BYTES_AT_ONCE, return_index=True)
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed keys in ascending order, and the place that each came from. Equal keys keep their order.
+
+    Sorting plain numbers is much faster than `argsort`, so the places ride in the lowest bits of the keys.
+    """
+    place_bits = (1 << len(keys).bit_length()) - 1
+    order = keys & ~place_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= place_bits
+    keys = keys.take(order)
+    if (keys[1:] >= keys[:-1]).all():
+        return keys, order
+    by_lowest_bits = np.argsort(keys, kind="stable")
+    return keys[by_lowest_bits], order[by_lowest_bits]
+
+
 def packed(rows: pa.Table, group: np.ndarray) -> pa.RecordBatch:
     """Rows of 64-bit integers as one block for each `group`, which is far cheaper to shuffle."""
-    order = np.argsort(group)
-    groups, starts = np.unique(group[order], return_index=True)
-    matrix = np.column_stack([column.to_numpy() for column in rows])[order]
+    group, order = sorted_with_order(group << 32)
+    groups, starts = np.unique(group >> 32, return_index=True)
+    matrix = np.column_stack([column.to_numpy() for column in rows]).take(order, axis=0)
     blocks = [matrix[start:end].tobytes() for start, end in pairwise([*starts, len(matrix)])]
     return pa.record_batch({"group": groups, "rows": pa.array(blocks, pa.binary())})
 

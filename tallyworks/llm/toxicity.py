@@ -14,24 +14,31 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import ids_and_texts
 from tallyworks.llm.expressions import constant
 from tallyworks.llm.staging import stage, staged_briefly
-from tallyworks.llm.term_sums import PACKED_SCHEMA, TermTable, bounded_slices, new_term_table, packed, summed, unpacked
+from tallyworks.llm.term_sums import (
+    PACKED_SCHEMA,
+    TermTable,
+    bounded_slices,
+    new_term_table,
+    packed,
+    sorted_with_order,
+    summed,
+    unpacked,
+)
+from tallyworks.llm.word_keys import start_key, word_keys
 from tallyworks.operators.joins import skew_safe_join
 from tallyworks.operators.sizes import input_bytes
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
-STEM_CHARS = 5
 
 # Topics and languages are never spread evenly over the classes, so odds within this factor are no news.
 _ORDINARY_ODDS_RATIO = 3.0
@@ -42,7 +49,6 @@ _SHARED_FLOOR = 0.02
 # Texts count as this many words longer, so that one word can't decide as much as a page.
 _NEUTRAL_WORDS = 10
 _SLOPE_PENALTY = 1e-4
-_HASH_SEED = 42
 _BROADCAST_LABEL_BYTES = 8 << 20
 # The pairs of this much text are merged by one task.
 _CHARACTERS_PER_GROUP = 8_000_000
@@ -71,7 +77,7 @@ class ToxicityModel:
         """
         if self.terms is None:
             return F.struct(F.size(_words(text)).alias("words"), *(F.lit(0.0).alias(name) for name in CLASSES))
-        return _likelihoods(self.terms.sums_in_place(_marked_words(text), _term_keys), self)
+        return _likelihoods(self.terms.sums_in_place(_lowered(text), _term_keys), self)
 
     def probability(self, likelihoods: Column) -> Column:
         return _sigmoid(self.slope * _margin(likelihoods) + self.intercept)
@@ -87,7 +93,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     Null ids, labels and texts teach nothing, and copies count once. Without words of both classes there is
     nothing to learn, and every text scores 0.
     """
-    with staged_briefly(_labelled_texts(docs, labels), "labelled-texts", compression="zstd") as texts:
+    lowered = _labelled_texts(docs, labels).withColumn("text", _lowered(F.col("text")))
+    with staged_briefly(lowered, "labelled-texts", compression="zstd") as texts:
         model = _language_models(texts)
         if model.terms is None:
             return model
@@ -123,13 +130,12 @@ def is_held_out(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string").cast("binary")) % 5).eqNullSafe(0)
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+def _lowered(text: Column) -> Column:
+    return F.lower(F.coalesce(text, F.lit("")))
 
 
-def _marked_words(text: Column) -> Column:
-    """The words after an empty one, which stands for the start of the text."""
-    return F.concat(F.array(F.lit("")), _words(text))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_lowered(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
 def _likelihoods(sums: Column, model: ToxicityModel) -> Column:
@@ -144,7 +150,7 @@ def _judged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.fits_a_task:
         return rows.withColumn("found", model.likelihoods(text)).drop("text")
     rows, portions = rows.withColumn("text_id", F.xxhash64(text)), min(_PORTIONS, 2 * model.terms.shards)
-    texts, each = rows.select("text_id", _marked_words(text).alias("words")), rows.count() // portions
+    texts, each = rows.select("text_id", _lowered(text).alias("text")), rows.count() // portions
     parts = (texts.where(F.pmod("text_id", portions) == portion) for portion in range(portions))
     sums = (stage(model.terms.sums_by_shuffle(part, _term_keys, each), "sums") for part in parts)
     found = reduce(DataFrame.union, sums).select("text_id", _likelihoods(F.col("sums"), model).alias("found"))
@@ -188,7 +194,7 @@ def _toxic_share(backoff_share: Column) -> Column:
 
 
 def _language_models(texts: DataFrame) -> ToxicityModel:
-    """Count and smooth. A pair counts once per text, and a word once per word that it follows."""
+    """Count and smooth lower-cased texts. A pair counts once per text, and a word once per word that it follows."""
     characters = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     if not characters:
         return ToxicityModel(None)
@@ -226,7 +232,7 @@ def _language_models(texts: DataFrame) -> ToxicityModel:
         # A word's term includes backing off from it. The last of a text has no successor, which its pair makes good.
         word_terms = words.select("word", *(F.log(own / rest) for own, rest in zip(known, unseen)))
         word_terms = backoffs.union(word_terms).groupBy("before").agg(*map(F.sum, CLASSES))
-        ends = backoffs.select(_pair_key(F.xxhash64(F.lit(""))), *(-F.col(name) for name in CLASSES))
+        ends = backoffs.select(_pair_key(F.lit(start_key())), *(-F.col(name) for name in CLASSES))
         terms.append(word_terms.union(ends).union(stems.select("stem", *map(F.log, unseen))).toDF("key", *CLASSES))
     return ToxicityModel(terms, tuple(-math.log(total) for total in totals))
 
@@ -236,9 +242,9 @@ def _pair_counts(texts: DataFrame, portion: int, portions: int, groups: int) ->
     names = ["before", "word", *CLASSES]
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["words"])):
-            words = part["words"].flatten().to_numpy()
-            numbers = np.repeat(np.arange(len(part)), part["words"].value_lengths())
+        for part in (batch[rows] for batch in batches for rows in bounded_slices(batch["text"])):
+            words, _, counts = word_keys(part["text"])
+            numbers = np.repeat(np.arange(len(part)), counts)
             at = np.flatnonzero((numbers[1:] == numbers[:-1]) & (words[:-1] % portions == portion))
             pairs = pa.table({"before": words[at], "word": words[at + 1], "text": numbers[at]})
             before, word, text = (column.to_numpy() for column in summed(pairs, pairs.column_names))
@@ -247,18 +253,24 @@ def _pair_counts(texts: DataFrame, portion: int, portions: int, groups: int) ->
 
     def merged(blocks: pa.Table) -> pa.Table:
         sums = summed(unpacked(blocks, names), names[:2])
-        return sums.take(np.argsort(sums["word"].to_numpy()))
+        return sums.take(sorted_with_order(sums["word"].to_numpy())[1])
 
-    words = texts.select("toxic", F.transform(_marked_words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
-    return words.mapInArrow(to_blocks, PACKED_SCHEMA).groupBy("group").applyInArrow(merged, _PAIR_SCHEMA)
+    blocks = texts.select("toxic", "text").mapInArrow(to_blocks, PACKED_SCHEMA)
+    return blocks.groupBy("group").applyInArrow(merged, _PAIR_SCHEMA)
 
 
 def _word_counts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Each hashed `word` with its `stem`, and the words that it follows: in each class, and in all as `contexts`."""
+
+    def with_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch["text"][rows] for batch in batches for rows in bounded_slices(batch["text"])):
+            words, stems, _ = word_keys(part)
+            words, order = sorted_with_order(words)
+            is_new = np.r_[True, words[1:] != words[:-1]]
+            yield pa.record_batch({"word": words[is_new], "stem": stems[order[is_new]]})
+
     continuations = (F.count_if(F.col(name) > 0).alias(name) for name in CLASSES)
-    spelled = texts.select(F.explode_outer(_words(F.col("text"))).alias("word")).dropna()
-    stem = F.concat(F.left("word", F.lit(STEM_CHARS)), F.lit("-"))
-    stems = spelled.distinct().select(F.xxhash64("word").alias("word"), F.xxhash64(stem).alias("stem"))
+    stems = texts.select("text").mapInArrow(with_stems, "word long, stem long").distinct()
     return pairs.groupBy("word").agg(*continuations, F.count("*").alias("contexts")).join(stems, "word")
 
 
@@ -292,16 +304,10 @@ def _pair_key(word: Column) -> Column:
     return F.shiftleft("before", 1).bitwiseXOR(word).alias("key")
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(word.encode(), _HASH_SEED) for word in words], np.uint64).view(np.int64)
-
-
-def _term_keys(texts: pa.ListArray) -> np.ndarray:
+def _term_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each marked word, of its stem and of its pair with the next. A start mark follows the last."""
-    words = texts.flatten().dictionary_encode()
-    vocabulary, places = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
-    keys, stems = _hashes(vocabulary)[places], _hashes([word[:STEM_CHARS] + "-" for word in vocabulary])[places]
-    return np.array([keys, stems, keys << 1 ^ np.roll(keys, -1)])
+    words, stems, counts = word_keys(texts)
+    return np.array([words, stems, words << 1 ^ np.roll(words, -1)]), counts
 
 
 def _logistic_fit(margins: DataFrame) -> tuple[float, float]:

@@ -96,6 +96,11 @@ def test_a_model_too_large_for_a_task_gives_the_same_scores(spark, strict_spark,
     assert in_order(kept.collect()) == in_order(drop_toxic(documents(spark, rows), model).collect())
 
 
+def test_scoring_makes_no_string_of_each_word(spark, model, capsys):
+    score_toxicity(documents(spark, TRAINING), model).explain("extended")
+    assert "regexp_extract_all" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("rows", [[], TRAINING[:3]])
 def test_without_examples_of_both_classes_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
