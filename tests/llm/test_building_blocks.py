@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.expressions import bounds_reached, running
 from tallyworks.llm.staging import stage, with_offsets
 from tallyworks.llm.union_find import find_roots
+from tallyworks.operators.hot_keys import counted_key_splits, hot_key_splits
 from tests.llm.corpus import groups_of
 
 
@@ -38,6 +39,13 @@ def test_staging_leaves_the_session_as_it_was(spark):
     assert session.conf.get(setting) == "false"
 
 
+def test_counted_keys_are_split_like_their_rows(spark):
+    rows, key_hash = spark.range(1000).select(F.greatest("id", F.lit(400)).alias("key")), F.xxhash64("key")
+    counts = rows.groupBy("key").count()
+    assert counted_key_splits(counts, key_hash, "count") == hot_key_splits(rows, key_hash) != {}
+    assert counted_key_splits(counts.limit(0), key_hash, "count") == {}
+
+
 def test_union_find_on_a_chain_a_star_and_random_links(spark):
     random = Random(0)
     links = [(i, i + 1) for i in range(150)] + [(1000, leaf) for leaf in range(1001, 1200)] + [(5000, 5000)]

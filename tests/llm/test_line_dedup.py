@@ -90,6 +90,27 @@ def test_the_plan_of_the_signatures_does_not_grow_with_the_bands(spark, capsys):
     assert shifts[0] == shifts[1] > 0
 
 
+def test_a_shingle_is_ranked_once_however_many_minima_there_are(spark, capsys):
+    distinct = spark.createDataFrame([(1, prose(1, 20), 1)], "line_id bigint, line string, copies bigint")
+    line_dedup._banded(distinct, LineMatching()).explain("formatted")
+    assert capsys.readouterr().out.count("shiftleft") == 1
+
+
+def test_the_bands_of_a_line_with_few_shingles_are_different_buckets(spark):
+    lines = [(1, "a", 1), (2, "ab" * 9, 1), (3, "ab" * 900, 1)]
+    distinct = spark.createDataFrame(lines, "line_id bigint, line string, copies bigint")
+    single, short, long = (set(row.buckets) for row in sorted(line_dedup._banded(distinct, LineMatching()).collect()))
+    assert short == long and len(single | short) == 2 * LineMatching().bands
+
+
+def test_verification_counts_a_repeated_shingle_once(spark):
+    lines = ["ab" * 9, "ab" * 900, "ab" * 900 + "c", prose(1, 200), prose(1, 200) + "!"]
+    texts = spark.createDataFrame(enumerate(lines), "line_id bigint, line string")
+    texts = texts.join(line_dedup._bitmaps(texts, LineMatching()), "line_id")
+    pairs = spark.createDataFrame([(0, 1), (1, 2), (3, 4)], "a bigint, b bigint")
+    assert sorted(line_dedup._verified(pairs, texts, LineMatching()).collect()) == [(0, 1), (3, 4)]
+
+
 def test_bitmaps_never_understate_similarity_and_rule_out_most_distant_pairs(spark):
     random = Random(1)
     lines = [prose(seed, 10 + seed) for seed in range(60)]
