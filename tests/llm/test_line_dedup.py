@@ -111,6 +111,12 @@ def test_verification_counts_a_repeated_shingle_once(spark):
     assert sorted(line_dedup._verified(pairs, texts, LineMatching()).collect()) == [(0, 1), (3, 4)]
 
 
+def test_the_plan_of_the_bitmaps_is_small(spark, capsys):
+    texts = spark.createDataFrame([(1, prose(1, 20))], "line_id bigint, line string")
+    line_dedup._bitmaps(texts, LineMatching()).explain("formatted")
+    assert len(capsys.readouterr().out) < 20_000
+
+
 def test_bitmaps_never_understate_similarity_and_rule_out_most_distant_pairs(spark):
     random = Random(1)
     lines = [prose(seed, 10 + seed) for seed in range(60)]
